@@ -93,7 +93,7 @@ def menu_targets(site: Site) -> DataFrame:
             (F.col("_index") & (F.col("_option") == "com_easyblog") & (F.col("_view") == "latest"))
             .alias("easyblog"),
             "path", "language", "parent_id")
-    return site.memo("menu_targets", build)
+    return site.shared("menu_targets", build)
 
 
 def menu_link_targets(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +117,7 @@ def first_menus(site: Site) -> DataFrame:
         return pointed.groupBy("kind", "target_id").agg(first).select(
             "kind", "target_id", F.col("m.menu_id").alias("menu_id"),
             F.col("m.path").alias("menu_path"), F.col("m.language").alias("menu_language"))
-    return site.memo("first_menus", build)
+    return site.shared("first_menus", build)
 
 
 def first_menu(spark: SparkSession, root: str) -> DataFrame:
@@ -151,8 +151,8 @@ def _menu_chain_language(site: Site) -> DataFrame:
                 lookup_language(F.col("language"), site.config.languages).alias("lang")) \
         .where(F.col("lang").isNotNull())
     chain = menu_tree(site).pairs.join(with_parent, "ancestor")
-    return chain.groupBy(F.col("node").alias("menu_id")).agg(
-        F.min_by("lang", "depth").alias("menu_lang"))
+    return site.shared("menu_chain_language", lambda: chain.groupBy(
+        F.col("node").alias("menu_id")).agg(F.min_by("lang", "depth").alias("menu_lang")))
 
 
 def _category_chain_language(site: Site) -> DataFrame:
@@ -162,8 +162,8 @@ def _category_chain_language(site: Site) -> DataFrame:
         lookup_language(F.col("language"), site.config.languages).alias("lang")) \
         .where(F.col("lang").isNotNull())
     chain = category_tree(site).pairs.join(cats, "ancestor")
-    return chain.groupBy(F.col("node").alias("category_id")).agg(
-        F.min_by("lang", "depth").alias("category_lang"))
+    return site.shared("category_chain_language", lambda: chain.groupBy(
+        F.col("node").alias("category_id")).agg(F.min_by("lang", "depth").alias("category_lang")))
 
 
 def article_languages(site: Site) -> DataFrame:
@@ -183,7 +183,7 @@ def article_languages(site: Site) -> DataFrame:
                   .when(has_menu & F.col("menu_lang").isNotNull(), F.lit("menu"))
                   .when(has_menu & F.col("category_lang").isNotNull(), F.lit("category")))
         return joined.select("article_id", lang.alias("lang"), source.alias("source"))
-    return site.memo("article_languages", build)
+    return site.shared("article_languages", build)
 
 
 def article_language(spark: SparkSession, root: str,
@@ -212,11 +212,11 @@ def _category_url_prefix(site: Site) -> DataFrame:
     nearer = chain.join(found, "node").where(F.col("depth") < F.col("_at")) \
         .join(cats, "ancestor").groupBy("node").agg(
             F.array_sort(F.collect_list(F.struct("depth", "seg"))).alias("segs"))
-    return found.join(nearer, "node", "left").select(
+    return site.shared("category_url_prefix", lambda: found.join(nearer, "node", "left").select(
         F.col("node").alias("category_id"),
         F.concat(F.lit("/"), F.col("menu_path"), F.lit("/"),
                  F.coalesce(F.array_join(F.transform("segs", lambda s: F.concat(s["seg"], F.lit("/"))), ""),
-                            F.lit(""))).alias("prefix"))
+                            F.lit(""))).alias("prefix")))
 
 
 def article_sef_urls(site: Site) -> DataFrame:
@@ -234,7 +234,7 @@ def article_sef_urls(site: Site) -> DataFrame:
         sef = F.when(F.col("lang").isNotNull() & url.isNotNull(),
                      F.concat(F.lit("/"), F.substring("lang", 1, 2), url)).otherwise(url)
         return joined.select("article_id", sef.alias("url"))
-    return site.memo("article_sef_urls", build)
+    return site.shared("article_sef_urls", build)
 
 
 def article_sef_url(spark: SparkSession, root: str,
@@ -276,7 +276,7 @@ def article_targets(site: Site) -> DataFrame:
             .groupBy("node").agg(F.min_by(F.struct("rule_seq", "target"), "rule_seq").alias("r"))
         return arts.join(hits, "node").select(
             "article_id", F.col("r.target").alias("target"), F.col("r.rule_seq").alias("rule_seq"))
-    return site.memo("article_targets", build)
+    return site.shared("article_targets", build)
 
 
 def classify_articles(spark: SparkSession, root: str,
@@ -320,7 +320,7 @@ def tag_links(site: Site) -> DataFrame:
         tags = site.table("cms_tags").select(F.col("id").alias("tag_id"))
         return links.join(arts, "article_id", "left_semi").join(tags, "tag_id", "left_semi") \
             .select("article_id", "tag_id").distinct()
-    return site.memo("tag_links", build)
+    return site.shared("tag_links", build)
 
 
 def resolve_tag_links(spark: SparkSession, root: str) -> DataFrame:
@@ -396,3 +396,128 @@ def migrate_articles_to_blog(spark: SparkSession, root: str,
                              config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
     """New blog posts from the articles the rules send to the blog, not yet migrated."""
     return blog_posts_from_articles(Site(spark, root, config))
+
+
+# ---------------------------------------------------------------- SQL statements
+# What the queries above return, each as one SQL statement over the source tables.  The tree
+# walks are recursive with the visited ids carried along, so a cycle stops the walk.
+
+def _walk_sql(table: str) -> str:
+    return f"""walk(node, ancestor, depth, seen) as (
+  select id, id, 0, [id] from {table}
+  union all
+  select w.node, c.parent_id, w.depth + 1, list_append(w.seen, c.parent_id)
+  from walk w join {table} c on c.id = w.ancestor join {table} p on p.id = c.parent_id
+  where c.parent_id <> 0 and not list_contains(w.seen, c.parent_id))"""
+
+
+CATEGORY_ANCESTORS_SQL = f"""with recursive {_walk_sql('cms_categories')}
+select node as category_id, ancestor as ancestor_id, depth from walk"""
+
+MENU_ANCESTORS_SQL = f"""with recursive {_walk_sql('cms_menu')}
+select node as menu_id, ancestor as ancestor_id, depth from walk"""
+
+CATEGORY_CYCLES_SQL = f"""with recursive {_walk_sql('cms_categories')},
+last as (select node, arg_max(ancestor, depth) as last_id from walk group by node)
+select l.node as category_id,
+       case when p.id is not null then 'cycle' else 'missing_parent' end as problem, l.last_id
+from last l join cms_categories c on c.id = l.last_id left join cms_categories p on p.id = c.parent_id
+where c.parent_id <> 0"""
+
+CLASSIFY_ARTICLES_SQL = f"""with recursive {_walk_sql('cms_categories')},
+rules(seq, category_id, target) as (values (1, 5, 'page'), (2, 2, 'blog'), (3, 3, 'page'),
+                                           (4, 13, 'blog'))
+select a.id as article_id, arg_min(r.target, r.seq) as target, cast(min(r.seq) as integer) as rule_seq
+from cms_content a join walk w on w.node = a.catid join rules r on r.category_id = w.ancestor
+group by a.id"""
+
+CONTENT_CATEGORIES_SQL = """select id as category_id, title, path from cms_categories
+where extension in ('system', 'com_content')"""
+
+RESOLVE_ARTICLE_REFERENCES_SQL = """
+select c.id as article_id,
+       case when u.id is not null and c.created_by <> 0 then c.created_by end as author_id,
+       case when k.id is not null and c.catid <> 0 then c.catid end as category_id,
+       (u.id is not null and c.created_by <> 0) as author_found,
+       (k.id is not null and c.catid <> 0) as category_found
+from cms_content c left join cms_users u on u.id = c.created_by
+left join cms_categories k on k.id = c.catid"""
+
+RESOLVE_TAG_LINKS_SQL = """select distinct content_item_id as article_id, tag_id from cms_tag_map
+where content_item_id in (select id from cms_content) and tag_id in (select id from cms_tags)"""
+
+ARTICLE_INTRO_IMAGE_SQL = """
+select id as article_id,
+       case when v is null then null when starts_with(v, '/') then v else '/' || v end as url
+from (select id, case when json_valid(images)
+                      then nullif(json_extract_string(images, '$.image_intro'), '') end as v
+      from cms_content)"""
+
+_LANGS_SQL = """langs(code, active, seq) as (values ('en_US', true, 1), ('en_GB', false, 2),
+  ('fr_FR', true, 3), ('de_AT', true, 4), ('de_DE', false, 5), ('vi_VN', true, 6),
+  ('pt_BR', false, 7))"""
+
+
+def _lookup_sql(codes: str) -> str:
+    """CTEs mapping the distinct ``code`` values of ``codes`` to ``lang``/``lang_active``."""
+    return f"""{_LANGS_SQL},
+codes as (select distinct code from ({codes}) where code is not null),
+cand as (
+  select c.code, l.code as lang, l.active,
+         case when l.active and l.code = replace(c.code, '-', '_') then 1
+              when l.active and starts_with(l.code, substr(replace(c.code, '-', '_'), 1, 2)) then 2
+              when l.code = replace(c.code, '-', '_') then 3
+              when starts_with(l.code, substr(replace(c.code, '-', '_'), 1, 2)) then 4 end as phase,
+         l.seq
+  from codes c, langs l where c.code <> ''),
+lookup as (
+  select codes.code, p.lang, p.lang_active from codes left join (
+    select code, arg_min(lang, phase * 10 + seq) as lang,
+           arg_min(active, phase * 10 + seq) as lang_active
+    from cand where phase is not null group by code) p on p.code = codes.code)"""
+
+
+LANGUAGE_LOOKUP_SQL = "with " + _lookup_sql(
+    "select language as code from cms_content union all select language from cms_categories "
+    "union all select language from cms_menu union all select language from blog_entries "
+    "union all select language from discuss_posts") + " select code, lang, lang_active from lookup"
+
+_MENU_TARGETS_SQL = """m as (
+  select id, link, path, language,
+         split_part(link, '?', 1) = 'index.php' as is_index,
+         list_filter(string_split(case when strpos(link, '?') > 0
+                                       then substr(link, strpos(link, '?') + 1) else '' end, '&'),
+                     lambda x: strpos(x, '=') > 0) as parts
+  from cms_menu),
+p as (
+  select id, path, language, is_index,
+         substr(list_reverse(list_filter(parts, lambda x: split_part(x, '=', 1) = 'option'))[1],
+                length('option=') + 1) as opt,
+         substr(list_reverse(list_filter(parts, lambda x: split_part(x, '=', 1) = 'view'))[1],
+                length('view=') + 1) as vw,
+         try_cast(substr(list_reverse(list_filter(parts, lambda x: split_part(x, '=', 1) = 'id'))[1],
+                         length('id=') + 1) as bigint) as raw_id
+  from m),
+t as (
+  select p.id as menu_id, p.path, p.language,
+         case when is_index and raw_id <> 0 then raw_id end as link_id,
+         case when is_index and raw_id <> 0 and opt = 'com_content' and vw = 'article'
+               and raw_id in (select id from cms_content) then raw_id end as article_id,
+         case when is_index and raw_id <> 0 and opt = 'com_content'
+               and vw in ('category', 'categories')
+               and raw_id in (select id from cms_categories) then raw_id end as category_id,
+         coalesce(is_index and opt = 'com_easyblog' and vw = 'latest', false) as easyblog
+  from p)"""
+
+MENU_LINK_TARGETS_SQL = "with " + _MENU_TARGETS_SQL + \
+    " select menu_id, link_id, article_id, category_id, easyblog from t"
+
+FIRST_MENU_SQL = "with " + _MENU_TARGETS_SQL + """,
+pointed as (select 'article' as kind, article_id as target_id, menu_id, path, language from t
+            where article_id is not null
+            union all
+            select 'category', category_id, menu_id, path, language from t
+            where category_id is not null)
+select kind, target_id, min(menu_id) as menu_id, arg_min(path, menu_id) as menu_path,
+       arg_min(language, menu_id) as menu_language
+from pointed group by kind, target_id"""

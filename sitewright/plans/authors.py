@@ -17,7 +17,7 @@ def author_partners(site: Site) -> DataFrame:
                                 site.source_table("users"), "res.partner")
         return tracks.select(F.col("record_id").alias("user_id"),
                              F.col("target_id").alias("partner_id"))
-    return site.memo("author_partners", build)
+    return site.shared("author_partners", build)
 
 
 def resolve_authors(site: Site, items: DataFrame) -> DataFrame:
@@ -41,3 +41,20 @@ def author_resolution(spark: SparkSession, root: str,
         site.table("discuss_posts").select(
             F.lit("post").alias("kind"), F.col("id").alias("item_id"), "user_id"))
     return resolve_authors(site, items)
+
+
+# What author_resolution returns, as one SQL statement over the source tables.
+AUTHOR_RESOLUTION_SQL = """
+with t as (
+  select old_website_record_id as uid, arg_max(target_id, id) as pid
+  from migration_tracks
+  where target_model = 'res.partner' and old_website = 'http://old.example.org'
+    and old_website_model = 'jos_users'
+  group by 1),
+items as (
+  select 'article' as kind, id as item_id, created_by as user_id from cms_content
+  union all select 'blog', id, created_by from blog_entries
+  union all select 'post', id, user_id from discuss_posts)
+select kind, item_id, user_id, coalesce(t.pid, 3) as partner_id
+from items left join t on t.uid = items.user_id
+"""

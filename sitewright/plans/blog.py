@@ -42,7 +42,7 @@ def blog_languages(site: Site) -> DataFrame:
         entries = site.table("blog_entries")
         lang = F.coalesce(lookup_language(F.col("language"), langs), fallback)
         return entries.select(F.col("id").alias("entry_id"), lang.alias("lang"))
-    return site.memo("blog_languages", build)
+    return site.shared("blog_languages", build)
 
 
 def blog_language(spark: SparkSession, root: str, config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:

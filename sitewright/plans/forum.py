@@ -331,3 +331,63 @@ def unreferenced_attachments(content: Column, names: Column) -> Column:
     codes = F.transform(names, lambda n: F.concat(F.lit("[attachment]"), n, F.lit("[/attachment]")))
     missing = F.filter(codes, lambda c: ~F.instr(content, c).cast("boolean"))
     return F.concat(content, F.array_join(missing, ""))
+
+
+# What thread_parent returns, as one SQL statement over the source tables.
+THREAD_PARENT_SQL = """
+select p.id as post_id,
+       case when p.parent_id <> 0 and q.id is not null and p.parent_id < p.id
+            then p.parent_id end as parent_post_id,
+       (p.parent_id <> 0 and not coalesce(q.id is not null and p.parent_id < p.id, false))
+           as parent_lost
+from discuss_posts p left join discuss_posts q on q.id = p.parent_id
+"""
+
+# What thread_summary returns.
+THREAD_SUMMARY_SQL = """
+select q.id as question_id,
+       count(r.id) as replies,
+       count(r.id) filter (where r.answered = 1) as answered,
+       count(r.id) filter (where r.id < q.id) as lost,
+       greatest(q.created, coalesce(q.modified, q.created),
+                coalesce(max(r.created), q.created), coalesce(max(r.modified), q.created))
+           as last_activity
+from discuss_posts q left join discuss_posts r on r.parent_id = q.id
+where q.parent_id = 0
+group by q.id, q.created, q.modified
+"""
+
+# What forum_post_url returns.
+FORUM_POST_URL_SQL = """
+with t as (
+  select old_website_record_id as pid, arg_max(target_id, id) as target_id
+  from migration_tracks
+  where old_website = 'http://old.example.org' and old_website_model = 'jos_discuss_posts'
+    and target_model = 'forum.post'
+  group by 1)
+select p.id as source_post_id, t.target_id as post_id,
+       case when p.parent_id = 0 and coalesce(p.title, '') <> ''
+            then '/forum/help-1/question/'
+                 || trim(regexp_replace(lower(p.title), '[^\\p{L}\\p{Nd}]+', '-', 'g'), '-')
+                 || '-' || cast(t.target_id as varchar) end as url
+from discuss_posts p join t on t.pid = p.id
+"""
+
+# What restore_forum_timestamps returns.
+RESTORE_FORUM_TIMESTAMPS_SQL = """
+with t as (
+  select old_website_record_id as pid, arg_max(target_id, id) as target_id
+  from migration_tracks
+  where old_website = 'http://old.example.org' and old_website_model = 'jos_discuss_posts'
+    and target_model = 'forum.post'
+  group by 1),
+u as (
+  select old_website_record_id as uid, arg_max(target_id, id) as partner_id
+  from migration_tracks
+  where old_website = 'http://old.example.org' and old_website_model = 'jos_users'
+    and target_model = 'res.partner'
+  group by 1)
+select t.target_id, p.created as create_date, coalesce(p.modified, p.created) as write_date,
+       u.partner_id as write_partner_id
+from discuss_posts p join t on t.pid = p.id left join u on u.uid = p.user_id
+"""

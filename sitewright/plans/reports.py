@@ -134,3 +134,71 @@ def rerun_after_stop(spark: SparkSession, root: str,
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# What match_by_provenance returns, as one SQL statement over the source tables.
+MATCH_BY_PROVENANCE_SQL = """
+select target_model, old_website_model, old_website_record_id,
+       arg_max(target_id, id) as target_id, count(*) as tracks
+from migration_tracks where old_website = 'http://old.example.org'
+group by 1, 2, 3
+"""
+
+# What migrated_rows returns for the sample site and table.
+MIGRATED_ROWS_SQL = """
+select id, target_model, target_id, old_website_record_id from migration_tracks
+where old_website = 'http://old.example.org' and old_website_model = 'jos_content'
+"""
+
+# What migration_progress_report returns.
+MIGRATION_PROGRESS_REPORT_SQL = """
+with per_record as (
+  select old_website, target_model, old_website_model, old_website_record_id, count(*) as n
+  from migration_tracks group by all),
+a as (
+  select old_website, target_model, old_website_model, count(*) as records,
+         count(*) filter (where n >= 2) as remigrated
+  from per_record group by all),
+b as (
+  select old_website, target_model, old_website_model, count(*) as tracks,
+         count(distinct migration_id) as runs, max(migration_id) as last_run
+  from migration_tracks group by all)
+select a.old_website, a.target_model, a.old_website_model, records, tracks, remigrated, runs,
+       last_run
+from a join b on a.old_website is not distinct from b.old_website
+  and a.target_model = b.target_model and a.old_website_model = b.old_website_model
+"""
+
+# What site_url_check returns.
+SITE_URL_CHECK_SQL = """
+select old_website, regexp_full_match(old_website, 'https?://[a-zA-Z0-9.\\-:]+') as valid,
+       count(*) as rows
+from migration_tracks where old_website is not null group by 1
+"""
+
+# What dangling_reference_report returns.
+DANGLING_REFERENCE_REPORT_SQL = " union all ".join(
+    f"""select '{t}.{c}' as column_name, count(*) as rows,
+        count(*) filter (where {c} = 0) as zero,
+        count(*) filter (where {c} is not null and {c} <> 0
+                         and {c} not in (select {tc} from {tt})) as dangling
+        from {t}""" for t, c, tt, tc in FOREIGN_KEYS)
+
+# What slug_titles returns.
+SLUG_TITLES_SQL = """
+select source, item_id,
+       trim(regexp_replace(lower(title), '[^\\p{L}\\p{Nd}]+', '-', 'g'), '-') as slug
+from (select 'article' as source, id as item_id, title from cms_content
+      union all select 'blog', id, title from blog_entries
+      union all select 'post', id, title from discuss_posts)
+"""
+
+# What rerun_after_stop returns.
+RERUN_AFTER_STOP_SQL = " union all ".join(
+    f"""select 'jos_{d}' as dataset,
+        (select count(distinct old_website_record_id) from migration_tracks
+         where old_website = 'http://old.example.org' and old_website_model = 'jos_{d}') as tracked,
+        (select count(*) from {t} where id not in (
+            select old_website_record_id from migration_tracks
+            where old_website = 'http://old.example.org' and old_website_model = 'jos_{d}'))
+            as to_create""" for d, t in RERUN_DATASETS)

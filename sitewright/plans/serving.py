@@ -162,3 +162,40 @@ def forum_fallback(requests: DataFrame, forums: DataFrame) -> DataFrame:
     return joined.select(
         "request_id", "forum_id", served.alias("served_forum_id"), status.cast("int").alias("status"),
         (question & served.isNotNull() & (served != F.col("forum_id"))).alias("shows_list"))
+
+
+_REDIRECTED_SQL = """
+with r as (
+  select website_id, url_from, id as redirect_id, try_cast(redirect_type as integer) as status,
+         url_to as location,
+         row_number() over (partition by website_id, url_from order by id) as rn
+  from site_redirects where active),
+hits as (
+  select l.id as request_id, l.ts, l.path, r.redirect_id, r.status, r.location, l.session_id
+  from request_log l left join r on r.rn = 1 and r.website_id = l.website_id
+   and r.url_from = l.path)
+"""
+
+# What redirect_requests returns, as one SQL statement over the source tables.
+REDIRECT_REQUESTS_SQL = _REDIRECTED_SQL + \
+    "select request_id, ts, path, redirect_id, status, location from hits"
+
+# What redirect_hit_report returns.
+REDIRECT_HIT_REPORT_SQL = _REDIRECTED_SQL + """
+select cast(ts as date) as day, count(*) as requests,
+       count(*) filter (where status is not null and status <> 404) as redirected,
+       count(*) filter (where status = 301) as permanent,
+       count(*) filter (where status = 404) as not_found,
+       count(*) filter (where status is null) as unmatched,
+       count(distinct path) as distinct_paths
+from hits group by 1
+"""
+
+# What top_unredirected_paths returns (k = 50).
+TOP_UNREDIRECTED_PATHS_SQL = _REDIRECTED_SQL + """
+select cast(row_number() over (order by requests desc, path) as integer) as rank, *
+from (select path, count(*) as requests, count(distinct session_id) as sessions,
+             min(ts) as first_seen, max(ts) as last_seen
+      from hits where status is null group by path
+      order by requests desc, path limit 50)
+"""

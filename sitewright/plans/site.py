@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from sitewright.config import DEFAULT_CONFIG, MigrationConfig
@@ -21,6 +22,7 @@ class Site:
         self.config = config
         self.tables = Tables(spark, root)
         self._memo: dict[str, object] = {}
+        self._persisted: list[DataFrame] = []
 
     def table(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -30,5 +32,21 @@ class Site:
             self._memo[key] = build()
         return self._memo[key]
 
+    def shared(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Like :meth:`memo`, for a frame several outputs read: persisted (memory, then disk)
+        and computed once, so later plans scan it instead of re-deriving it."""
+        def persisted() -> DataFrame:
+            df = build().persist(StorageLevel.MEMORY_AND_DISK)
+            df.count()
+            self._persisted.append(df)
+            return df
+        return self.memo(key, persisted)
+
+    def release(self) -> None:
+        """Drop the persisted frames of this site."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
+
     def source_table(self, name: str) -> str:
         return self.config.source_table(name)

@@ -152,3 +152,90 @@ def staged_display_names(spark: SparkSession, root: str) -> DataFrame:
                                             F.col("id").alias("item_id"),
                                             display_name(F.col("title"), F.col("id")).alias("label"))
     return users.unionByName(arts)
+
+
+# What user_params returns, as one SQL statement over the source tables.
+USER_PARAMS_SQL = """
+select id as user_id,
+       case when json_valid(params) then nullif(json_extract_string(params, '$.language'), '') end
+           as language_code,
+       case when json_valid(params)
+            then nullif(replace(json_extract_string(params, '$.timezone'), '\\', ''), '') end
+           as timezone
+from cms_users
+"""
+
+_PARTNER_CHOICE_SQL = """
+with u as (
+  select id as user_id, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) as email_norm
+  from cms_users where email is not null and email <> ''),
+p as (
+  select lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) as e, id, is_company
+  from erp_partners where email is not null and email <> ''),
+best as (
+  select e, coalesce(max(id) filter (where is_company), min(id) filter (where not is_company))
+      as partner_id
+  from p group by e),
+m as (select user_id, email_norm, partner_id from u left join best on best.e = u.email_norm)
+"""
+
+# What match_user_partner returns.
+MATCH_USER_PARTNER_SQL = _PARTNER_CHOICE_SQL + "select * from m"
+
+# What users_without_partner returns.
+USERS_WITHOUT_PARTNER_SQL = _PARTNER_CHOICE_SQL + \
+    "select user_id, email_norm from m where partner_id is null"
+
+# What shared_email_report returns.
+SHARED_EMAIL_REPORT_SQL = """
+with a as (
+  select lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) as e, 1 as u, 0 as p, 0 as c
+  from cms_users where email is not null and email <> ''
+  union all
+  select lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')), 0, 1, case when is_company then 1 else 0 end
+  from erp_partners where email is not null and email <> '')
+select e as email_norm, sum(u) as users, sum(p) as partners, sum(c) as companies
+from a group by e having count(*) >= 2
+"""
+
+# What staged_display_names returns.
+STAGED_DISPLAY_NAMES_SQL = """
+select 'user' as source, id as item_id, coalesce(name, '') || ' (JID=' || id || ')' as label
+from cms_users
+union all
+select 'article', id, coalesce(title, '') || ' (JID=' || id || ')' from cms_content
+"""
+
+_LANGUAGES_SQL = """langs(code, active, seq) as (values ('en_US', true, 1), ('en_GB', false, 2),
+  ('fr_FR', true, 3), ('de_AT', true, 4), ('de_DE', false, 5), ('vi_VN', true, 6),
+  ('pt_BR', false, 7))"""
+
+# What migrate_users returns.
+MIGRATE_USERS_SQL = _PARTNER_CHOICE_SQL + ", " + _LANGUAGES_SQL + """,
+codes as (
+  select id, case when json_valid(params)
+                  then nullif(json_extract_string(params, '$.language'), '') end as code
+  from cms_users),
+cand as (
+  select c.id, l.code, l.active,
+         case when l.active and l.code = replace(c.code, '-', '_') then 1
+              when l.active and starts_with(l.code, substr(replace(c.code, '-', '_'), 1, 2)) then 2
+              when l.code = replace(c.code, '-', '_') then 3
+              when starts_with(l.code, substr(replace(c.code, '-', '_'), 1, 2)) then 4 end as phase,
+         l.seq
+  from codes c, langs l where c.code is not null),
+pick as (select id, arg_min(code, phase * 10 + seq) as lang, arg_min(active, phase * 10 + seq) as act
+         from cand where phase is not null group by id),
+logins as (select distinct user_login from erp_partners where user_login is not null)
+select u.id as user_id, m.partner_id,
+       case when m.partner_id is null then 'create'
+            when p.user_login is not null then 'reuse' else 'attach' end as action,
+       case when u.username in (select user_login from logins) then u.email else u.username end
+           as login,
+       case when pick.act then pick.lang when not pick.act then 'en_US' end as lang,
+       case when json_valid(u.params)
+            then nullif(replace(json_extract_string(u.params, '$.timezone'), '\\', ''), '') end
+           as tz
+from cms_users u left join m on m.user_id = u.id left join erp_partners p on p.id = m.partner_id
+left join pick on pick.id = u.id
+"""
