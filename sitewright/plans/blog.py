@@ -169,3 +169,75 @@ def attach_blog_meta(entries: DataFrame, meta: DataFrame) -> DataFrame:
     return entries.join(posts, "entry_id", "left").select(
         *[c for c in entries.columns], F.col("m.keywords").alias("meta_keywords"),
         F.col("m.description").alias("meta_description"))
+
+
+# ---------------------------------------------------------------- SQL statements
+# What the blog queries return, each as one SQL statement over the source tables.
+
+def _blog_language_sql() -> str:
+    from sitewright.plans.articles import _MENU_TARGETS_SQL, _lookup_sql
+
+    return "with " + _MENU_TARGETS_SQL + ", " + _lookup_sql(
+        "select language as code from blog_entries union all select language from cms_menu") + """,
+fb as (select arg_min(language, menu_id) as l from t where easyblog),
+bl as (select b.id as entry_id, coalesce(lo.lang, lf.lang) as lang
+       from blog_entries b left join lookup lo on lo.code = b.language
+       left join fb on true left join lookup lf on lf.code = fb.l)"""
+
+
+BLOG_INTRO_IMAGE_SQL = """
+select id as entry_id,
+       case when starts_with(image, 'shared/') then '/images/easyblog_shared/' || substr(image, 8)
+            when starts_with(image, 'user:') then '/images/easyblog_images/' || substr(image, 6)
+       end as url
+from blog_entries"""
+
+BLOG_LANGUAGE_SQL = _blog_language_sql() + " select entry_id, lang from bl"
+
+EASYBLOG_URLS_SQL = _blog_language_sql() + """,
+pre as (select entry_id, case when lang is not null then '/' || substr(lang, 1, 2) || '/blog'
+                              else '/blog' end as p from bl)
+select b.id as entry_id, p || '?view=entry&id=' || b.id as url, p || '/entry/' || b.permalink as sef_url
+from blog_entries b join pre on pre.entry_id = b.id"""
+
+VISIBLE_BLOG_POSTS_SQL = _blog_language_sql() + \
+    " select entry_id, lang from bl where lang is null or lang = 'fr_FR'"
+
+BLOG_COUNTS_BY_LANGUAGE_SQL = _blog_language_sql() + """
+select cast(year(coalesce(b.publish_up, b.created)) as integer) as year,
+       (b.published = 1) as published, count(*) as posts
+from blog_entries b join bl on bl.entry_id = b.id
+where bl.lang is null or bl.lang = 'fr_FR'
+group by all"""
+
+BLOG_POST_GATE_SQL = _blog_language_sql() + """,
+r as (select id as request_id, lang,
+             try_cast(regexp_extract(path, '^/blog/(.*)/post/(.*)-([0-9]+)$', 3) as bigint) as entry_id
+      from request_log where regexp_matches(path, '^/blog/(.*)/post/(.*)-([0-9]+)$'))
+select r.request_id, r.entry_id,
+       case when bl.entry_id is null then 404
+            when bl.lang is not null and (r.lang is null or bl.lang <> r.lang) then 404
+            else 200 end as status
+from r left join bl on bl.entry_id = r.entry_id"""
+
+BLOG_POST_URL_SQL = _blog_language_sql() + """,
+tr as (select old_website_record_id as eid, arg_max(target_id, id) as post_id
+       from migration_tracks
+       where old_website = 'http://old.example.org' and old_website_model = 'jos_easyblog_post'
+         and target_model = 'blog.post' group by 1)
+select b.id as entry_id, tr.post_id,
+       case when bl.lang is not null then '/' || bl.lang else '' end
+       || '/blog/our-blog-1/post/'
+       || trim(regexp_replace(lower(b.title), '[^\\p{L}\\p{Nd}]+', '-', 'g'), '-')
+       || '-' || tr.post_id as url
+from blog_entries b join tr on tr.eid = b.id join bl on bl.entry_id = b.id"""
+
+SQL_CASES = (
+    ("blog_intro_image", "BLOG_INTRO_IMAGE_SQL"),
+    ("blog_language", "BLOG_LANGUAGE_SQL"),
+    ("easyblog_urls", "EASYBLOG_URLS_SQL"),
+    ("visible_blog_posts", "VISIBLE_BLOG_POSTS_SQL"),
+    ("blog_counts_by_language", "BLOG_COUNTS_BY_LANGUAGE_SQL"),
+    ("blog_post_gate", "BLOG_POST_GATE_SQL"),
+    ("blog_post_url", "BLOG_POST_URL_SQL"),
+)
