@@ -402,12 +402,12 @@ def migrate_articles_to_blog(spark: SparkSession, root: str,
 # What the queries above return, each as one SQL statement over the source tables.  The tree
 # walks are recursive with the visited ids carried along, so a cycle stops the walk.
 
-def _walk_sql(table: str) -> str:
-    return f"""walk(node, ancestor, depth, seen) as (
+def _walk_sql(table: str, name: str = "walk") -> str:
+    return f"""{name}(node, ancestor, depth, seen) as (
   select id, id, 0, [id] from {table}
   union all
   select w.node, c.parent_id, w.depth + 1, list_append(w.seen, c.parent_id)
-  from walk w join {table} c on c.id = w.ancestor join {table} p on p.id = c.parent_id
+  from {name} w join {table} c on c.id = w.ancestor join {table} p on p.id = c.parent_id
   where c.parent_id <> 0 and not list_contains(w.seen, c.parent_id))"""
 
 
@@ -521,3 +521,103 @@ pointed as (select 'article' as kind, article_id as target_id, menu_id, path, la
 select kind, target_id, min(menu_id) as menu_id, arg_min(path, menu_id) as menu_path,
        arg_min(language, menu_id) as menu_language
 from pointed group by kind, target_id"""
+
+# Article language: own code, else (only with a first menu) the menu chain, where only menus
+# having an existing parent count, else the category chain, root included.
+_ARTICLE_LANGUAGE_CTES = _walk_sql("cms_categories", "cwalk") + ",\n" + \
+    _walk_sql("cms_menu", "mwalk") + ",\n" + _lookup_sql(
+        "select language as code from cms_content union all select language from cms_menu "
+        "union all select language from cms_categories") + ",\n" + _MENU_TARGETS_SQL + """,
+pointed as (select 'article' as kind, article_id as target_id, menu_id, path from t
+            where article_id is not null
+            union all
+            select 'category', category_id, menu_id, path from t where category_id is not null),
+firsts as (select kind, target_id, min(menu_id) as menu_id, arg_min(path, menu_id) as menu_path
+           from pointed group by kind, target_id),
+menu_lang as (
+  select w.node as menu_id, arg_min(l.lang, w.depth) as lang
+  from mwalk w join cms_menu m on m.id = w.ancestor join lookup l on l.code = m.language
+  where m.parent_id <> 0 and m.parent_id in (select id from cms_menu) and l.lang is not null
+  group by w.node),
+cat_lang as (
+  select w.node as category_id, arg_min(l.lang, w.depth) as lang
+  from cwalk w join cms_categories c on c.id = w.ancestor join lookup l on l.code = c.language
+  where l.lang is not null group by w.node),
+al as (
+  select a.id as article_id,
+         coalesce(o.lang, case when f.menu_id is not null then coalesce(ml.lang, cl.lang) end)
+           as lang,
+         case when o.lang is not null then 'own'
+              when f.menu_id is not null and ml.lang is not null then 'menu'
+              when f.menu_id is not null and cl.lang is not null then 'category' end as source
+  from cms_content a left join lookup o on o.code = a.language
+  left join firsts f on f.kind = 'article' and f.target_id = a.id
+  left join menu_lang ml on ml.menu_id = f.menu_id
+  left join cat_lang cl on cl.category_id = a.catid)"""
+
+ARTICLE_LANGUAGE_SQL = f"""with recursive {_ARTICLE_LANGUAGE_CTES}
+select article_id, lang, source from al"""
+
+# Friendly URL: first menu's path; else the nearest category (topmost chain element left out)
+# having a first menu, with 'id-alias/' of the nearer categories and 'id-alias' of the article.
+ARTICLE_SEF_URL_SQL = f"""with recursive {_ARTICLE_LANGUAGE_CTES},
+top as (select node, max(depth) as top_depth from cwalk group by node),
+chain as (select w.node, w.ancestor, w.depth from cwalk w join top using (node)
+          where w.depth < top.top_depth),
+found as (select c.node, arg_min(f.menu_path, c.depth) as menu_path, min(c.depth) as at_depth
+          from chain c join firsts f on f.kind = 'category' and f.target_id = c.ancestor
+          group by c.node),
+prefix as (
+  select fd.node as category_id,
+         '/' || fd.menu_path || '/' || coalesce((
+           select string_agg(cast(k.id as varchar) || '-' || k.alias || '/', '' order by ch.depth)
+           from chain ch join cms_categories k on k.id = ch.ancestor
+           where ch.node = fd.node and ch.depth < fd.at_depth), '') as prefix
+  from found fd),
+u as (
+  select a.id as article_id,
+         case when f.menu_path is not null then '/' || f.menu_path
+              when p.prefix is not null then p.prefix || cast(a.id as varchar) || '-' || a.alias
+         end as url
+  from cms_content a left join firsts f on f.kind = 'article' and f.target_id = a.id
+  left join prefix p on p.category_id = a.catid)
+select u.article_id,
+       case when al.lang is not null and u.url is not null then '/' || substr(al.lang, 1, 2) || u.url
+            else u.url end as url
+from u join al using (article_id)"""
+
+_SLUG_SQL = "trim(regexp_replace(lower({}), '[^\\p{{L}}\\p{{Nd}}]+', '-', 'g'), '-')"
+
+PAGE_URL_SQL = f"""with recursive {_ARTICLE_LANGUAGE_CTES},
+u as (
+  select a.id as article_id,
+         '/' || coalesce(array_to_string(list_transform(string_split(k.path, '/'),
+                                                        lambda s: {_SLUG_SQL.format('s')}), '/'), '')
+             || '/' || {_SLUG_SQL.format('a.alias')} as url
+  from cms_content a left join cms_categories k on k.id = a.catid)
+select u.article_id, u.url,
+       case when al.lang is not null then '/' || al.lang || u.url else u.url end as sef_url
+from u join al using (article_id)"""
+
+_CLASSIFY_CTE = """rules(seq, category_id, target) as (values (1, 5, 'page'), (2, 2, 'blog'),
+                                                   (3, 3, 'page'), (4, 13, 'blog')),
+cls as (select a.id as article_id, arg_min(r.target, r.seq) as target
+        from cms_content a join cwalk w on w.node = a.catid join rules r on r.category_id = w.ancestor
+        group by a.id)"""
+
+VISIBLE_PAGES_SQL = f"""with recursive {_ARTICLE_LANGUAGE_CTES},
+{_CLASSIFY_CTE}
+select c.article_id, al.lang from cls c join al using (article_id)
+where c.target = 'page' and (al.lang is null or al.lang = 'de_AT')"""
+
+VISIBLE_TAGS_SQL = f"""with recursive {_ARTICLE_LANGUAGE_CTES},
+{_CLASSIFY_CTE},
+links as (select distinct content_item_id as article_id, tag_id from cms_tag_map
+          where content_item_id in (select id from cms_content)
+            and tag_id in (select id from cms_tags)),
+shown as (select c.article_id from cls c join al using (article_id)
+          where c.target = 'blog' and (al.lang is null or al.lang = 'fr_FR'))
+select regexp_replace(t.title, '^\\s+|\\s+$', '', 'g') as tag_name,
+       count(distinct l.article_id) as posts
+from links l join shown s using (article_id) join cms_tags t on t.id = l.tag_id
+group by 1"""

@@ -22,6 +22,11 @@ CASES = [
     (articles.language_lookup, articles.LANGUAGE_LOOKUP_SQL),
     (articles.menu_link_targets, articles.MENU_LINK_TARGETS_SQL),
     (articles.first_menu, articles.FIRST_MENU_SQL),
+    (articles.article_language, articles.ARTICLE_LANGUAGE_SQL),
+    (articles.article_sef_url, articles.ARTICLE_SEF_URL_SQL),
+    (articles.page_url, articles.PAGE_URL_SQL),
+    (serving.visible_pages, articles.VISIBLE_PAGES_SQL),
+    (serving.visible_tags, articles.VISIBLE_TAGS_SQL),
     (authors.author_resolution, authors.AUTHOR_RESOLUTION_SQL),
     (forum.thread_parent, forum.THREAD_PARENT_SQL),
     (forum.thread_summary, forum.THREAD_SUMMARY_SQL),
