@@ -10,7 +10,7 @@ from sitewright.functions.text import slug
 from sitewright.functions.urls import valid_site_url
 from sitewright.operators.ids import assign_dense_ids
 from sitewright.operators.matching import last_per_key, tracks_of
-from sitewright.plans.articles import pages_from_articles
+from sitewright.plans.articles import _CLASSIFY_CTE, _walk_sql, pages_from_articles
 from sitewright.plans.site import Site
 
 # Foreign-key columns of the source tables and the column each one names.
@@ -202,3 +202,17 @@ RERUN_AFTER_STOP_SQL = " union all ".join(
             select old_website_record_id from migration_tracks
             where old_website = 'http://old.example.org' and old_website_model = 'jos_{d}'))
             as to_create""" for d, t in RERUN_DATASETS)
+
+# What assign_target_ids returns: untracked page articles numbered after the largest page id.
+ASSIGN_TARGET_IDS_SQL = f"""with recursive {_walk_sql('cms_categories', 'cwalk')},
+{_CLASSIFY_CTE},
+m as (select coalesce(max(target_id), 0) as m from migration_tracks
+      where target_model = 'website.page'),
+fresh as (
+  select c.article_id from cls c
+  where c.target = 'page' and not exists (
+    select 1 from migration_tracks t
+    where t.old_website = 'http://old.example.org' and t.old_website_model = 'jos_content'
+      and t.target_model = 'website.page' and t.old_website_record_id = c.article_id))
+select f.article_id, m.m + row_number() over (order by f.article_id) as page_id
+from fresh f, m"""

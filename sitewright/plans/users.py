@@ -239,3 +239,13 @@ select u.id as user_id, m.partner_id,
 from cms_users u left join m on m.user_id = u.id left join erp_partners p on p.id = m.partner_id
 left join pick on pick.id = u.id
 """
+
+# What invitation_list returns: created or attached users with their trimmed address.
+INVITATION_LIST_SQL = """
+select mu.user_id, e.email, mu.lang, 'http://www.new.example.com' as site_url,
+       (e.email is null or e.email = '') as rejected,
+       case when e.email is null or e.email = '' then 'no email' end as reason
+from (""" + MIGRATE_USERS_SQL + """) mu
+join (select id, regexp_replace(email, '^\\s+|\\s+$', '', 'g') as email from cms_users) e
+  on e.id = mu.user_id
+where mu.action in ('create', 'attach')"""

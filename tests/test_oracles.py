@@ -45,6 +45,8 @@ CASES = [
     (users.shared_email_report, users.SHARED_EMAIL_REPORT_SQL),
     (users.staged_display_names, users.STAGED_DISPLAY_NAMES_SQL),
     (users.migrate_users, users.MIGRATE_USERS_SQL),
+    (users.invitation_list, users.INVITATION_LIST_SQL),
+    (reports.assign_target_ids, reports.ASSIGN_TARGET_IDS_SQL),
     (serving.redirect_requests, serving.REDIRECT_REQUESTS_SQL),
     (serving.redirect_hit_report, serving.REDIRECT_HIT_REPORT_SQL),
     (serving.top_unredirected_paths, serving.TOP_UNREDIRECTED_PATHS_SQL),
