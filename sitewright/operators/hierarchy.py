@@ -11,6 +11,11 @@ table with itself.  A jump that lands on an ancestor already known means the wal
 the node is complete and its jump is dropped.  The loop ends when no jump is left, after
 about log2(depth + cycle length) rounds, whatever the depth.  Each round's tables are written
 to the checkpoint folder so the plan of the next round starts from files.
+
+The written closure depends on the tree's rows only, so it is kept for the rest of the
+application under a fingerprint of those rows (count and hash sum, one aggregate job): every
+later job over the same tree reads the written table instead of walking again, and a changed
+tree gets a new fingerprint and a new walk.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sitewright.session import materialise
+from sitewright.session import checkpoint_root, materialise
 
 
 class Closure(NamedTuple):
@@ -35,14 +40,40 @@ def _edges(tree: DataFrame) -> DataFrame:
         .select("node", F.col("parent").alias("target"))
 
 
+# Closures written in this application: (application id, checkpoint folder, rows, hash sum)
+# of the tree → the table of its last round.
+_WRITTEN: dict[tuple, DataFrame] = {}
+
+
+def tree_fingerprint(tree: DataFrame) -> tuple[int, int]:
+    """Row count and sum of the 64-bit row hashes of ``tree(node, parent)``: independent of
+    row order and partitioning; summed as a decimal, so it cannot overflow."""
+    row = tree.agg(F.count(F.lit(1)).alias("n"),
+                   F.sum(F.xxhash64("node", "parent").cast("decimal(38,0)")).alias("h")).first()
+    return int(row["n"]), int(row["h"] or 0)
+
+
 def ancestor_closure(tree: DataFrame, name: str = "tree", max_rounds: int = 64) -> Closure:
-    """Closure of ``tree(node, parent)``; see the module text for the rules.
+    """Closure of ``tree(node, parent)``; see the module text for the rules and the reuse of
+    a closure already written for the same rows."""
+    tree = tree.select("node", "parent")
+    spark = tree.sparkSession
+    key = (spark.sparkContext.applicationId, checkpoint_root(spark), *tree_fingerprint(tree))
+    state = _WRITTEN.get(key)
+    if state is None:
+        state = _double_pointers(tree, name, max_rounds)
+        _WRITTEN[key] = state
+    pairs = state.where(F.col("kind") == "c").select("node", "ancestor", "depth")
+    return Closure(pairs, walk_problems(tree, pairs))
+
+
+def _double_pointers(tree: DataFrame, name: str, max_rounds: int) -> DataFrame:
+    """The rounds of pointer doubling; returns the written table of the last round.
 
     Each round writes one table holding both the closure so far (kind 'c') and the jump table
     (kind 'j'); the number of jumps left is observed during that same write, so a round costs
     one job.
     """
-    tree = tree.select("node", "parent")
     state = tree.select(F.lit("c").alias("kind"), "node", F.col("node").alias("ancestor"),
                         F.lit(0).alias("depth")).unionByName(
         _edges(tree).select(F.lit("j").alias("kind"), "node",
@@ -72,8 +103,7 @@ def ancestor_closure(tree: DataFrame, name: str = "tree", max_rounds: int = 64)
         step *= 2
     else:
         raise RuntimeError(f"{name}: closure did not converge in {max_rounds} rounds")
-    pairs = state.where(F.col("kind") == "c").select("node", "ancestor", "depth")
-    return Closure(pairs, walk_problems(tree, pairs))
+    return state
 
 
 def walk_problems(tree: DataFrame, pairs: DataFrame) -> DataFrame:

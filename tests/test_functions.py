@@ -128,3 +128,20 @@ def test_closure_of_a_deep_chain(spark):
     pairs = ancestor_closure(chain, "test-chain").pairs
     assert pairs.count() == n * (n + 1) // 2
     assert pairs.where("node = 300 and ancestor = 1").first().depth == 299
+
+
+def test_closure_is_reused_for_the_same_rows_only(spark):
+    # Made-up chains: the same rows in another order and partitioning reuse the written
+    # closure; one changed parent gives a new walk.
+    rows = [(1, 0), (2, 1), (3, 2), (4, 3)]
+    first = ancestor_closure(spark.createDataFrame(rows, "node bigint, parent bigint"), "reuse")
+    again = ancestor_closure(
+        spark.createDataFrame(rows[::-1], "node bigint, parent bigint").repartition(3), "reuse")
+    assert again.pairs.inputFiles() == first.pairs.inputFiles()
+    changed = ancestor_closure(
+        spark.createDataFrame([(1, 0), (2, 1), (3, 1), (4, 3)], "node bigint, parent bigint"),
+        "reuse")
+    assert changed.pairs.inputFiles() != first.pairs.inputFiles()
+    got = sorted((r.node, r.ancestor, r.depth) for r in changed.pairs.collect())
+    assert got == [(1, 1, 0), (2, 1, 1), (2, 2, 0), (3, 1, 1), (3, 3, 0),
+                   (4, 1, 2), (4, 3, 1), (4, 4, 0)]
