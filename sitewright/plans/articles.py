@@ -560,7 +560,7 @@ select article_id, lang, source from al"""
 
 # Friendly URL: first menu's path; else the nearest category (topmost chain element left out)
 # having a first menu, with 'id-alias/' of the nearer categories and 'id-alias' of the article.
-ARTICLE_SEF_URL_SQL = f"""with recursive {_ARTICLE_LANGUAGE_CTES},
+_ARTICLE_SEF_CTES = _ARTICLE_LANGUAGE_CTES + """,
 top as (select node, max(depth) as top_depth from cwalk group by node),
 chain as (select w.node, w.ancestor, w.depth from cwalk w join top using (node)
           where w.depth < top.top_depth),
@@ -580,11 +580,14 @@ u as (
               when p.prefix is not null then p.prefix || cast(a.id as varchar) || '-' || a.alias
          end as url
   from cms_content a left join firsts f on f.kind = 'article' and f.target_id = a.id
-  left join prefix p on p.category_id = a.catid)
-select u.article_id,
-       case when al.lang is not null and u.url is not null then '/' || substr(al.lang, 1, 2) || u.url
-            else u.url end as url
-from u join al using (article_id)"""
+  left join prefix p on p.category_id = a.catid),
+sef as (
+  select u.article_id,
+         case when al.lang is not null and u.url is not null
+              then '/' || substr(al.lang, 1, 2) || u.url else u.url end as url
+  from u join al using (article_id))"""
+
+ARTICLE_SEF_URL_SQL = f"with recursive {_ARTICLE_SEF_CTES} select article_id, url from sef"
 
 _SLUG_SQL = "trim(regexp_replace(lower({}), '[^\\p{{L}}\\p{{Nd}}]+', '-', 'g'), '-')"
 

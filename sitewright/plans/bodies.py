@@ -21,7 +21,7 @@ from sitewright.functions.params import blog_intro_image as blog_image_of
 from sitewright.functions.urls import (absolute_url, host, last_segment, link_kind, query_params,
                                        relative_url, url_path)
 from sitewright.operators.ids import assign_dense_ids
-from sitewright.plans.articles import article_sef_urls, article_targets, page_urls
+from sitewright.plans.articles import _ARTICLE_SEF_CTES, article_sef_urls, article_targets, page_urls
 from sitewright.plans.blog import blog_post_urls, easyblog_url_rows
 from sitewright.plans.forum import forum_post_urls
 from sitewright.plans.serving import redirects_to_create
@@ -322,3 +322,78 @@ def write_finish(spark: SparkSession, root: str, out: str,
     done = finish(Site(spark, root, config))
     done.bodies.write.mode("overwrite").parquet(f"{out}/bodies")
     append_redirects(spark, done.redirects, f"{out}/site_redirects", 1, config.run_id)
+
+
+# ---------------------------------------------------------------- SQL statements
+# What body_link_inventory returns.  Text with a '%' not starting a two-digit hex escape is
+# not decoded at all, as the query keeps text whose escapes do not decode.
+_BODIES_SQL = """bodies as (
+  select 'intro' as source, id as item_id, introtext as html from cms_content
+  union all select 'full', id, fulltext from cms_content
+  union all select 'blog', id, content from blog_entries)"""
+
+_LINK_INVENTORY_CTES = _BODIES_SQL + """,
+inv_found as (
+  select source, item_id,
+         regexp_extract_all(html, '(?i)<a\\s(?:[^>]*?\\s)?href="[^"]*"|<img\\s(?:[^>]*?\\s)?src="[^"]*"')
+           as m
+  from bodies),
+inv_refs as (select source, item_id, unnest(m) as ref, unnest(generate_series(0, len(m) - 1)) as pos
+             from inv_found),
+inv_parts as (select source, item_id, cast(pos as integer) as pos,
+                     lower(regexp_extract(ref, '^<([A-Za-z]+)', 1)) as tag,
+                     regexp_extract(ref, '"([^"]*)"$', 1) as url
+              from inv_refs),
+inv_kinds as (
+  select *,
+         case when starts_with(url, 'mailto:') then 'mail'
+              when starts_with(url, '#') then 'fragment'
+              when regexp_matches(url, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?//')
+                   and lower(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?//([^/?#]*)', 1))
+                       <> 'old.example.org' then 'external'
+              else 'internal' end as kind,
+         regexp_replace(url, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?//[^/?#]*', '') as bare
+  from inv_parts),
+inv_decoded as (
+  select *,
+         case when not contains(bare, '%') then bare
+              when regexp_matches(bare, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)')
+                then bare
+              else coalesce(try(url_decode(bare)), bare) end as decoded
+  from inv_kinds),
+inventory as (
+  select source, item_id, pos, tag, url, kind,
+         case when kind = 'internal' then
+           case when starts_with(decoded, '/') then decoded else '/' || decoded end end as relative
+  from inv_decoded)"""
+
+BODY_LINK_INVENTORY_SQL = "with " + _LINK_INVENTORY_CTES + \
+    " select source, item_id, pos, tag, url, kind, relative from inventory"
+
+# What link_to_sef returns: distinct internal '/index.php?…' links, the article named by
+# option=com_content&view=article&id=N[:…] (last repeat of a name wins) giving its friendly URL.
+LINK_TO_SEF_SQL = f"""with recursive {_ARTICLE_SEF_CTES},
+{_LINK_INVENTORY_CTES},
+links as (select distinct relative from inventory
+          where kind = 'internal' and split_part(relative, '?', 1) in ('/index.php', 'index.php')),
+q as (select relative,
+             list_filter(string_split(replace(case when strpos(relative, '?') > 0
+                                                   then substr(relative, strpos(relative, '?') + 1)
+                                                   else '' end, '&amp;', '&'), '&'),
+                         lambda x: strpos(x, '=') > 0) as parts
+      from links),
+v as (select relative,
+             substr(list_reverse(list_filter(parts, lambda x: split_part(x, '=', 1) = 'option'))[1],
+                    length('option=') + 1) as opt,
+             substr(list_reverse(list_filter(parts, lambda x: split_part(x, '=', 1) = 'view'))[1],
+                    length('view=') + 1) as vw,
+             split_part(substr(list_reverse(list_filter(parts, lambda x: split_part(x, '=', 1) = 'id'))[1],
+                               length('id=') + 1), ':', 1) as head
+      from q),
+ids as (select relative,
+               case when opt = 'com_content' and vw = 'article' and regexp_matches(head, '^[0-9]+$')
+                    then try_cast(head as bigint) end as wanted
+        from v)
+select i.relative, a.id as article_id,
+       case when a.id is not null then s.url else i.relative end as new_url
+from ids i left join cms_content a on a.id = i.wanted left join sef s on s.article_id = a.id"""

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from sitewright.plans import articles, authors, blog, forum, reports, serving, users
+from sitewright.plans import articles, authors, blog, bodies, forum, reports, serving, users
 from tests.conftest import assert_same_rows, data_root, duck_rows
 
 CASES = [
@@ -27,6 +27,8 @@ CASES = [
     (articles.page_url, articles.PAGE_URL_SQL),
     (serving.visible_pages, articles.VISIBLE_PAGES_SQL),
     (serving.visible_tags, articles.VISIBLE_TAGS_SQL),
+    (bodies.body_link_inventory, bodies.BODY_LINK_INVENTORY_SQL),
+    (bodies.link_to_sef, bodies.LINK_TO_SEF_SQL),
     (authors.author_resolution, authors.AUTHOR_RESOLUTION_SQL),
     (forum.thread_parent, forum.THREAD_PARENT_SQL),
     (forum.thread_summary, forum.THREAD_SUMMARY_SQL),
