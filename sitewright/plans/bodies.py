@@ -21,8 +21,9 @@ from sitewright.functions.params import blog_intro_image as blog_image_of
 from sitewright.functions.urls import (absolute_url, host, last_segment, link_kind, query_params,
                                        relative_url, url_path)
 from sitewright.operators.ids import assign_dense_ids
-from sitewright.plans.articles import _ARTICLE_SEF_CTES, article_sef_urls, article_targets, page_urls
-from sitewright.plans.blog import blog_post_urls, easyblog_url_rows
+from sitewright.plans.articles import (_ARTICLE_SEF_CTES, ARTICLE_INTRO_IMAGE_SQL, article_sef_urls,
+                                      article_targets, page_urls)
+from sitewright.plans.blog import BLOG_INTRO_IMAGE_SQL, blog_post_urls, easyblog_url_rows
 from sitewright.plans.forum import forum_post_urls
 from sitewright.plans.serving import redirects_to_create
 from sitewright.plans.site import Site
@@ -397,3 +398,23 @@ ids as (select relative,
 select i.relative, a.id as article_id,
        case when a.id is not null then s.url else i.relative end as new_url
 from ids i left join cms_content a on a.id = i.wanted left join sef s on s.article_id = a.id"""
+
+# What fetch_manifest returns: internal images of bodies and the intro images, made absolute
+# against the old site, kept when their host is the old site's.
+FETCH_MANIFEST_SQL = "with " + _LINK_INVENTORY_CTES + """,
+cands as (
+  select url as ref from inventory where kind = 'internal' and tag = 'img'
+  union all select url from (""" + ARTICLE_INTRO_IMAGE_SQL + """) where url is not null
+  union all select url from (""" + BLOG_INTRO_IMAGE_SQL + """) where url is not null),
+absolute as (
+  select case when regexp_matches(ref, '^[A-Za-z][A-Za-z0-9+.\\-]*:') then ref
+              when starts_with(ref, '//') then 'http:' || ref
+              when starts_with(ref, '/') then 'http://old.example.org' || ref
+              else 'http://old.example.org/' || ref end as url
+  from cands)
+select url, count(*) as refs, regexp_extract(url, '([^/]*)$', 1) as file_name
+from absolute
+where regexp_matches(url, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?//')
+  and lower(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)', 1))
+      = 'old.example.org'
+group by url"""

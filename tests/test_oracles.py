@@ -29,6 +29,7 @@ CASES = [
     (serving.visible_tags, articles.VISIBLE_TAGS_SQL),
     (bodies.body_link_inventory, bodies.BODY_LINK_INVENTORY_SQL),
     (bodies.link_to_sef, bodies.LINK_TO_SEF_SQL),
+    (bodies.fetch_manifest, bodies.FETCH_MANIFEST_SQL),
     (authors.author_resolution, authors.AUTHOR_RESOLUTION_SQL),
     (forum.thread_parent, forum.THREAD_PARENT_SQL),
     (forum.thread_summary, forum.THREAD_SUMMARY_SQL),
