@@ -167,12 +167,17 @@ def forum_posts(site: Site, categories: DataFrame, attachments: DataFrame | None
         .join(discussion_languages(site, categories), "post_id", "left") \
         .join(authors, "user_id", "left")
     attach = None
+    content = F.col("content")
     if attachments is not None:
         rows = rows.join(attachment_html(attachments, cfg), "post_id", "left")
 
         def attach(name: Column) -> Column:
             return F.coalesce(F.element_at(F.col("attachment_html"), name), F.lit(""))
-    body = forum_body(F.col("content"), F.col("content_type"), references_of(F.col("params")),
+        # Attachments the text does not mention are shown after it.
+        content = F.when(F.col("content_type") == "bbcode", unreferenced_attachments(
+            content, F.coalesce(F.col("attachment_names"), F.array().cast("array<string>")))
+        ).otherwise(content)
+    body = forum_body(content, F.col("content_type"), references_of(F.col("params")),
                       cfg.image_class, attach)
     return rows.select(
         "post_id", F.when(F.col("parent_id") == 0, F.col("title")).alias("name"),
@@ -312,7 +317,8 @@ def attachment_rows(site: Site, attachments: DataFrame, categories: DataFrame,
 
 def attachment_html(rows: DataFrame, config: MigrationConfig) -> DataFrame:
     """post_id → map(name → HTML block) for ``[attachment]name[/attachment]`` references: an
-    image block for images, a link block otherwise; same-name attachments: smallest id."""
+    image block for images, a link block otherwise; same-name attachments: smallest id.  Also
+    the names in attachment order, for the attachments a body does not mention."""
     block = F.when(F.col("image_url").isNotNull(), F.concat(
         F.lit(f'<p><img class="{config.image_class}" src="'), F.col("image_url"),
         F.lit('" title="'), F.col("name"), F.lit('"/></p>'))) \
@@ -320,9 +326,12 @@ def attachment_html(rows: DataFrame, config: MigrationConfig) -> DataFrame:
             F.lit('<p><a href="'), F.col("content_url"), F.lit('" class="o_image" title="'),
             F.col("name"), F.lit('"></a></p>')))
     usable = rows.where(F.col("attachment_id").isNotNull()).groupBy("post_id", "name") \
-        .agg(F.min_by(block, "source_attachment_id").alias("html"))
+        .agg(F.min_by(block, "source_attachment_id").alias("html"),
+             F.min("source_attachment_id").alias("first_id"))
     return usable.groupBy("post_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("name", "html"))).alias("attachment_html"))
+        F.map_from_entries(F.collect_list(F.struct("name", "html"))).alias("attachment_html"),
+        F.transform(F.array_sort(F.collect_list(F.struct("first_id", "name"))),
+                    lambda a: a["name"]).alias("attachment_names"))
 
 
 def unreferenced_attachments(content: Column, names: Column) -> Column:

@@ -100,3 +100,15 @@ def test_bbcode_rendering_on_made_up_posts(spark):
         '<a href="http://b.org">http://b.org</a>' + ref)
     assert out[1].h == "<p>x</p>" + ref
     assert out[2].h is None
+
+
+def test_unmentioned_attachments_are_appended_in_order(spark):
+    from sitewright.plans.forum import unreferenced_attachments
+
+    # Made-up body mentioning one of three attachments.
+    rows = spark.createDataFrame([("see [attachment]b.png[/attachment]", ["a.pdf", "b.png", "c.txt"]),
+                                  ("x", [])], "c string, names array<string>")
+    got = [r.c for r in rows.select(unreferenced_attachments(F.col("c"), F.col("names"))
+                                    .alias("c")).collect()]
+    assert got == ["see [attachment]b.png[/attachment][attachment]a.pdf[/attachment]"
+                   "[attachment]c.txt[/attachment]", "x"]
