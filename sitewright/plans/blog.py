@@ -3,7 +3,7 @@ and the serving side of blog posts (language visibility, counts, request gate)."
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewright.config import DEFAULT_CONFIG, MigrationConfig
@@ -112,18 +112,23 @@ def blog_post_gate(spark: SparkSession, root: str,
     return joined.select("request_id", "entry_id", status.cast("int").alias("status"))
 
 
+def destination_post_url(title: Column, post_id: Column, lang: Column,
+                         config: MigrationConfig) -> Column:
+    """``[/lang]/blog/<blog slug>-<blog id>/post/<title slug>-<post id>`` on the new site."""
+    path = F.concat(F.lit("/blog/"), slug(F.lit(config.destination_blog_name.lower())),
+                    F.lit(f"-{config.destination_blog_id}"), F.lit("/post/"), slug(title),
+                    F.lit("-"), post_id.cast("string"))
+    return F.when(lang.isNotNull(), F.concat(F.lit("/"), lang, path)).otherwise(path)
+
+
 def blog_post_urls(site: Site) -> DataFrame:
     cfg = site.config
     tracked = provenance_map(site.table("migration_tracks"), cfg.site_url,
                              site.source_table("easyblog_post"), "blog.post") \
         .select(F.col("record_id").alias("entry_id"), F.col("target_id").alias("post_id"))
     entries = site.table("blog_entries").select(F.col("id").alias("entry_id"), "title")
-    blog_slug = f"{cfg.destination_blog_name}".lower()
     joined = entries.join(tracked, "entry_id").join(blog_languages(site), "entry_id", "left")
-    path = F.concat(F.lit("/blog/"), slug(F.lit(blog_slug)), F.lit(f"-{cfg.destination_blog_id}"),
-                    F.lit("/post/"), slug(F.col("title")), F.lit("-"),
-                    F.col("post_id").cast("string"))
-    url = F.when(F.col("lang").isNotNull(), F.concat(F.lit("/"), F.col("lang"), path)).otherwise(path)
+    url = destination_post_url(F.col("title"), F.col("post_id"), F.col("lang"), cfg)
     return joined.select("entry_id", "post_id", url.alias("url"))
 
 

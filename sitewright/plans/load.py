@@ -1,0 +1,198 @@
+"""Loading migrated rows into the destination tables, with provenance, so that reruns add nothing.
+
+A destination table is a Parquet folder.  Every row written carries its destination ``id`` and
+its provenance: the run (``migration_id``), the old site, the source table and the source id.
+Rows the destination already holds - tracked by earlier runs in ``migration_tracks`` or written
+here by an earlier (maybe stopped) run - are dropped first, so a stopped run is resumed by
+running it again and a second run adds nothing.  Rows that depend on a loaded row (page views,
+URL-map pairs, tag links) are added for every loaded row still lacking them, so they too
+recover after a stop.
+
+Each dataset is first written to the checkpoint folder, a fixed input should tasks be retried,
+and then appended in one job whose files are committed together.  New ids continue after the
+largest id of the destination and of the tracks, ranked by source id (see
+:func:`sitewright.operators.ids.assign_dense_ids`), so they do not depend on partitioning.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from sitewright.config import DEFAULT_CONFIG, MigrationConfig
+from sitewright.operators.ids import assign_dense_ids
+from sitewright.operators.matching import tracks_of
+from sitewright.plans.articles import blog_posts_from_articles, page_urls, pages_from_articles
+from sitewright.plans.blog import blog_posts_from_entries, destination_post_url
+from sitewright.plans.site import Site
+from sitewright.session import materialise
+
+PROVENANCE = StructType([
+    StructField("migration_id", LongType()), StructField("old_website", StringType()),
+    StructField("old_website_model", StringType()),
+    StructField("old_website_record_id", LongType())])
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The destination table at ``path``, or None when nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        condition = getattr(err, "getCondition", err.getErrorClass)()
+        if condition == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def _largest(df: DataFrame, col: str) -> int:
+    return df.agg(F.coalesce(F.max(col), F.lit(0))).first()[0]
+
+
+def load_rows(site: Site, rows: DataFrame, path: str, source_id: str, target_model: str,
+              source_table: str) -> DataFrame:
+    """Append the rows of ``rows`` (one per ``source_id``) not yet in the destination to
+    ``path`` with a new ``id`` and provenance; returns the rows written by this call."""
+    spark, cfg = site.spark, site.config
+    tracks = site.table("migration_tracks")
+    done = tracks_of(tracks, cfg.site_url, source_table, target_model) \
+        .select(F.col("old_website_record_id").alias(source_id))
+    fresh = rows.join(done, source_id, "left_anti")
+    schema = StructType([StructField("id", LongType()), *rows.schema.fields, *PROVENANCE.fields])
+    start = _largest(tracks.where(F.col("target_model") == target_model), "target_id")
+    existing = read_table(spark, path, schema)
+    if existing is not None:
+        mine = existing.where((F.col("old_website") == cfg.site_url) &
+                              (F.col("old_website_model") == source_table))
+        fresh = fresh.join(mine.select(F.col("old_website_record_id").alias(source_id)),
+                           source_id, "left_anti")
+        start = max(start, _largest(existing, "id"))
+    numbered = assign_dense_ids(fresh, source_id, start, "id")
+    out = numbered.select(
+        "id", *rows.columns, F.lit(cfg.run_id).cast("bigint").alias("migration_id"),
+        F.lit(cfg.site_url).alias("old_website"), F.lit(source_table).alias("old_website_model"),
+        F.col(source_id).cast("bigint").alias("old_website_record_id"))
+    staged = materialise(out, f"load-{target_model}")
+    staged.write.mode("append").parquet(path)
+    return staged
+
+
+def append_missing(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str]) -> int:
+    """Append the rows whose ``keys`` the table at ``path`` does not hold yet; returns how many."""
+    existing = read_table(spark, path, rows.schema)
+    fresh = rows if existing is None else rows.join(existing.select(*keys).distinct(), list(keys),
+                                                    "left_anti")
+    staged = materialise(fresh, "append")
+    staged.write.mode("append").parquet(path)
+    return staged.count()
+
+
+def _loaded(site: Site, path: str, schema: StructType, source_table: str) -> DataFrame:
+    """Rows of this site and source table in the destination table at ``path``."""
+    table = read_table(site.spark, path, schema)
+    if table is None:
+        return site.spark.createDataFrame([], schema)
+    return table.where((F.col("old_website") == site.config.site_url) &
+                       (F.col("old_website_model") == source_table))
+
+
+def _url_pairs(kind: str, seq, from_url, to_url, redirect: bool, run_id: int) -> list:
+    return [F.lit(kind).alias("kind"), seq.cast("bigint").alias("seq"), from_url.alias("from_url"),
+            to_url.alias("to_url"), F.lit(redirect).alias("redirect"),
+            F.lit(run_id).cast("bigint").alias("migration_id")]
+
+
+def load_pages(spark: SparkSession, root: str, out: str,
+               config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Write the pages the rules make from articles, their views and their URL-map pairs
+    under ``out``; returns the pages written by this run."""
+    site = Site(spark, root, config)
+    table = site.source_table("content")
+    pages = pages_from_articles(site)
+    dest = page_urls(site).select("article_id", F.col("url").alias("page_url"), "sef_url")
+    meta = site.table("cms_content").select(F.col("id").alias("article_id"), "metakey", "metadesc")
+    rows = pages.join(dest, "article_id", "left").join(meta, "article_id", "left")
+    page_cols = rows.select("article_id", "name", F.col("page_url").alias("url"), "language",
+                            "published", "active")
+    written = load_rows(site, page_cols, f"{out}/website_pages", "article_id", "website.page",
+                        table)
+    loaded = _loaded(site, f"{out}/website_pages",
+                     StructType([StructField("id", LongType()), *page_cols.schema.fields,
+                                 *PROVENANCE.fields]), table) \
+        .select(F.col("id").alias("page_id"), "article_id")
+    # Views and URL pairs of every loaded page still lacking them (also after a stop).
+    sources = rows.select("article_id", "body", "metakey", "metadesc", F.col("url").alias("old_url"),
+                          "sef_url")
+    both = loaded.join(sources, "article_id")
+    append_missing(spark, both.select(
+        "page_id", F.col("body").alias("arch"), F.col("metakey").alias("meta_keywords"),
+        F.col("metadesc").alias("meta_description")), f"{out}/page_views", ["page_id"])
+    append_missing(spark, both.where(F.col("old_url").isNotNull() & F.col("sef_url").isNotNull())
+                   .select(*_url_pairs("page", F.lit(1 << 40) + F.col("article_id"),
+                                       F.col("old_url"), F.col("sef_url"), True, config.run_id)),
+                   f"{out}/url_map", ["kind", "seq", "from_url"])
+    return written
+
+
+def load_blog_entries(spark: SparkSession, root: str, out: str,
+                      config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Write blog posts made from blog entries and their URL-map pairs (plain URL without
+    redirect, friendly URL with one); returns the posts written by this run."""
+    site = Site(spark, root, config)
+    table = site.source_table("easyblog_post")
+    entries = blog_posts_from_entries(site)
+    post_cols = entries.select("entry_id", "name", "author_partner_id", "content", "intro_image",
+                               "language", "active", "published", "post_date")
+    written = load_rows(site, post_cols, f"{out}/blog_posts", "entry_id", "blog.post", table)
+    schema = StructType([StructField("id", LongType()), *post_cols.schema.fields,
+                         *PROVENANCE.fields])
+    loaded = _loaded(site, f"{out}/blog_posts", schema, table)
+    urls = loaded.join(entries.select("entry_id", "url", "sef_url"), "entry_id") \
+        .withColumn("to_url", destination_post_url(F.col("name"), F.col("id"), F.col("language"),
+                                                   config))
+    seq = F.lit(2 << 40) + F.col("entry_id")
+    pairs = urls.select(*_url_pairs("blog", seq, F.col("url"), F.col("to_url"), False,
+                                    config.run_id)).unionByName(
+        urls.select(*_url_pairs("blog", seq, F.col("sef_url"), F.col("to_url"), True,
+                                config.run_id)))
+    append_missing(spark, pairs.where(F.col("from_url").isNotNull()), f"{out}/url_map",
+                   ["kind", "seq", "from_url"])
+    return written
+
+
+def load_article_blog_posts(spark: SparkSession, root: str, out: str,
+                            config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Write blog posts made from articles, the blog tags they need that do not exist yet (one
+    per name), and the post-tag links; returns the posts written by this run."""
+    site = Site(spark, root, config)
+    table = site.source_table("content")
+    posts = blog_posts_from_articles(site)
+    post_cols = posts.drop("tag_names")
+    written = load_rows(site, post_cols, f"{out}/blog_posts", "article_id", "blog.post", table)
+    schema = StructType([StructField("id", LongType()), *post_cols.schema.fields,
+                         *PROVENANCE.fields])
+    loaded = _loaded(site, f"{out}/blog_posts", schema, table).select(
+        F.col("id").alias("post_id"), "article_id")
+    wanted = loaded.join(posts.select("article_id", F.explode("tag_names").alias("name")),
+                         "article_id")
+    tag_schema = StructType([StructField("id", LongType()), StructField("name", StringType()),
+                             StructField("migration_id", LongType())])
+    tags_path = f"{out}/blog_tags"
+    tags = read_table(spark, tags_path, tag_schema)
+    names = wanted.select("name").distinct()
+    if tags is not None:
+        names = names.join(tags.select("name"), "name", "left_anti")
+    start = 0 if tags is None else _largest(tags, "id")
+    # Ids of new tags follow a hash of the name: deterministic, any partitioning.
+    new_tags = assign_dense_ids(names.withColumn("_order", F.xxhash64("name")), "_order", start,
+                                "id").select("id", "name",
+                                             F.lit(config.run_id).cast("bigint").alias("migration_id"))
+    append_missing(spark, new_tags, tags_path, ["name"])
+    all_tags = spark.read.schema(tag_schema).parquet(tags_path) \
+        .groupBy("name").agg(F.min("id").alias("tag_id"))
+    links = wanted.join(all_tags, "name").select("post_id", "tag_id")
+    append_missing(spark, links, f"{out}/blog_post_tags", ["post_id", "tag_id"])
+    return written

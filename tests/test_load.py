@@ -1,0 +1,59 @@
+"""Loading migrated rows: new ids after the existing ones, provenance on every row, and a
+second run that adds nothing."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import functions as F
+
+from sitewright.plans import articles, blog, load
+from sitewright.plans.site import Site
+from tests.conftest import sf_dir
+
+
+def test_pages_load_once_with_views_and_url_pairs(spark):
+    root = sf_dir("0.01")
+    out = tempfile.mkdtemp(prefix="load-pages-")
+    want = articles.migrate_articles_to_pages(spark, root)
+    n = want.count()
+    first = load.load_pages(spark, root, out)
+    assert first.count() == n > 0
+    tracks = Site(spark, root).table("migration_tracks").where("target_model = 'website.page'")
+    top = tracks.agg(F.max("target_id")).first()[0] or 0
+    ids = sorted(r.id for r in first.select("id").collect())
+    assert ids == list(range(top + 1, top + n + 1))
+    by_article = {r.article_id: r.id for r in first.collect()}
+    assert by_article == {a: top + i for i, a in enumerate(sorted(by_article), start=1)}
+    assert first.where("old_website_model = 'jos_content' and migration_id = 1").count() == n
+    second = load.load_pages(spark, root, out)
+    assert second.count() == 0
+    pages = spark.read.parquet(f"{out}/website_pages")
+    views = spark.read.parquet(f"{out}/page_views")
+    pairs = spark.read.parquet(f"{out}/url_map")
+    assert pages.count() == n and views.count() == n
+    assert views.select("page_id").distinct().count() == n
+    assert pairs.count() == want.where("url is not null").count()
+
+
+def test_blog_posts_and_tags_load_once(spark):
+    root = sf_dir("0.01")
+    out = tempfile.mkdtemp(prefix="load-blog-")
+    entries = blog.migrate_blog_entries(spark, root).count()
+    from_articles = articles.migrate_articles_to_blog(spark, root)
+    assert load.load_blog_entries(spark, root, out).count() == entries
+    assert load.load_article_blog_posts(spark, root, out).count() == from_articles.count()
+    posts = spark.read.parquet(f"{out}/blog_posts")
+    assert posts.count() == entries + from_articles.count()
+    assert posts.select("id").distinct().count() == posts.count()
+    tags = spark.read.parquet(f"{out}/blog_tags")
+    names = from_articles.select(F.explode("tag_names").alias("n")).distinct().count()
+    assert tags.count() == tags.select("name").distinct().count() == names
+    links = spark.read.parquet(f"{out}/blog_post_tags").count()
+    pairs = spark.read.parquet(f"{out}/url_map").count()
+    assert load.load_blog_entries(spark, root, out).count() == 0
+    assert load.load_article_blog_posts(spark, root, out).count() == 0
+    assert spark.read.parquet(f"{out}/blog_posts").count() == posts.count()
+    assert spark.read.parquet(f"{out}/blog_tags").count() == names
+    assert spark.read.parquet(f"{out}/blog_post_tags").count() == links
+    assert spark.read.parquet(f"{out}/url_map").count() == pairs
