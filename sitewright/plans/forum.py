@@ -93,16 +93,23 @@ def forum_tracks(site: Site) -> DataFrame:
         .select(F.col("record_id").alias("source_post_id"), F.col("target_id").alias("post_id"))
 
 
+def destination_question_url(parent_id: Column, title: Column, post_id: Column,
+                             config: MigrationConfig) -> Column:
+    """``/forum/<forum slug>-<forum id>/question/<title slug>-<post id>`` for a question with a
+    title; null for replies and untitled posts."""
+    url = F.concat(F.lit("/forum/"), slug(F.lit(config.destination_forum_name)),
+                   F.lit(f"-{config.destination_forum_id}/question/"), slug(title),
+                   F.lit("-"), post_id.cast("string"))
+    return F.when((parent_id == 0) & title.isNotNull() & (title != ""), url)
+
+
 def forum_post_urls(site: Site) -> DataFrame:
-    cfg = site.config
     posts = site.table("discuss_posts").select(F.col("id").alias("source_post_id"), "parent_id",
                                                "title")
     joined = posts.join(forum_tracks(site), "source_post_id")
-    url = F.concat(F.lit("/forum/"), slug(F.lit(cfg.destination_forum_name)),
-                   F.lit(f"-{cfg.destination_forum_id}/question/"), slug(F.col("title")),
-                   F.lit("-"), F.col("post_id").cast("string"))
-    is_question = (F.col("parent_id") == 0) & F.col("title").isNotNull() & (F.col("title") != "")
-    return joined.select("source_post_id", "post_id", F.when(is_question, url).alias("url"))
+    url = destination_question_url(F.col("parent_id"), F.col("title"), F.col("post_id"),
+                                   site.config)
+    return joined.select("source_post_id", "post_id", url.alias("url"))
 
 
 def forum_post_url(spark: SparkSession, root: str, config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -196,3 +196,46 @@ def load_article_blog_posts(spark: SparkSession, root: str, out: str,
     links = wanted.join(all_tags, "name").select("post_id", "tag_id")
     append_missing(spark, links, f"{out}/blog_post_tags", ["post_id", "tag_id"])
     return written
+
+
+def load_forum_posts(spark: SparkSession, root: str, out: str, categories: DataFrame,
+                     config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Write forum posts (questions and replies) with their source dates, the links of
+    replies to their destination parents, and the URL-map pairs of questions; returns the
+    posts written by this run.  ``categories(category_id, language)`` are the discussion
+    categories of the old site."""
+    from sitewright.plans.forum import (destination_question_url, discussion_urls, forum_posts,
+                                        forum_tracks)
+
+    site = Site(spark, root, config)
+    table = site.source_table("discuss_posts")
+    posts = forum_posts(site, categories)
+    post_cols = posts.drop("parent_post_id")
+    written = load_rows(site, post_cols, f"{out}/forum_posts", "post_id", "forum.post", table)
+    schema = StructType([StructField("id", LongType()), *post_cols.schema.fields,
+                         *PROVENANCE.fields])
+    loaded = _loaded(site, f"{out}/forum_posts", schema, table) \
+        .select(F.col("id").alias("target_id"), F.col("post_id").alias("source_post_id"))
+    # A parent is found among the posts written here or those of earlier tracked runs.
+    targets = loaded.unionByName(forum_tracks(site).select(
+        "source_post_id", F.col("post_id").alias("target_id"))) \
+        .groupBy("source_post_id").agg(F.max("target_id").alias("target_id"))
+    parents = loaded.join(posts.select(F.col("post_id").alias("source_post_id"),
+                                       "parent_post_id"), "source_post_id") \
+        .join(targets.select(F.col("source_post_id").alias("parent_post_id"),
+                             F.col("target_id").alias("parent_id")), "parent_post_id")
+    append_missing(spark, parents.select(F.col("target_id").alias("post_id"), "parent_id"),
+                   f"{out}/forum_post_parents", ["post_id"])
+    source = site.table("discuss_posts").select(F.col("id").alias("source_post_id"), "parent_id",
+                                                "title")
+    old = discussion_urls(site, categories).select(F.col("post_id").alias("source_post_id"),
+                                                   F.col("url").alias("old_url"))
+    questions = loaded.join(source, "source_post_id").join(old, "source_post_id").withColumn(
+        "to_url", destination_question_url(F.col("parent_id"), F.col("title"),
+                                           F.col("target_id"), config))
+    append_missing(spark, questions.where(F.col("old_url").isNotNull() &
+                                          F.col("to_url").isNotNull()).select(
+        *_url_pairs("question", F.lit(3 << 40) + F.col("source_post_id"), F.col("old_url"),
+                    F.col("to_url"), True, config.run_id)), f"{out}/url_map",
+        ["kind", "seq", "from_url"])
+    return written
