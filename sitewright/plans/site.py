@@ -33,11 +33,11 @@ class Site:
         return self._memo[key]
 
     def shared(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Like :meth:`memo`, for a frame several outputs read: persisted (memory, then disk)
-        and computed once, so later plans scan it instead of re-deriving it."""
+        """Like :meth:`memo`, for a frame several outputs read: marked to persist (memory, then
+        disk), so the first action that needs it fills the cache and later plans scan the cached
+        rows instead of re-deriving them.  No action runs here."""
         def persisted() -> DataFrame:
             df = build().persist(StorageLevel.MEMORY_AND_DISK)
-            df.count()
             self._persisted.append(df)
             return df
         return self.memo(key, persisted)
