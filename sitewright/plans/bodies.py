@@ -264,7 +264,8 @@ def rewrite(site: Site, bodies: DataFrame, urls: DataFrame | None = None,
         out = out.withColumn("src_map", F.lit(None).cast("map<string,string>"))
 
     def new_href(url: Column) -> Column:
-        internal = link_kind(url, cfg.site_authority) == "internal"
+        # Links are only looked at when a URL map is given; an image-only pass keeps them.
+        internal = (link_kind(url, cfg.site_authority) == "internal") & F.lit(urls is not None)
         return F.struct(internal.alias("keep"),
                         F.element_at(F.coalesce("href_map", F.create_map()), url).alias("url"))
 

@@ -112,3 +112,64 @@ def test_unmentioned_attachments_are_appended_in_order(spark):
                                     .alias("c")).collect()]
     assert got == ["see [attachment]b.png[/attachment][attachment]a.pdf[/attachment]"
                    "[attachment]c.txt[/attachment]", "x"]
+
+
+IMG_SRC = re.compile(r'^(<img\s(?:[^>]*?\s)?)src="([^"]*)"(.*)$', re.I | re.S)
+
+
+def absolute(url: str) -> str:
+    if re.match(rf"^{SCHEME}", url):
+        return url
+    if url.startswith("//"):
+        return "http:" + url
+    return "http://" + SITE + ("" if url.startswith("/") else "/") + url
+
+
+def images_in_python(html: str | None, copies: dict[str, str], css: str) -> str | None:
+    """Internal images with a fetched copy point at it, external ones keep their URL; both get
+    the class; internal images without a copy stay as they are."""
+    if html is None or not re.search(r"<(a|img)\s", html, re.I):
+        return html
+    out = []
+    for seg in TAG.split(html):
+        m = IMG_SRC.match(seg)
+        if m:
+            url = m.group(2)
+            new = url if kind(url) == "external" else copies.get(absolute(url))
+            if new is not None:
+                bare = re.sub(r'\sclass="[^"]*"', "", m.group(1) + 'src="' + new + '"' + m.group(3),
+                              flags=re.I)
+                seg = '<img class="' + css + '"' + bare[4:]
+        out.append(seg)
+    return "".join(out)
+
+
+def test_rewrite_images_uses_the_fetched_copies(spark, tmp_path):
+    root = os.path.join(data_root(), "sf0.01")
+    site = Site(spark, root)
+    urls = sorted(r.url for r in bodies.manifest(site).collect())
+    # A made-up mirror of the old site holding every other manifest file.  A path with '//'
+    # cannot be a file name, so such a URL counts as not fetched.
+    mirror = tmp_path / "mirror"
+    kept = [u for u in urls[::2] if "//" not in u.split("://", 1)[1]]
+    for url in kept:
+        path = mirror / url.split("://", 1)[1]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(b"made-up image bytes")
+    files = {r.url: r for r in bodies.fetched_files(site, str(mirror)).collect()}
+    assert sorted(files) == urls
+    assert all(files[u].data is not None for u in kept)
+    assert all(files[u].data is None and files[u].attachment_id is None
+               for u in urls if u not in kept)
+    ids = sorted(files[u].attachment_id for u in kept)
+    assert ids == list(range(ids[0], ids[0] + len(ids)))
+    copies = {u: f"/web/image/{files[u].attachment_id}/{files[u].file_name}" for u in kept}
+    css = site.config.image_class
+    want = {(r.source, r.item_id): images_in_python(r.html, copies, css)
+            for r in bodies.content_bodies(site).collect()}
+    got = {(r.source, r.item_id): r.html
+           for r in bodies.rewrite_images(spark, root, mirror=str(mirror)).collect()}
+    assert got.keys() == want.keys()
+    wrong = [k for k in want if got[k] != want[k]]
+    assert not wrong, (len(wrong), wrong[:3])
+    assert any("/web/image/" in (v or "") for v in got.values())
