@@ -21,9 +21,11 @@ from sitewright.functions.params import blog_intro_image as blog_image_of
 from sitewright.functions.urls import (absolute_url, host, last_segment, link_kind, query_params,
                                        relative_url, url_path)
 from sitewright.operators.ids import assign_dense_ids
-from sitewright.plans.articles import (_ARTICLE_SEF_CTES, ARTICLE_INTRO_IMAGE_SQL, article_sef_urls,
-                                      article_targets, page_urls)
-from sitewright.plans.blog import BLOG_INTRO_IMAGE_SQL, blog_post_urls, easyblog_url_rows
+from sitewright.plans.articles import (_ARTICLE_SEF_CTES, ARTICLE_INTRO_IMAGE_SQL,
+                                      ARTICLE_SEF_URL_SQL, CLASSIFY_ARTICLES_SQL, PAGE_URL_SQL,
+                                      article_sef_urls, article_targets, page_urls)
+from sitewright.plans.blog import (BLOG_INTRO_IMAGE_SQL, BLOG_POST_URL_SQL, EASYBLOG_URLS_SQL,
+                                  blog_post_urls, easyblog_url_rows)
 from sitewright.plans.forum import forum_post_urls
 from sitewright.plans.serving import redirects_to_create
 from sitewright.plans.site import Site
@@ -419,3 +421,25 @@ where regexp_matches(url, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?//')
   and lower(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)', 1))
       = 'old.example.org'
 group by url"""
+
+# What url_map_rows returns: pages (old friendly URL → destination page URL) and blog entries
+# migrated earlier (plain URL without redirect, friendly URL with one → blog post URL).
+URL_MAP_ROWS_SQL = f"""
+with pages as (
+  select c.article_id, s.url as old_url, p.sef_url
+  from ({CLASSIFY_ARTICLES_SQL}) c
+  join ({ARTICLE_SEF_URL_SQL}) s on s.article_id = c.article_id
+  join ({PAGE_URL_SQL}) p on p.article_id = c.article_id
+  where c.target = 'page'),
+posts as (
+  select b.entry_id, b.url as to_url, e.url as plain, e.sef_url
+  from ({BLOG_POST_URL_SQL}) b join ({EASYBLOG_URLS_SQL}) e on e.entry_id = b.entry_id),
+rows as (
+  select (1::bigint << 40) + article_id as seq, 'page' as kind, old_url as from_url,
+         sef_url as to_url, true as redirect from pages
+  union all
+  select (2::bigint << 40) + entry_id, 'blog', plain, to_url, false from posts
+  union all
+  select (2::bigint << 40) + entry_id, 'blog', sef_url, to_url, true from posts)
+select seq, kind, from_url, to_url, redirect from rows
+where coalesce(from_url, '') <> '' and coalesce(to_url, '') <> ''"""
