@@ -624,3 +624,47 @@ select regexp_replace(t.title, '^\\s+|\\s+$', '', 'g') as tag_name,
        count(distinct l.article_id) as posts
 from links l join shown s using (article_id) join cms_tags t on t.id = l.tag_id
 group by 1"""
+
+_NOT_TRACKED_SQL = """not exists (
+  select 1 from migration_tracks t
+  where t.old_website = 'http://old.example.org' and t.old_website_model = 'jos_content'
+    and t.target_model = '{model}' and t.old_website_record_id = a.id)"""
+
+# What migrate_articles_to_pages returns: untracked page articles with body, URL and flags.
+MIGRATE_ARTICLES_TO_PAGES_SQL = f"""with recursive {_ARTICLE_SEF_CTES},
+{_CLASSIFY_CTE}
+select a.id as article_id, a.title as name, al.lang as language, s.url,
+       a.state = 1 as published, a.state in (0, 1) as active,
+       '<h1>' || coalesce(a.title, '') || '</h1>' || coalesce(a.introtext, '')
+         || coalesce(a."fulltext", '') as body
+from cms_content a join cls c on c.article_id = a.id and c.target = 'page'
+join al on al.article_id = a.id join sef s on s.article_id = a.id
+where {_NOT_TRACKED_SQL.format(model='website.page')}"""
+
+# What migrate_articles_to_blog returns: untracked blog articles with author, tags and image.
+MIGRATE_ARTICLES_TO_BLOG_SQL = f"""with recursive {_ARTICLE_LANGUAGE_CTES},
+{_CLASSIFY_CTE},
+ap as (select old_website_record_id as uid, arg_max(target_id, id) as pid
+       from migration_tracks
+       where target_model = 'res.partner' and old_website = 'http://old.example.org'
+         and old_website_model = 'jos_users' group by 1),
+links as (select distinct content_item_id as article_id, tag_id from cms_tag_map
+          where content_item_id in (select id from cms_content)
+            and tag_id in (select id from cms_tags)),
+names as (select l.article_id,
+                 list_sort(list_distinct(list(regexp_replace(t.title, '^\\s+|\\s+$', '', 'g'))))
+                   as tag_names
+          from links l join cms_tags t on t.id = l.tag_id group by 1),
+img as (select id, case when json_valid(images)
+                        then nullif(json_extract_string(images, '$.image_intro'), '') end as v
+        from cms_content)
+select a.id as article_id, a.title as name, coalesce(ap.pid, 3) as author_partner_id,
+       coalesce(n.tag_names, []::varchar[]) as tag_names,
+       coalesce(a.publish_up, a.created) as post_date, a.state = 1 as published,
+       case when img.v is null then null when starts_with(img.v, '/') then img.v
+            else '/' || img.v end as intro_image,
+       al.lang as language, a.metakey as meta_keywords, a.metadesc as meta_description
+from cms_content a join cls c on c.article_id = a.id and c.target = 'blog'
+join al on al.article_id = a.id join img on img.id = a.id
+left join ap on ap.uid = a.created_by left join names n on n.article_id = a.id
+where {_NOT_TRACKED_SQL.format(model='blog.post')}"""
