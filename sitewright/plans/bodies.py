@@ -443,3 +443,32 @@ rows as (
   select (2::bigint << 40) + entry_id, 'blog', sef_url, to_url, true from posts)
 select seq, kind, from_url, to_url, redirect from rows
 where coalesce(from_url, '') <> '' and coalesce(to_url, '') <> ''"""
+
+# What sanitise_bodies returns: scripts, styles and comments removed one kind after the other,
+# then on* attributes inside start tags; bodies with nothing removed stay identical.
+_SCRIPT_RE = "(?is)<script\\b.*?</script>"
+_STYLE_RE = "(?is)<style\\b.*?</style>"
+_COMMENT_RE = "(?s)<!--.*?-->"
+# Quotes doubled for the SQL literal.
+_ON_ATTR_RE = "(?i)(\\s)on[^\\s=>/\"']*\\s*=(?:\"[^\"]*\"|'[^']*'|[^\\s>\"']*)".replace("'", "''")
+
+SANITISE_BODIES_SQL = "with " + _BODIES_SQL + f""",
+s1 as (select source, item_id, html, len(regexp_extract_all(html, '{_SCRIPT_RE}')) as n1,
+              regexp_replace(html, '{_SCRIPT_RE}', '', 'g') as h1 from bodies),
+s2 as (select *, len(regexp_extract_all(h1, '{_STYLE_RE}')) as n2,
+              regexp_replace(h1, '{_STYLE_RE}', '', 'g') as h2 from s1),
+s3 as (select *, len(regexp_extract_all(h2, '{_COMMENT_RE}')) as n3,
+              regexp_replace(h2, '{_COMMENT_RE}', '', 'g') as h3 from s2),
+s4 as (select *, list_filter(string_split(regexp_replace(h3, '(</?[A-Za-z][^>]*>)',
+                                                         chr(1) || '\\1' || chr(1), 'g'), chr(1)),
+                             lambda x: x <> '') as segs from s3),
+s5 as (select *,
+              list_transform(segs, lambda x: case when regexp_matches(x, '^<[A-Za-z]')
+                  then regexp_replace(x, '{_ON_ATTR_RE}', '\\1', 'g') else x end) as cleaned,
+              coalesce(list_sum(list_transform(segs, lambda x: case when regexp_matches(x, '^<[A-Za-z]')
+                  then len(regexp_extract_all(x, '{_ON_ATTR_RE}')) else 0 end)), 0) as n4
+       from s4)
+select source, item_id,
+       case when n1 + n2 + n3 + n4 > 0 then array_to_string(cleaned, '') else html end as html,
+       cast(n1 + n2 + n3 + n4 as integer) as removed
+from s5"""

@@ -33,6 +33,7 @@ CASES = [
     (bodies.link_to_sef, bodies.LINK_TO_SEF_SQL),
     (bodies.fetch_manifest, bodies.FETCH_MANIFEST_SQL),
     (bodies.url_map_rows, bodies.URL_MAP_ROWS_SQL),
+    (bodies.sanitise_bodies, bodies.SANITISE_BODIES_SQL),
     (authors.author_resolution, authors.AUTHOR_RESOLUTION_SQL),
     (forum.thread_parent, forum.THREAD_PARENT_SQL),
     (forum.thread_summary, forum.THREAD_SUMMARY_SQL),
