@@ -237,7 +237,65 @@ select b.id as entry_id, tr.post_id,
        || '-' || tr.post_id as url
 from blog_entries b join tr on tr.eid = b.id join bl on bl.entry_id = b.id"""
 
+# One piece of a body split at '[embed=videolink]' (the first piece is text before any embed):
+# a closed embed whose JSON object names a video on the host with a non-empty 'v' becomes a
+# player frame followed by the text after '[/embed]'; any other piece is put back as it was.
+_EMBED_INNER = "split_part(p, '[/embed]', 1)"
+_EMBED_VIDEO = f"json_extract_string({_EMBED_INNER}, '$.video')"
+_EMBED_HOST = ("lower(regexp_extract(" + _EMBED_VIDEO +
+               ", '^[A-Za-z][A-Za-z0-9+.\\-]*://(?:[^/?#@]*@)?([^/?#:]*)', 1))")
+_EMBED_V = ("regexp_extract(regexp_extract(" + _EMBED_VIDEO +
+            ", '^[^?#]*\\?([^#]*)', 1), '(?:^|&)v=([^&]*)', 1)")
+_EMBED_OK = (f"(i > 1 and contains(p, '[/embed]') and coalesce(json_valid({_EMBED_INNER}), false)"
+             f" and json_type({_EMBED_INNER}) = 'OBJECT'"
+             f" and coalesce(ends_with({_EMBED_HOST}, 'tube.example.com'), false)"
+             f" and coalesce({_EMBED_V}, '') <> '')")
+_EMBED_FRAME = (f"'<iframe width=\"' || coalesce(json_extract_string({_EMBED_INNER}, '$.width'), 'None')"
+                f" || '\" height=\"' || coalesce(json_extract_string({_EMBED_INNER}, '$.height'), 'None')"
+                f" || '\" src=\"https://www.tube.example.com/embed/' || {_EMBED_V}"
+                f" || '\" frameborder=\"0\" allowfullscreen></iframe>'"
+                f" || substr(p, length({_EMBED_INNER}) + 9)")
+_EMBED_PIECES_SQL = f"""embeds as (
+  select id as entry_id,
+         list_transform(string_split(content, '[embed=videolink]'), lambda p, i: struct_pack(
+           t := case when {_EMBED_OK} then {_EMBED_FRAME}
+                     when i > 1 then '[embed=videolink]' || p else p end,
+           n := case when {_EMBED_OK} then 1 else 0 end)) as done
+  from blog_entries),
+embedded as (
+  select entry_id, array_to_string(list_transform(done, lambda d: d.t), '') as content,
+         cast(list_sum(list_transform(done, lambda d: d.n)) as integer) as converted
+  from embeds)"""
+
+EMBED_VIDEO_SQL = f"with {_EMBED_PIECES_SQL} select entry_id, content, converted from embedded"
+
+# What migrate_blog_entries returns: untracked entries with embeds, image, language and URLs.
+MIGRATE_BLOG_ENTRIES_SQL = _blog_language_sql() + f""",
+{_EMBED_PIECES_SQL},
+ap as (select old_website_record_id as uid, arg_max(target_id, id) as pid
+       from migration_tracks
+       where target_model = 'res.partner' and old_website = 'http://old.example.org'
+         and old_website_model = 'jos_users' group by 1),
+pre as (select entry_id, case when lang is not null then '/' || substr(lang, 1, 2) || '/blog'
+                              else '/blog' end as p from bl)
+select b.id as entry_id, b.title as name, coalesce(ap.pid, 3) as author_partner_id,
+       e.content,
+       case when starts_with(b.image, 'shared/') then '/images/easyblog_shared/' || substr(b.image, 8)
+            when starts_with(b.image, 'user:') then '/images/easyblog_images/' || substr(b.image, 6)
+       end as intro_image,
+       bl.lang as language, b.state = 0 as active, b.published = 1 as published,
+       coalesce(b.publish_up, b.created) as post_date,
+       pre.p || '?view=entry&id=' || b.id as url, pre.p || '/entry/' || b.permalink as sef_url
+from blog_entries b join bl on bl.entry_id = b.id join pre on pre.entry_id = b.id
+join embedded e on e.entry_id = b.id left join ap on ap.uid = b.created_by
+where not exists (
+  select 1 from migration_tracks t
+  where t.old_website = 'http://old.example.org' and t.old_website_model = 'jos_easyblog_post'
+    and t.target_model = 'blog.post' and t.old_website_record_id = b.id)"""
+
 SQL_CASES = (
+    ("embed_video", "EMBED_VIDEO_SQL"),
+    ("migrate_blog_entries", "MIGRATE_BLOG_ENTRIES_SQL"),
     ("blog_intro_image", "BLOG_INTRO_IMAGE_SQL"),
     ("blog_language", "BLOG_LANGUAGE_SQL"),
     ("easyblog_urls", "EASYBLOG_URLS_SQL"),
