@@ -180,6 +180,10 @@ hits as (
 REDIRECT_REQUESTS_SQL = _REDIRECTED_SQL + \
     "select request_id, ts, path, redirect_id, status, location from hits"
 
+# What the streaming lookup holds once drained: the batch lookup without the redirect id.
+REDIRECT_REQUEST_STREAM_SQL = _REDIRECTED_SQL + \
+    "select request_id, ts, path, status, location from hits"
+
 # What redirect_hit_report returns.
 REDIRECT_HIT_REPORT_SQL = _REDIRECTED_SQL + """
 select cast(ts as date) as day, count(*) as requests,

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from sitewright.plans import articles, authors, blog, bodies, forum, reports, serving, users
+from sitewright.streaming import redirects as redirect_stream
 from tests.conftest import assert_same_rows, data_root, duck_rows
 
 CASES = [
@@ -55,6 +56,7 @@ CASES = [
     (users.invitation_list, users.INVITATION_LIST_SQL),
     (reports.assign_target_ids, reports.ASSIGN_TARGET_IDS_SQL),
     (serving.redirect_requests, serving.REDIRECT_REQUESTS_SQL),
+    (redirect_stream.redirect_request_stream, serving.REDIRECT_REQUEST_STREAM_SQL),
     (serving.redirect_hit_report, serving.REDIRECT_HIT_REPORT_SQL),
     (serving.top_unredirected_paths, serving.TOP_UNREDIRECTED_PATHS_SQL),
 ]
