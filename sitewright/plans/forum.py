@@ -407,3 +407,38 @@ select t.target_id, p.created as create_date, coalesce(p.modified, p.created) as
        u.partner_id as write_partner_id
 from discuss_posts p join t on t.pid = p.id left join u on u.uid = p.user_id
 """
+
+# What post_references returns: JSON keys or key=value lines (split like str.splitlines), the
+# keys starting 'params_references' numbered by first appearance, each with its last value,
+# percent-decoded unless the text holds a '%' that starts no two-digit hex escape.
+POST_REFERENCES_SQL = """
+with p as (select id as post_id, params from discuss_posts where coalesce(params, '') <> ''),
+split_lines as (
+  select post_id,
+         regexp_split_to_array(params, '\\r\\n|[\\n\\r\\x0B\\f\\x1C\\x1D\\x1E\\x{85}\\x{2028}\\x{2029}]') as ls
+  from p where not starts_with(params, '{')),
+lines as (select post_id, unnest(ls) as ln, unnest(generate_series(1, len(ls))) as idx
+          from split_lines),
+kv as (select post_id, idx, split_part(ln, '=', 1) as k, substr(ln, strpos(ln, '=') + 1) as raw
+       from lines where contains(ln, '=')),
+line_refs as (
+  select post_id, k, min(idx) as first_idx,
+         arg_max(case when starts_with(raw, '"') then substr(raw, 2, greatest(length(raw) - 2, 0))
+                      else raw end, idx) as v
+  from kv where starts_with(k, 'params_references') group by post_id, k),
+objects as (select post_id, params, json_keys(params) as ks from p
+            where starts_with(params, '{') and coalesce(json_valid(params), false)
+              and json_type(params) = 'OBJECT'),
+keys as (select post_id, params, unnest(ks) as k, unnest(generate_series(1, len(ks))) as idx
+         from objects),
+json_refs as (
+  select post_id, k, min(idx) as first_idx,
+         arg_min(json_extract_string(params, '$."' || k || '"'), idx) as v
+  from keys where starts_with(k, 'params_references') group by post_id, k),
+refs as (select * from line_refs union all select * from json_refs)
+select post_id,
+       cast(row_number() over (partition by post_id order by first_idx) - 1 as integer) as pos,
+       case when v is null or not contains(v, '%') then v
+            when regexp_matches(v, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)') then v
+            else coalesce(try(url_decode(v)), v) end as url
+from refs"""
