@@ -442,3 +442,47 @@ select post_id,
             when regexp_matches(v, '%([^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f]|[0-9A-Fa-f]?$)') then v
             else coalesce(try(url_decode(v)), v) end as url
 from refs"""
+
+
+def _bbcode_sql() -> str:
+    """The BBCode rendering of forum bodies as DuckDB SQL, tag rules taken from
+    :data:`~sitewright.functions.html.BBCODE_RULES`."""
+    from sitewright.functions.html import BBCODE_RULES
+
+    def esc(x: str) -> str:
+        return (f"replace(replace(replace(replace({x}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'),"
+                f" '\"', '&quot;')")
+
+    text = esc("part")
+    for pattern, replacement in BBCODE_RULES:
+        sql_pattern = pattern.replace("'", "''")
+        sql_replacement = replacement.replace("$1", "\\1").replace("$2", "\\2").replace("'", "''")
+        text = f"regexp_replace({text}, '{sql_pattern}', '{sql_replacement}', 'g')"
+    css = DEFAULT_CONFIG.image_class
+    img = "(?is)^\\[img\\](.*)\\[/img\\]$"
+    attachment = "(?is)^\\[attachment\\](.*)\\[/attachment\\]$"
+    segment = f"""case when regexp_matches(s, '{img}')
+                   then '<p><img class="{css}" src="' || regexp_extract(s, '{img}', 1) || '" title=""/></p>'
+                   when regexp_matches(s, '{attachment}') then ''
+                   else regexp_replace(s, '\\r\\n|\\r|\\n', '<br />', 'g') end"""
+    code_lang = "regexp_extract(part, '(?i)^\\[code(?:\\s+type=\"?([A-Za-z0-9_+\\-]*)\"?)?\\]', 1)"
+    code_body = esc("regexp_extract(part, '(?is)^\\[code[^\\]]*\\](.*)\\[/code\\]$', 1)")
+    rendered = f"""case when regexp_matches(part, '(?is)^\\[code[^\\]]*\\].*\\[/code\\]$')
+      then case when {code_lang} <> ''
+                then '<pre class="language-' || {code_lang} || '">' || {code_body} || '</pre>'
+                else '<pre>' || {code_body} || '</pre>' end
+      else array_to_string(list_transform(string_split(regexp_replace({text},
+             '(?is)(\\[img\\].*?\\[/img\\]|\\[attachment\\].*?\\[/attachment\\])',
+             chr(1) || '\\1' || chr(1), 'g'), chr(1)), lambda s: {segment}), '') end"""
+    return f"""
+select id as post_id, content_type,
+       case when content_type = 'bbcode' then array_to_string(list_transform(string_split(
+              regexp_replace(content, '(?is)(\\[code[^\\]]*\\].*?\\[/code\\])',
+                             chr(1) || '\\1' || chr(1), 'g'), chr(1)),
+              lambda part: {rendered}), '')
+            else content end as html
+from discuss_posts"""
+
+
+# What bbcode_to_html returns: BBCode bodies rendered, other bodies as they are.
+BBCODE_TO_HTML_SQL = _bbcode_sql()

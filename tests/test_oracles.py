@@ -38,6 +38,7 @@ CASES = [
     (authors.author_resolution, authors.AUTHOR_RESOLUTION_SQL),
     (forum.thread_parent, forum.THREAD_PARENT_SQL),
     (forum.post_references, forum.POST_REFERENCES_SQL),
+    (forum.bbcode_to_html_rows, forum.BBCODE_TO_HTML_SQL),
     (forum.thread_summary, forum.THREAD_SUMMARY_SQL),
     (forum.forum_post_url, forum.FORUM_POST_URL_SQL),
     (forum.restore_forum_timestamps, forum.RESTORE_FORUM_TIMESTAMPS_SQL),
