@@ -124,3 +124,32 @@ def unload(spark: SparkSession, run_id: int, prefix: str = "staging") -> None:
 def remaining_after_unload(staged: DataFrame, run_id: int) -> DataFrame:
     """Rows that stay when ``run_id`` is withdrawn: those of every other run."""
     return staged.where(F.col("migration_id") != F.lit(run_id))
+
+
+def _stage_counts_sql() -> str:
+    """Staged rows per source table of one run: rows with every declared-required column
+    filled; link pairs once, both ends among the staged rows."""
+    link, left_col, left_table, right_col, right_table = LINK_TABLE
+
+    def valid(name: str) -> str:
+        required = [f.name for f in SCHEMAS[name].fields if not f.nullable]
+        cond = " and ".join(f'"{c}" is not null' for c in required) or "true"
+        return f"(select * from {name} where {cond})"
+
+    parts = []
+    for name in SOURCE_TABLES:
+        if name == link:
+            body = (f"select count(*) from (select distinct {left_col}, {right_col} "
+                    f"from {valid(name)} where {left_col} in (select id from {valid(left_table)}) "
+                    f"and {right_col} in (select id from {valid(right_table)}))")
+        else:
+            body = f"select count(*) from {valid(name)}"
+        parts.append(f"select '{name}' as dataset, ({body}) as n")
+    return "with c as (" + " union all ".join(parts) + """)
+select dataset, n as rows, rpad(cast(n as varchar), greatest(6, length(cast(n as varchar))), ' ')
+       || ' ' || dataset as summary
+from c"""
+
+
+# What stage_source_tables returns.
+STAGE_SOURCE_TABLES_SQL = _stage_counts_sql()

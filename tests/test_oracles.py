@@ -8,6 +8,7 @@ import os
 import pytest
 
 from sitewright.plans import articles, authors, blog, bodies, forum, reports, serving, users
+from sitewright.sources import staging
 from sitewright.streaming import redirects as redirect_stream
 from tests.conftest import assert_same_rows, data_root, duck_rows
 
@@ -35,6 +36,7 @@ CASES = [
     (bodies.fetch_manifest, bodies.FETCH_MANIFEST_SQL),
     (bodies.url_map_rows, bodies.URL_MAP_ROWS_SQL),
     (bodies.sanitise_bodies, bodies.SANITISE_BODIES_SQL),
+    (staging.stage_source_tables, staging.STAGE_SOURCE_TABLES_SQL),
     (authors.author_resolution, authors.AUTHOR_RESOLUTION_SQL),
     (forum.thread_parent, forum.THREAD_PARENT_SQL),
     (forum.post_references, forum.POST_REFERENCES_SQL),
