@@ -146,7 +146,7 @@ def _stage_counts_sql() -> str:
             body = f"select count(*) from {valid(name)}"
         parts.append(f"select '{name}' as dataset, ({body}) as n")
     return "with c as (" + " union all ".join(parts) + """)
-select dataset, n as rows, rpad(cast(n as varchar), greatest(6, length(cast(n as varchar))), ' ')
+select dataset, n as rows, rpad(cast(n as varchar), cast(greatest(6, length(cast(n as varchar))) as integer), ' ')
        || ' ' || dataset as summary
 from c"""
 
