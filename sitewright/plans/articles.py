@@ -347,7 +347,9 @@ def _untracked_articles(site: Site, target_model: str) -> DataFrame:
                      site.source_table("content"), target_model)
 
 
-def pages_from_articles(site: Site) -> DataFrame:
+def _page_rows(site: Site) -> DataFrame:
+    """Page articles no earlier run migrated, with language, old friendly URL and body; the
+    meta fields ride along for the page views."""
     arts = _untracked_articles(site, "website.page")
     chosen = article_targets(site).where(F.col("target") == "page").select("article_id")
     rows = arts.join(chosen, "article_id", "left_semi") \
@@ -357,7 +359,39 @@ def pages_from_articles(site: Site) -> DataFrame:
                     F.coalesce("introtext", F.lit("")), F.coalesce("fulltext", F.lit("")))
     return rows.select("article_id", F.col("title").alias("name"), F.col("lang").alias("language"),
                        "url", (F.col("state") == 1).alias("published"),
-                       F.col("state").isin(0, 1).alias("active"), body.alias("body"))
+                       F.col("state").isin(0, 1).alias("active"), body.alias("body"),
+                       F.col("metakey").alias("meta_keywords"),
+                       F.col("metadesc").alias("meta_description"))
+
+
+def pages_from_articles(site: Site) -> DataFrame:
+    return _page_rows(site).select("article_id", "name", "language", "url", "published",
+                                   "active", "body")
+
+
+# The page view: a QWeb template named 'website.<slug of the page name>' that puts the page
+# body inside the site layout, in the wrap area and a container.  Markup of the template:
+PAGE_VIEW_HEAD = ('<t t-name="website.{key}"><t t-call="website.layout">'
+                  '<div id="wrap" class="oe_structure oe_empty"><div class="container">')
+PAGE_VIEW_TAIL = "</div></div></t></t>"
+
+
+def page_view_rows(site: Site) -> DataFrame:
+    """article_id, view_key, name, view_type, arch, meta_keywords, meta_description."""
+    rows = _page_rows(site).withColumn("_slug", F.coalesce(slug(F.col("name")), F.lit("")))
+    head_before, head_after = PAGE_VIEW_HEAD.split("{key}")
+    key = F.concat(F.lit("website."), F.col("_slug"))
+    arch = F.concat(F.lit(head_before), F.col("_slug"), F.lit(head_after), F.col("body"),
+                    F.lit(PAGE_VIEW_TAIL))
+    return rows.select("article_id", key.alias("view_key"), "name",
+                       F.lit("qweb").alias("view_type"), arch.alias("arch"),
+                       "meta_keywords", "meta_description")
+
+
+def page_views(spark: SparkSession, root: str, config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The template view of every page the rules make from articles (not migrated yet): the
+    page body inside the site layout, with the article's meta keywords and description."""
+    return page_view_rows(Site(spark, root, config))
 
 
 def migrate_articles_to_pages(spark: SparkSession, root: str,
@@ -641,6 +675,24 @@ from cms_content a join cls c on c.article_id = a.id and c.target = 'page'
 join al on al.article_id = a.id join sef s on s.article_id = a.id
 where {_NOT_TRACKED_SQL.format(model='website.page')}"""
 
+# What page_views returns: the same articles as migrate_articles_to_pages, their body inside
+# the page template.
+PAGE_VIEWS_SQL = f"""with recursive {_ARTICLE_SEF_CTES},
+{_CLASSIFY_CTE},
+pv as (select a.id as article_id, a.title as name, a.metakey, a.metadesc,
+              coalesce(trim(regexp_replace(lower(a.title), '[^\\p{{L}}\\p{{Nd}}]+', '-', 'g'), '-'), '')
+                as key,
+              '<h1>' || coalesce(a.title, '') || '</h1>' || coalesce(a.introtext, '')
+                || coalesce(a."fulltext", '') as body
+       from cms_content a join cls c on c.article_id = a.id and c.target = 'page'
+       where {_NOT_TRACKED_SQL.format(model='website.page')})
+select article_id, 'website.' || key as view_key, name, 'qweb' as view_type,
+       '<t t-name="website.' || key || '"><t t-call="website.layout">'
+         || '<div id="wrap" class="oe_structure oe_empty"><div class="container">'
+         || body || '</div></div></t></t>' as arch,
+       metakey as meta_keywords, metadesc as meta_description
+from pv"""
+
 # What migrate_articles_to_blog returns: untracked blog articles with author, tags and image.
 MIGRATE_ARTICLES_TO_BLOG_SQL = f"""with recursive {_ARTICLE_LANGUAGE_CTES},
 {_CLASSIFY_CTE},

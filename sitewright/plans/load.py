@@ -26,7 +26,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from sitewright.config import DEFAULT_CONFIG, MigrationConfig
 from sitewright.operators.ids import assign_dense_ids
 from sitewright.operators.matching import tracks_of
-from sitewright.plans.articles import blog_posts_from_articles, page_urls, pages_from_articles
+from sitewright.plans.articles import (blog_posts_from_articles, page_urls, page_view_rows,
+                                      pages_from_articles)
 from sitewright.plans.blog import blog_posts_from_entries, destination_post_url
 from sitewright.plans.site import Site
 from sitewright.session import materialise
@@ -113,8 +114,7 @@ def load_pages(spark: SparkSession, root: str, out: str,
     table = site.source_table("content")
     pages = pages_from_articles(site)
     dest = page_urls(site).select("article_id", F.col("url").alias("page_url"), "sef_url")
-    meta = site.table("cms_content").select(F.col("id").alias("article_id"), "metakey", "metadesc")
-    rows = pages.join(dest, "article_id", "left").join(meta, "article_id", "left")
+    rows = pages.join(dest, "article_id", "left")
     page_cols = rows.select("article_id", "name", F.col("page_url").alias("url"), "language",
                             "published", "active")
     written = load_rows(site, page_cols, f"{out}/website_pages", "article_id", "website.page",
@@ -124,12 +124,10 @@ def load_pages(spark: SparkSession, root: str, out: str,
                                  *PROVENANCE.fields]), table) \
         .select(F.col("id").alias("page_id"), "article_id")
     # Views and URL pairs of every loaded page still lacking them (also after a stop).
-    sources = rows.select("article_id", "body", "metakey", "metadesc", F.col("url").alias("old_url"),
-                          "sef_url")
+    sources = rows.select("article_id", F.col("url").alias("old_url"), "sef_url")
     both = loaded.join(sources, "article_id")
-    append_missing(spark, both.select(
-        "page_id", F.col("body").alias("arch"), F.col("metakey").alias("meta_keywords"),
-        F.col("metadesc").alias("meta_description")), f"{out}/page_views", ["page_id"])
+    append_missing(spark, loaded.join(page_view_rows(site), "article_id").drop("article_id"),
+                   f"{out}/page_views", ["page_id"])
     append_missing(spark, both.where(F.col("old_url").isNotNull() & F.col("sef_url").isNotNull())
                    .select(*_url_pairs("page", F.lit(1 << 40) + F.col("article_id"),
                                        F.col("old_url"), F.col("sef_url"), True, config.run_id)),

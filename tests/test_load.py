@@ -33,6 +33,9 @@ def test_pages_load_once_with_views_and_url_pairs(spark):
     pairs = spark.read.parquet(f"{out}/url_map")
     assert pages.count() == n and views.count() == n
     assert views.select("page_id").distinct().count() == n
+    assert views.columns == ["page_id", "view_key", "name", "view_type", "arch", "meta_keywords",
+                             "meta_description"]
+    assert views.where(~F.col("arch").startswith('<t t-name="website.')).count() == 0
     assert pairs.count() == want.where("url is not null").count()
 
 

@@ -30,6 +30,7 @@ CASES = [
     (serving.visible_pages, articles.VISIBLE_PAGES_SQL),
     (serving.visible_tags, articles.VISIBLE_TAGS_SQL),
     (articles.migrate_articles_to_pages, articles.MIGRATE_ARTICLES_TO_PAGES_SQL),
+    (articles.page_views, articles.PAGE_VIEWS_SQL),
     (articles.migrate_articles_to_blog, articles.MIGRATE_ARTICLES_TO_BLOG_SQL),
     (bodies.body_link_inventory, bodies.BODY_LINK_INVENTORY_SQL),
     (bodies.link_to_sef, bodies.LINK_TO_SEF_SQL),
