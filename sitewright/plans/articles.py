@@ -12,7 +12,8 @@ from sitewright.functions.params import article_intro_image as intro_image_of
 from sitewright.functions.text import slug, slug_path, trim_space
 from sitewright.functions.urls import query_params, url_path
 from sitewright.operators.hierarchy import Closure, ancestor_closure
-from sitewright.operators.matching import untracked
+from sitewright.operators.ids import assign_dense_ids
+from sitewright.operators.matching import provenance_map, untracked
 from sitewright.plans.site import Site
 
 
@@ -333,6 +334,49 @@ def write_tag_links(spark: SparkSession, root: str, out: str) -> None:
     resolve_tag_links(spark, root).write.mode("overwrite").parquet(f"{out}/article_tag_links")
 
 
+def blog_tags_for_source_tags(site: Site) -> DataFrame:
+    """tag_id, name, blog_tag_id, matched_by, creates: the destination blog tag of every
+    source tag.
+
+    A tag an earlier run migrated keeps that destination tag (its latest track,
+    ``matched_by = 'tracked'``).  Otherwise a destination tag with the same trimmed name is
+    reused (``'name'``; the names of destination tags are those of the source tags they came
+    from, the largest id winning).  Otherwise the tag needs a new destination tag
+    (``'new'``): one per distinct name, created by the source tag with the smallest id of
+    that name (``creates``), numbered after the largest destination tag id in the order of
+    those smallest ids.  Reruns therefore reuse every tag made before.
+    """
+    cfg = site.config
+    tracks = site.table("migration_tracks")
+    tracked = provenance_map(tracks, cfg.site_url, site.source_table("tags"), "blog.tag") \
+        .select(F.col("record_id").alias("tag_id"), F.col("target_id").alias("_tracked"))
+    tags = site.table("cms_tags").select(F.col("id").alias("tag_id"),
+                                         trim_space(F.col("title")).alias("name")) \
+        .join(tracked, "tag_id", "left")
+    known = tags.where(F.col("_tracked").isNotNull()).groupBy("name") \
+        .agg(F.max("_tracked").alias("_by_name"))
+    named = tags.join(known, "name", "left")
+    fresh = named.where(F.col("_by_name").isNull()).groupBy("name") \
+        .agg(F.min("tag_id").alias("_first"))
+    largest = tracks.where(F.col("target_model") == "blog.tag") \
+        .agg(F.coalesce(F.max("target_id"), F.lit(0))).scalar()
+    numbered = assign_dense_ids(fresh, "_first", largest, "_new")
+    out = named.join(numbered, "name", "left")
+    return out.select(
+        "tag_id", "name",
+        F.coalesce("_tracked", "_by_name", "_new").cast("bigint").alias("blog_tag_id"),
+        F.when(F.col("_tracked").isNotNull(), F.lit("tracked"))
+        .when(F.col("_by_name").isNotNull(), F.lit("name")).otherwise(F.lit("new"))
+        .alias("matched_by"),
+        F.coalesce(F.col("_first") == F.col("tag_id"), F.lit(False)).alias("creates"))
+
+
+def blog_tag_rows(spark: SparkSession, root: str, config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Destination blog tag of every source tag: kept from an earlier run, reused by name, or
+    new (one per name)."""
+    return blog_tags_for_source_tags(Site(spark, root, config))
+
+
 def article_intro_image(spark: SparkSession, root: str) -> DataFrame:
     """Intro image path of every article from its images JSON, site-absolute."""
     arts = Site(spark, root).table("cms_content")
@@ -675,6 +719,27 @@ from cms_content a join cls c on c.article_id = a.id and c.target = 'page'
 join al on al.article_id = a.id join sef s on s.article_id = a.id
 where {_NOT_TRACKED_SQL.format(model='website.page')}"""
 
+# What blog_tag_rows returns: tracked tags keep their destination tag, then trimmed names
+# reuse one, then one new tag per name numbered after the largest destination tag id.
+BLOG_TAG_ROWS_SQL = """
+with tr as (select old_website_record_id as tag_id, arg_max(target_id, id) as target_id
+            from migration_tracks
+            where old_website = 'http://old.example.org' and old_website_model = 'jos_tags'
+              and target_model = 'blog.tag' group by 1),
+t as (select id as tag_id, regexp_replace(title, '^\\s+|\\s+$', '', 'g') as name from cms_tags),
+known as (select t.name, max(tr.target_id) as dest from t join tr using (tag_id) group by 1),
+fresh as (select t.name, min(t.tag_id) as first_id from t left join known k using (name)
+          where k.dest is null group by 1),
+numbered as (select name, first_id,
+                    (select coalesce(max(target_id), 0) from migration_tracks
+                     where target_model = 'blog.tag') + row_number() over (order by first_id) as new_id
+             from fresh)
+select t.tag_id, t.name, coalesce(tr.target_id, k.dest, n.new_id) as blog_tag_id,
+       case when tr.target_id is not null then 'tracked' when k.dest is not null then 'name'
+            else 'new' end as matched_by,
+       coalesce(n.first_id = t.tag_id, false) as creates
+from t left join tr using (tag_id) left join known k using (name) left join numbered n using (name)"""
+
 # What page_views returns: the same articles as migrate_articles_to_pages, their body inside
 # the page template.
 PAGE_VIEWS_SQL = f"""with recursive {_ARTICLE_SEF_CTES},

@@ -20,6 +20,7 @@ CASES = [
     (articles.content_categories, articles.CONTENT_CATEGORIES_SQL),
     (articles.resolve_article_references, articles.RESOLVE_ARTICLE_REFERENCES_SQL),
     (articles.resolve_tag_links, articles.RESOLVE_TAG_LINKS_SQL),
+    (articles.blog_tag_rows, articles.BLOG_TAG_ROWS_SQL),
     (articles.article_intro_image, articles.ARTICLE_INTRO_IMAGE_SQL),
     (articles.language_lookup, articles.LANGUAGE_LOOKUP_SQL),
     (articles.menu_link_targets, articles.MENU_LINK_TARGETS_SQL),
