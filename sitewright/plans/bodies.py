@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewright.config import DEFAULT_CONFIG, MigrationConfig
+from sitewright.functions.html import embed_video as embed_video_of
 from sitewright.functions.html import link_references, rewrite_link_segments, sanitise, tag_segments
 from sitewright.functions.params import article_intro_image as article_image_of
 from sitewright.functions.params import blog_intro_image as blog_image_of
 from sitewright.functions.urls import (absolute_url, host, last_segment, link_kind, query_params,
                                        relative_url, url_path)
 from sitewright.operators.ids import assign_dense_ids
+from sitewright.operators.matching import untracked
 from sitewright.plans.articles import (_ARTICLE_SEF_CTES, ARTICLE_INTRO_IMAGE_SQL,
                                       ARTICLE_SEF_URL_SQL, CLASSIFY_ARTICLES_SQL, PAGE_URL_SQL,
                                       article_sef_urls, article_targets, page_urls)
@@ -300,6 +302,59 @@ def rewrite_images(spark: SparkSession, root: str, config: MigrationConfig = DEF
     return rewrite(site, content_bodies(site), files=files)
 
 
+# Blog post markup: the intro image centred in a paragraph of its own above the text, and the
+# whole body inside a text-block section with a container.
+BLOG_INTRO_IMAGE_BLOCK = '<p><img src="{src}" class="d-block mx-auto {css}"/></p>'
+BLOG_SECTION_HEAD = '<section class="s_text_block"><div class="container">'
+BLOG_SECTION_TAIL = "</div></section>"
+
+
+def blog_post_body_rows(site: Site, mirror: str | None) -> DataFrame:
+    """entry_id, intro_image, body for every blog entry no earlier run migrated.
+
+    The text is the entry's intro followed by its content, with video embeds converted,
+    sanitised, and internal images pointed at their migrated copies.  The intro image goes
+    above the text when its file was fetched (an external one keeps its URL); the result sits
+    in the text-block section.
+    """
+    cfg = site.config
+    entries = untracked(site.table("blog_entries").withColumnRenamed("id", "entry_id"),
+                        "entry_id", site.table("migration_tracks"), cfg.site_url,
+                        site.source_table("easyblog_post"), "blog.post")
+    text = F.concat(F.coalesce("intro", F.lit("")), F.coalesce("content", F.lit("")))
+    converted = embed_video_of(text, cfg.video_host_suffix)["content"]
+    texts = entries.select(F.lit("blog").alias("source"), F.col("entry_id").alias("item_id"),
+                           sanitise(converted)["html"].alias("html"))
+    files = fetched_files(site, mirror).select("url", "file_name", "attachment_id")
+    migrated = rewrite(site, texts, files=files) \
+        .select(F.col("item_id").alias("entry_id"), F.col("html").alias("text"))
+    intro = entries.select("entry_id", blog_image_of(F.col("image")).alias("ref")) \
+        .where(F.col("ref").isNotNull())
+    copies = files.where(F.col("attachment_id").isNotNull()).select(
+        F.col("url").alias("abs"),
+        F.concat(F.lit("/web/image/"), F.col("attachment_id").cast("string"), F.lit("/"),
+                 F.col("file_name")).alias("copy"))
+    intro_src = intro.withColumn("abs", absolute_url(F.col("ref"), cfg.site_url)) \
+        .join(copies, "abs", "left") \
+        .select("entry_id", F.when(link_kind(F.col("ref"), cfg.site_authority) == "external",
+                                   F.col("ref")).otherwise(F.col("copy")).alias("intro_image"))
+    src_before, src_after = BLOG_INTRO_IMAGE_BLOCK.split("{src}")
+    block = F.concat(F.lit(src_before), F.col("intro_image"),
+                     F.lit(src_after.replace("{css}", cfg.image_class)))
+    body = F.concat(F.lit(BLOG_SECTION_HEAD), F.coalesce(block, F.lit("")),
+                    F.coalesce(F.col("text"), F.lit("")), F.lit(BLOG_SECTION_TAIL))
+    return migrated.join(intro_src, "entry_id", "left") \
+        .select("entry_id", "intro_image", body.alias("body"))
+
+
+def blog_post_bodies(spark: SparkSession, root: str, config: MigrationConfig = DEFAULT_CONFIG,
+                     mirror: str | None = None) -> DataFrame:
+    """Bodies of the blog posts made from blog entries, with migrated images; files come from
+    a mirror of the old site (default ``<root>/site_files``), as for ``fetch_file_bytes``."""
+    site = Site(spark, root, config)
+    return blog_post_body_rows(site, mirror if mirror is not None else os.path.join(root, "site_files"))
+
+
 class Finished(NamedTuple):
     bodies: DataFrame
     redirects: DataFrame

@@ -173,3 +173,42 @@ def test_rewrite_images_uses_the_fetched_copies(spark, tmp_path):
     wrong = [k for k in want if got[k] != want[k]]
     assert not wrong, (len(wrong), wrong[:3])
     assert any("/web/image/" in (v or "") for v in got.values())
+
+
+def test_blog_post_bodies_wrap_the_migrated_text(spark, tmp_path):
+    from sitewright.functions.html import embed_video, sanitise
+    from sitewright.plans import blog
+
+    root = os.path.join(data_root(), "sf0.01")
+    site = Site(spark, root)
+    urls = sorted(r.url for r in bodies.manifest(site).collect())
+    # A made-up mirror of the old site holding every other manifest file.
+    mirror = tmp_path / "mirror"
+    kept = [u for u in urls[1::2] if "//" not in u.split("://", 1)[1]]
+    for url in kept:
+        path = mirror / url.split("://", 1)[1]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(b"made-up image bytes")
+    files = {r.url: r for r in bodies.fetched_files(site, str(mirror)).collect()}
+    copies = {u: f"/web/image/{files[u].attachment_id}/{files[u].file_name}" for u in kept}
+    css = site.config.image_class
+    # Embed conversion and sanitising have tests of their own; here they give the text that
+    # the image pass starts from.
+    text = F.concat(F.coalesce("intro", F.lit("")), F.coalesce("content", F.lit("")))
+    before = {r.id: r.text for r in site.table("blog_entries").select(
+        "id", sanitise(embed_video(text, site.config.video_host_suffix)["content"])["html"]
+        .alias("text")).collect()}
+    intro = {r.entry_id: r.url for r in blog.blog_intro_image(spark, root).collect()}
+    wanted_ids = {r.entry_id for r in blog.migrate_blog_entries(spark, root).collect()}
+    got = {r.entry_id: r for r in bodies.blog_post_bodies(spark, root, mirror=str(mirror)).collect()}
+    assert set(got) == wanted_ids
+    with_image = 0
+    for entry_id, row in got.items():
+        src = copies.get(absolute(intro[entry_id])) if intro.get(entry_id) else None
+        block = f'<p><img src="{src}" class="d-block mx-auto {css}"/></p>' if src else ""
+        with_image += bool(src)
+        want = ('<section class="s_text_block"><div class="container">' + block
+                + (images_in_python(before[entry_id], copies, css) or "") + "</div></section>")
+        assert row.intro_image == src, entry_id
+        assert row.body == want, entry_id
+    assert with_image > 0
