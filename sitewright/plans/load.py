@@ -16,6 +16,7 @@ largest id of the destination and of the tracks, ranked by source id (see
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -29,6 +30,7 @@ from sitewright.operators.matching import tracks_of
 from sitewright.plans.articles import (blog_posts_from_articles, page_urls, page_view_rows,
                                       pages_from_articles)
 from sitewright.plans.blog import blog_posts_from_entries, destination_post_url
+from sitewright.plans.bodies import blog_post_body_rows
 from sitewright.plans.site import Site
 from sitewright.session import materialise
 
@@ -136,14 +138,19 @@ def load_pages(spark: SparkSession, root: str, out: str,
 
 
 def load_blog_entries(spark: SparkSession, root: str, out: str,
-                      config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Write blog posts made from blog entries and their URL-map pairs (plain URL without
-    redirect, friendly URL with one); returns the posts written by this run."""
+                      config: MigrationConfig = DEFAULT_CONFIG,
+                      mirror: str | None = None) -> DataFrame:
+    """Write blog posts made from blog entries, with their finished bodies (images from the
+    old site's mirror, default ``<root>/site_files``), and their URL-map pairs (plain URL
+    without redirect, friendly URL with one); returns the posts written by this run."""
     site = Site(spark, root, config)
     table = site.source_table("easyblog_post")
     entries = blog_posts_from_entries(site)
-    post_cols = entries.select("entry_id", "name", "author_partner_id", "content", "intro_image",
-                               "language", "active", "published", "post_date")
+    finished = blog_post_body_rows(site, mirror if mirror is not None
+                                   else os.path.join(root, "site_files"))
+    post_cols = entries.join(finished.select("entry_id", "body"), "entry_id", "left").select(
+        "entry_id", "name", "author_partner_id", "content", "body", "intro_image", "language",
+        "active", "published", "post_date")
     written = load_rows(site, post_cols, f"{out}/blog_posts", "entry_id", "blog.post", table)
     schema = StructType([StructField("id", LongType()), *post_cols.schema.fields,
                          *PROVENANCE.fields])

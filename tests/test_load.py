@@ -49,6 +49,11 @@ def test_blog_posts_and_tags_load_once(spark):
     posts = spark.read.parquet(f"{out}/blog_posts")
     assert posts.count() == entries + from_articles.count()
     assert posts.select("id").distinct().count() == posts.count()
+    from_entries = spark.read.option("mergeSchema", "true").parquet(f"{out}/blog_posts") \
+        .where("entry_id is not null")
+    assert from_entries.count() == entries
+    assert from_entries.where(~F.col("body").startswith('<section class="s_text_block">')
+                              | ~F.col("body").endswith("</section>")).count() == 0
     tags = spark.read.parquet(f"{out}/blog_tags")
     names = from_articles.select(F.explode("tag_names").alias("n")).distinct().count()
     assert tags.count() == tags.select("name").distinct().count() == names
