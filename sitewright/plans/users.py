@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,13 +55,56 @@ def shared_email_report(spark: SparkSession, root: str) -> DataFrame:
     return counts.where(F.col("users") + F.col("partners") >= 2)
 
 
-def user_dispositions(site: Site) -> DataFrame:
-    """user_id, partner_id, action ('reuse' | 'attach' | 'create'), login, lang, tz."""
+# ---------------------------------------------------------------- review list
+
+def user_map_rows(site: Site) -> DataFrame:
+    """migration_id, user_id, email_norm, partner_id: the review list of one run, every user
+    with an e-mail and the partner it would be merged into (null: a new partner)."""
+    return user_partner_matches(site).select(
+        F.lit(site.config.run_id).cast("bigint").alias("migration_id"), "user_id", "email_norm",
+        "partner_id")
+
+
+def user_partner_map(spark: SparkSession, root: str,
+                     config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The run's review list of users and the partners they would be merged into."""
+    return user_map_rows(Site(spark, root, config))
+
+
+def user_map_path(out: str, run_id: int) -> str:
+    return os.path.join(out, "user_map", f"migration_id={int(run_id)}")
+
+
+def write_user_map(spark: SparkSession, root: str, out: str,
+                   config: MigrationConfig = DEFAULT_CONFIG) -> None:
+    """Store the run's review list under ``out/user_map`` (one folder per run) for operators
+    to edit before migrating.  A list already stored for the run is left as it is, so loading
+    again never undoes their edits; other runs' lists are not touched."""
+    rows = user_map_rows(Site(spark, root, config)).drop("migration_id")
+    rows.write.mode("ignore").parquet(user_map_path(out, config.run_id))
+
+
+def read_user_map(spark: SparkSession, out: str, run_id: int) -> DataFrame:
+    """user_id, partner_id of a run's stored (maybe edited) review list."""
+    return spark.read.parquet(user_map_path(out, run_id)).select("user_id", "partner_id")
+
+
+def user_dispositions(site: Site, user_map: DataFrame | None = None) -> DataFrame:
+    """user_id, partner_id, action ('reuse' | 'attach' | 'create'), login, lang, tz.
+
+    ``user_map(user_id, partner_id)`` is a run's stored review list as operators left it;
+    without one the partners come from matching e-mails now.  Users missing from the list, or
+    listed without a partner, get a new partner.
+    """
     def build() -> DataFrame:
         langs = site.config.languages
         users = site.table("cms_users")
         partners = site.table("erp_partners")
-        matched = user_partner_matches(site).select("user_id", "partner_id")
+        if user_map is None:
+            matched = user_partner_matches(site).select("user_id", "partner_id")
+        else:
+            # A user listed twice by mistake takes the larger partner id.
+            matched = user_map.groupBy("user_id").agg(F.max("partner_id").alias("partner_id"))
         logins = partners.where(F.col("user_login").isNotNull()) \
             .select(F.col("user_login").alias("username"), F.lit(True).alias("_taken")).distinct()
         has_login = partners.select(F.col("id").alias("partner_id"),
@@ -75,16 +120,21 @@ def user_dispositions(site: Site) -> DataFrame:
         return rows.select("user_id", "partner_id", action.alias("action"), login.alias("login"),
                            lang.alias("lang"), user_timezone(F.col("params")).alias("tz"),
                            "name", "email")
+    if user_map is not None:
+        return build()
     return site.memo("user_dispositions", build)
 
 
-def migrate_users(spark: SparkSession, root: str, config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
-    """How every source user lands in the destination, with login, language and time zone."""
-    return user_dispositions(Site(spark, root, config)).drop("name", "email")
+def migrate_users(spark: SparkSession, root: str, config: MigrationConfig = DEFAULT_CONFIG,
+                  user_map: DataFrame | None = None) -> DataFrame:
+    """How every source user lands in the destination, with login, language and time zone;
+    ``user_map`` is the run's reviewed list (see :func:`read_user_map`)."""
+    return user_dispositions(Site(spark, root, config), user_map).drop("name", "email")
 
 
 def write_users(spark: SparkSession, root: str, out: str,
-                config: MigrationConfig = DEFAULT_CONFIG) -> None:
+                config: MigrationConfig = DEFAULT_CONFIG,
+                user_map: DataFrame | None = None) -> None:
     """Write created partners and logins with provenance, and the user → partner map.
 
     Users already tracked for this site are skipped, so a rerun adds nothing.  Partners made
@@ -96,7 +146,7 @@ def write_users(spark: SparkSession, root: str, out: str,
     tracks = site.table("migration_tracks")
     done = tracks_of(tracks, config.site_url, site.source_table("users"), "res.partner") \
         .select(F.col("old_website_record_id").alias("user_id"))
-    todo = user_dispositions(site).join(done, "user_id", "left_anti")
+    todo = user_dispositions(site, user_map).join(done, "user_id", "left_anti")
     start = site.table("erp_partners").agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     created = assign_dense_ids(todo.where(F.col("action") == "create"), "user_id", start,
                                "new_partner_id")
@@ -198,6 +248,11 @@ select e as email_norm, sum(u) as users, sum(p) as partners, sum(c) as companies
 from a group by e having count(*) >= 2
 """
 
+# What user_partner_map returns: the matches above as the review list of run 1.
+USER_PARTNER_MAP_SQL = f"""
+select cast(1 as bigint) as migration_id, user_id, email_norm, partner_id
+from ({MATCH_USER_PARTNER_SQL})"""
+
 # What staged_display_names returns.
 STAGED_DISPLAY_NAMES_SQL = """
 select 'user' as source, id as item_id, coalesce(name, '') || ' (JID=' || id || ')' as label

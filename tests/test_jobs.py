@@ -86,3 +86,37 @@ def test_stream_restart_neither_loses_nor_repeats_rows(spark):
                  for r in spark.read.parquet(sink).collect())
     assert got == [(1, 301, "/"), (2, 302, "/new/a"), (2, 302, "/new/a"), (3, 404, None),
                    (4, None, None)]
+
+
+def test_user_migration_follows_the_reviewed_user_map(spark, tmp_path):
+    from sitewright.config import MigrationConfig
+    from sitewright.plans import users
+
+    root = sf_dir("0.01")
+    out = str(tmp_path / "dest")
+    users.write_user_map(spark, root, out)
+    stored = users.read_user_map(spark, out, 1)
+    computed = users.match_user_partner(spark, root).select("user_id", "partner_id")
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, computed.collect()))
+    rows = sorted(map(tuple, stored.collect()))
+    matched = [u for u, p in rows if p is not None]
+    unmatched = [u for u, p in rows if p is None]
+    assert matched and unmatched
+    some_partner = next(p for _, p in rows if p is not None)
+    # Made-up operator edits: one match removed, one unmatched user given a partner.
+    edits = {matched[0]: None, unmatched[0]: some_partner}
+    edited = [(u, edits.get(u, p)) for u, p in rows]
+    edited_map = spark.createDataFrame(edited, "user_id bigint, partner_id bigint")
+    edited_map.write.mode("overwrite").parquet(users.user_map_path(out, 2))
+    # Loading run 2 again leaves the edited list as it is; run 1 stays as stored.
+    users.write_user_map(spark, root, out, MigrationConfig(run_id=2))
+    assert sorted(map(tuple, users.read_user_map(spark, out, 2).collect())) == sorted(edited)
+    assert sorted(map(tuple, users.read_user_map(spark, out, 1).collect())) == rows
+    plan = {r.user_id: r for r in users.migrate_users(
+        spark, root, user_map=users.read_user_map(spark, out, 2)).collect()}
+    before = {r.user_id: r for r in users.migrate_users(spark, root).collect()}
+    assert plan[matched[0]].partner_id is None and plan[matched[0]].action == "create"
+    assert plan[unmatched[0]].partner_id == some_partner
+    assert plan[unmatched[0]].action in ("reuse", "attach")
+    assert {u: (r.partner_id, r.action) for u, r in plan.items() if u not in edits} == \
+        {u: (r.partner_id, r.action) for u, r in before.items() if u not in edits}

@@ -55,6 +55,7 @@ CASES = [
     (reports.rerun_after_stop, reports.RERUN_AFTER_STOP_SQL),
     (users.user_params, users.USER_PARAMS_SQL),
     (users.match_user_partner, users.MATCH_USER_PARTNER_SQL),
+    (users.user_partner_map, users.USER_PARTNER_MAP_SQL),
     (users.users_without_partner, users.USERS_WITHOUT_PARTNER_SQL),
     (users.shared_email_report, users.SHARED_EMAIL_REPORT_SQL),
     (users.staged_display_names, users.STAGED_DISPLAY_NAMES_SQL),
