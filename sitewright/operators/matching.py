@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitewright.functions.text import normalise_email
+from sitewright.operators.ids import assign_dense_ids
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
@@ -82,3 +83,37 @@ def name_match(rows: DataFrame, name_col: Column, existing: DataFrame) -> DataFr
         "tag_id", "target_name",
         F.col("target_existing_id").isNotNull().alias("matched"), "target_existing_id",
         F.coalesce(F.col("_first") == F.col("tag_id"), F.lit(False)).alias("new_tag"))
+
+
+def tag_targets(tags: DataFrame, tracks: DataFrame, site: str, source_table: str,
+                target_model: str) -> DataFrame:
+    """tag_id, name, target_id, matched_by, creates: the destination tag of every source tag.
+
+    ``tags(tag_id, name)`` holds the source tags with their names as the destination compares
+    them.  A tag an earlier run migrated keeps that destination tag (its latest track,
+    ``matched_by = 'tracked'``).  Otherwise a destination tag with the same name is reused
+    (``'name'``; destination tags are named after the source tags they came from, the largest
+    id winning).  Otherwise the tag needs a new destination tag (``'new'``): one per distinct
+    name, created by the source tag with the smallest id of that name (``creates``), numbered
+    after the largest destination id of ``target_model`` in the order of those smallest ids.
+    Every step is a join or a grouped aggregate, so a name shared by many tags is combined on
+    the map side.
+    """
+    tracked = provenance_map(tracks, site, source_table, target_model) \
+        .select(F.col("record_id").alias("tag_id"), F.col("target_id").alias("_tracked"))
+    rows = tags.select("tag_id", "name").join(tracked, "tag_id", "left")
+    known = rows.where(F.col("_tracked").isNotNull()).groupBy("name") \
+        .agg(F.max("_tracked").alias("_by_name"))
+    named = rows.join(known, "name", "left")
+    fresh = named.where(F.col("_by_name").isNull()).groupBy("name") \
+        .agg(F.min("tag_id").alias("_first"))
+    largest = tracks.where(F.col("target_model") == target_model) \
+        .agg(F.coalesce(F.max("target_id"), F.lit(0))).scalar()
+    numbered = assign_dense_ids(fresh, "_first", largest, "_new")
+    return named.join(numbered, "name", "left").select(
+        "tag_id", "name",
+        F.coalesce("_tracked", "_by_name", "_new").cast("bigint").alias("target_id"),
+        F.when(F.col("_tracked").isNotNull(), F.lit("tracked"))
+        .when(F.col("_by_name").isNotNull(), F.lit("name")).otherwise(F.lit("new"))
+        .alias("matched_by"),
+        F.coalesce(F.col("_first") == F.col("tag_id"), F.lit(False)).alias("creates"))

@@ -12,8 +12,7 @@ from sitewright.functions.params import article_intro_image as intro_image_of
 from sitewright.functions.text import slug, slug_path, trim_space
 from sitewright.functions.urls import query_params, url_path
 from sitewright.operators.hierarchy import Closure, ancestor_closure
-from sitewright.operators.ids import assign_dense_ids
-from sitewright.operators.matching import provenance_map, untracked
+from sitewright.operators.matching import tag_targets, untracked
 from sitewright.plans.site import Site
 
 
@@ -336,39 +335,13 @@ def write_tag_links(spark: SparkSession, root: str, out: str) -> None:
 
 def blog_tags_for_source_tags(site: Site) -> DataFrame:
     """tag_id, name, blog_tag_id, matched_by, creates: the destination blog tag of every
-    source tag.
-
-    A tag an earlier run migrated keeps that destination tag (its latest track,
-    ``matched_by = 'tracked'``).  Otherwise a destination tag with the same trimmed name is
-    reused (``'name'``; the names of destination tags are those of the source tags they came
-    from, the largest id winning).  Otherwise the tag needs a new destination tag
-    (``'new'``): one per distinct name, created by the source tag with the smallest id of
-    that name (``creates``), numbered after the largest destination tag id in the order of
-    those smallest ids.  Reruns therefore reuse every tag made before.
-    """
-    cfg = site.config
-    tracks = site.table("migration_tracks")
-    tracked = provenance_map(tracks, cfg.site_url, site.source_table("tags"), "blog.tag") \
-        .select(F.col("record_id").alias("tag_id"), F.col("target_id").alias("_tracked"))
+    source tag, its name trimmed; kept from an earlier run, reused by name, or new (one per
+    name), as :func:`sitewright.operators.matching.tag_targets` decides."""
     tags = site.table("cms_tags").select(F.col("id").alias("tag_id"),
-                                         trim_space(F.col("title")).alias("name")) \
-        .join(tracked, "tag_id", "left")
-    known = tags.where(F.col("_tracked").isNotNull()).groupBy("name") \
-        .agg(F.max("_tracked").alias("_by_name"))
-    named = tags.join(known, "name", "left")
-    fresh = named.where(F.col("_by_name").isNull()).groupBy("name") \
-        .agg(F.min("tag_id").alias("_first"))
-    largest = tracks.where(F.col("target_model") == "blog.tag") \
-        .agg(F.coalesce(F.max("target_id"), F.lit(0))).scalar()
-    numbered = assign_dense_ids(fresh, "_first", largest, "_new")
-    out = named.join(numbered, "name", "left")
-    return out.select(
-        "tag_id", "name",
-        F.coalesce("_tracked", "_by_name", "_new").cast("bigint").alias("blog_tag_id"),
-        F.when(F.col("_tracked").isNotNull(), F.lit("tracked"))
-        .when(F.col("_by_name").isNotNull(), F.lit("name")).otherwise(F.lit("new"))
-        .alias("matched_by"),
-        F.coalesce(F.col("_first") == F.col("tag_id"), F.lit(False)).alias("creates"))
+                                         trim_space(F.col("title")).alias("name"))
+    return tag_targets(tags, site.table("migration_tracks"), site.config.site_url,
+                       site.source_table("tags"), "blog.tag") \
+        .withColumnRenamed("target_id", "blog_tag_id")
 
 
 def blog_tag_rows(spark: SparkSession, root: str, config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -14,10 +14,10 @@ from sitewright.config import DEFAULT_CONFIG, MigrationConfig
 from sitewright.functions.html import bbcode_to_html
 from sitewright.functions.language import lookup_language
 from sitewright.functions.params import post_references as references_of
-from sitewright.functions.text import newline_to_br, slug
+from sitewright.functions.text import newline_to_br, slug, trim_space
 from sitewright.functions.urls import absolute_url
 from sitewright.operators.ids import assign_dense_ids
-from sitewright.operators.matching import provenance_map, untracked
+from sitewright.operators.matching import provenance_map, tag_targets, untracked
 from sitewright.plans.authors import author_partners
 from sitewright.plans.site import Site
 
@@ -234,6 +234,20 @@ def apply_timestamps(loaded: DataFrame, stamps: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- votes, comments, attachments
 
+def forum_tag_rows(site: Site, tags: DataFrame) -> DataFrame:
+    """tag_id, name, forum_tag_id, forum_id, matched_by, creates for the discussion tags
+    ``tags(id, title)``: each kept from an earlier run, reused by its trimmed name, or a new
+    tag of the run's destination forum (one per name), as
+    :func:`sitewright.operators.matching.tag_targets` decides."""
+    cfg = site.config
+    named = tags.select(F.col("id").alias("tag_id"), trim_space(F.col("title")).alias("name"))
+    matched = tag_targets(named, site.table("migration_tracks"), cfg.site_url,
+                          site.source_table("discuss_tags"), "forum.tag")
+    return matched.select("tag_id", "name", F.col("target_id").alias("forum_tag_id"),
+                          F.lit(cfg.destination_forum_id).cast("bigint").alias("forum_id"),
+                          "matched_by", "creates")
+
+
 def vote_rows(site: Site, votes: DataFrame) -> DataFrame:
     """votes(id, user_id, post_id, value) → destination vote rows.
 
