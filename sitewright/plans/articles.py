@@ -48,10 +48,11 @@ def category_cycles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_category_ancestors(spark: SparkSession, root: str, out: str) -> None:
-    """Write the closure and, beside it, the categories on a broken walk as rejects."""
+    """Write the closure and, beside it, the categories on a broken walk as rejects, as new
+    folders under ``out`` (an existing folder is an error, never replaced)."""
     tree = category_tree(Site(spark, root))
-    category_ancestors(spark, root).write.mode("overwrite").parquet(f"{out}/category_ancestors")
-    tree.problems.write.mode("overwrite").parquet(f"{out}/category_rejects")
+    category_ancestors(spark, root).write.parquet(f"{out}/category_ancestors")
+    tree.problems.write.parquet(f"{out}/category_rejects")
 
 
 def menu_ancestors(spark: SparkSession, root: str) -> DataFrame:
@@ -329,8 +330,8 @@ def resolve_tag_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_tag_links(spark: SparkSession, root: str, out: str) -> None:
-    """Write the resolved pairs as the destination's article–tag link table."""
-    resolve_tag_links(spark, root).write.mode("overwrite").parquet(f"{out}/article_tag_links")
+    """Write the resolved pairs as the destination's article–tag link table (a new folder)."""
+    resolve_tag_links(spark, root).write.parquet(f"{out}/article_tag_links")
 
 
 def blog_tags_for_source_tags(site: Site) -> DataFrame:

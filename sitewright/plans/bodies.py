@@ -360,9 +360,17 @@ class Finished(NamedTuple):
     redirects: DataFrame
 
 
-def finish(site: Site, categories: DataFrame | None = None) -> Finished:
-    """Last step of a run: rewrite links in every body, then the 301s still missing."""
+def finish(site: Site, categories: DataFrame | None = None,
+           run_pairs: DataFrame | None = None) -> Finished:
+    """Last step of a run: rewrite links in every body, then the 301s still missing.
+
+    ``run_pairs`` are URL-map pairs the run's loads wrote (``seq, kind, from_url, to_url,
+    redirect``), such as those of blog posts created in this run, whose ids the source does
+    not know yet; they join the pairs derived from the source.
+    """
     urls = url_map(site, categories)
+    if run_pairs is not None:
+        urls = urls.unionByName(run_pairs.select(*urls.columns))
     bodies = rewrite(site, content_bodies(site, with_posts=True), urls=urls)
     return Finished(bodies, redirects_to_create(urls, site.table("site_redirects")))
 
@@ -374,13 +382,32 @@ def finish_links_and_redirects(spark: SparkSession, root: str,
 
 
 def write_finish(spark: SparkSession, root: str, out: str,
-                 config: MigrationConfig = DEFAULT_CONFIG) -> None:
-    """Write the rewritten bodies and append the new redirects to ``out/site_redirects``."""
+                 config: MigrationConfig = DEFAULT_CONFIG,
+                 categories: DataFrame | None = None) -> None:
+    """Add the run's rewritten bodies to ``out/bodies`` and the 301s still missing to
+    ``out/site_redirects``.
+
+    The URL map is the one derived from the source plus the pairs in ``out/url_map`` that
+    this run's loads wrote.  Bodies are kept per run (``migration_id``, source, item): a rerun
+    of the run adds nothing.  The redirect table starts as a copy of the site's redirects the
+    first time; new ids continue after its largest id.
+    """
+    from sitewright.plans.load import URL_MAP_SCHEMA, append_missing, read_table
     from sitewright.plans.serving import append_redirects
+    from sitewright.sources.tables import schema_of
 
-    done = finish(Site(spark, root, config))
-    done.bodies.write.mode("overwrite").parquet(f"{out}/bodies")
-    append_redirects(spark, done.redirects, f"{out}/site_redirects", 1, config.run_id)
+    site = Site(spark, root, config)
+    pairs = read_table(spark, f"{out}/url_map", URL_MAP_SCHEMA)
+    if pairs is not None:
+        pairs = pairs.where(F.col("migration_id") == config.run_id)
+    done = finish(site, categories, pairs)
+    runs = done.bodies.withColumn("migration_id", F.lit(config.run_id).cast("bigint"))
+    append_missing(spark, runs, f"{out}/bodies", ["migration_id", "source", "item_id"])
+    target = f"{out}/site_redirects"
+    if read_table(spark, target, schema_of("site_redirects")) is None:
+        site.table("site_redirects").withColumn("migration_id", F.lit(None).cast("bigint")) \
+            .write.parquet(target)
+    append_redirects(spark, done.redirects, target, 1, config.run_id)
 
 
 # ---------------------------------------------------------------- SQL statements

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from sitewright.config import DEFAULT_CONFIG, MigrationConfig
 from sitewright.operators.ids import assign_dense_ids
@@ -40,6 +40,13 @@ PROVENANCE = StructType([
     StructField("old_website_record_id", LongType())])
 
 
+# URL-map pairs as the loads write them.
+URL_MAP_SCHEMA = StructType([
+    StructField("kind", StringType()), StructField("seq", LongType()),
+    StructField("from_url", StringType()), StructField("to_url", StringType()),
+    StructField("redirect", BooleanType()), StructField("migration_id", LongType())])
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """The destination table at ``path``, or None when nothing was written there yet."""
     try:

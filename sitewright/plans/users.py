@@ -137,10 +137,14 @@ def write_users(spark: SparkSession, root: str, out: str,
                 user_map: DataFrame | None = None) -> None:
     """Write created partners and logins with provenance, and the user → partner map.
 
-    Users already tracked for this site are skipped, so a rerun adds nothing.  Partners made
-    for users without a match get ids after the existing partner ids, in user-id order.
+    Users already tracked for this site are skipped, and each table only gets the users it
+    does not hold yet, so a rerun adds nothing and a run stopped between the writes resumes.
+    Partners made for users without a match get ids after the existing partner ids, in
+    user-id order.
     """
     from sitewright.operators.ids import assign_dense_ids
+    from sitewright.plans.load import append_missing
+    from sitewright.session import materialise
 
     site = Site(spark, root, config)
     tracks = site.table("migration_tracks")
@@ -150,20 +154,22 @@ def write_users(spark: SparkSession, root: str, out: str,
     start = site.table("erp_partners").agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     created = assign_dense_ids(todo.where(F.col("action") == "create"), "user_id", start,
                                "new_partner_id")
-    mapped = todo.join(created.select("user_id", "new_partner_id"), "user_id", "left") \
-        .withColumn("target_partner_id", F.coalesce("partner_id", "new_partner_id"))
+    # Written once, so the three tables below are cut from the same rows.
+    mapped = materialise(todo.join(created.select("user_id", "new_partner_id"), "user_id", "left")
+                         .withColumn("target_partner_id",
+                                     F.coalesce("partner_id", "new_partner_id")), "user-map")
     provenance = [F.lit(config.run_id).cast("bigint").alias("migration_id"),
                   F.lit(config.site_url).alias("old_website"),
                   F.lit(site.source_table("users")).alias("old_website_model"),
                   F.col("user_id").alias("old_website_record_id")]
-    mapped.where(F.col("action") == "create").select(
-        F.col("target_partner_id").alias("id"), "name", "email", "lang", "tz", *provenance) \
-        .write.mode("append").parquet(f"{out}/partners")
-    mapped.where(F.col("action") != "reuse").select(
-        F.col("target_partner_id").alias("partner_id"), "login", "lang", "tz", *provenance) \
-        .write.mode("append").parquet(f"{out}/logins")
-    mapped.select("user_id", "target_partner_id", "action").write.mode("append") \
-        .parquet(f"{out}/user_partner_map")
+    append_missing(spark, mapped.where(F.col("action") == "create").select(
+        F.col("target_partner_id").alias("id"), "name", "email", "lang", "tz", *provenance),
+        f"{out}/partners", ["old_website_record_id"])
+    append_missing(spark, mapped.where(F.col("action") != "reuse").select(
+        F.col("target_partner_id").alias("partner_id"), "login", "lang", "tz", *provenance),
+        f"{out}/logins", ["old_website_record_id"])
+    append_missing(spark, mapped.select("user_id", "target_partner_id", "action"),
+                   f"{out}/user_partner_map", ["user_id"])
 
 
 def invitations(site: Site) -> DataFrame:
@@ -186,10 +192,13 @@ def invitation_list(spark: SparkSession, root: str, config: MigrationConfig = DE
 
 def write_invitations(spark: SparkSession, root: str, out: str,
                       config: MigrationConfig = DEFAULT_CONFIG) -> None:
-    """Recipients to one table, rejected users (no e-mail) to another."""
+    """Recipients to one table, rejected users (no e-mail) to another; users already listed
+    are not added again."""
+    from sitewright.plans.load import append_missing
+
     rows = invitations(Site(spark, root, config))
-    rows.where(~F.col("rejected")).write.mode("overwrite").parquet(f"{out}/invitations")
-    rows.where(F.col("rejected")).write.mode("overwrite").parquet(f"{out}/invitation_rejects")
+    append_missing(spark, rows.where(~F.col("rejected")), f"{out}/invitations", ["user_id"])
+    append_missing(spark, rows.where(F.col("rejected")), f"{out}/invitation_rejects", ["user_id"])
 
 
 def staged_display_names(spark: SparkSession, root: str) -> DataFrame:

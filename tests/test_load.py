@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from sitewright.plans import articles, blog, load
+from sitewright.plans import articles, blog, load, users
 from sitewright.plans.site import Site
 from tests.conftest import sf_dir
 
@@ -65,3 +65,30 @@ def test_blog_posts_and_tags_load_once(spark):
     assert spark.read.parquet(f"{out}/blog_tags").count() == names
     assert spark.read.parquet(f"{out}/blog_post_tags").count() == links
     assert spark.read.parquet(f"{out}/url_map").count() == pairs
+
+
+def test_a_whole_run_then_the_same_run_again_adds_nothing(spark, tmp_path):
+    from sitewright.plans import bodies, run
+
+    root = sf_dir("0.01")
+    out = str(tmp_path / "dest")
+    assert run.run_migration(spark, root, out) == [
+        "user_map", "users", "pages", "blog_entries", "article_blog_posts", "finish"]
+    tables = ["user_map", "partners", "logins", "user_partner_map", "website_pages", "page_views",
+              "blog_posts", "blog_tags", "blog_post_tags", "url_map", "bodies", "site_redirects"]
+    counts = {t: spark.read.parquet(f"{out}/{t}").count() for t in tables}
+    site = Site(spark, root)
+    assert counts["bodies"] == bodies.content_bodies(site, with_posts=True).count()
+    assert counts["user_map"] == users.match_user_partner(spark, root).count()
+    # Every old URL flagged for a redirect, those of blog posts made in this run included,
+    # now has one.
+    pairs = spark.read.parquet(f"{out}/url_map").where(
+        "redirect and from_url <> '' and to_url <> ''")
+    assert pairs.where("kind = 'blog'").count() > 0
+    redirects = spark.read.parquet(f"{out}/site_redirects")
+    lacking = pairs.join(redirects.select(F.col("url_from").alias("from_url")), "from_url",
+                         "left_anti")
+    assert lacking.count() == 0
+    assert counts["site_redirects"] > site.table("site_redirects").count()
+    run.run_migration(spark, root, out)
+    assert {t: spark.read.parquet(f"{out}/{t}").count() for t in tables} == counts
