@@ -211,13 +211,16 @@ def load_article_blog_posts(spark: SparkSession, root: str, out: str,
 
 
 def load_forum_posts(spark: SparkSession, root: str, out: str, categories: DataFrame,
-                     config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
+                     config: MigrationConfig = DEFAULT_CONFIG, tags: DataFrame | None = None,
+                     post_tags: DataFrame | None = None) -> DataFrame:
     """Write forum posts (questions and replies) with their source dates, the links of
     replies to their destination parents, and the URL-map pairs of questions; returns the
     posts written by this run.  ``categories(category_id, language)`` are the discussion
-    categories of the old site."""
+    categories of the old site.  With the discussion tags ``tags(id, title)`` and their links
+    ``post_tags(post_id, tag_id)``, the forum tags the run creates and the post–tag links of
+    the loaded posts are written too."""
     from sitewright.plans.forum import (destination_question_url, discussion_urls, forum_posts,
-                                        forum_tracks)
+                                        forum_tag_rows, forum_tracks)
 
     site = Site(spark, root, config)
     table = site.source_table("discuss_posts")
@@ -250,4 +253,17 @@ def load_forum_posts(spark: SparkSession, root: str, out: str, categories: DataF
         *_url_pairs("question", F.lit(3 << 40) + F.col("source_post_id"), F.col("old_url"),
                     F.col("to_url"), True, config.run_id)), f"{out}/url_map",
         ["kind", "seq", "from_url"])
+    if tags is not None:
+        chosen = forum_tag_rows(site, tags)
+        append_missing(spark, chosen.where(F.col("creates")).select(
+            F.col("forum_tag_id").alias("id"), "name", "forum_id",
+            F.lit(config.run_id).cast("bigint").alias("migration_id")),
+            f"{out}/forum_tags", ["id"])
+        if post_tags is not None:
+            links = post_tags.select(F.col("post_id").alias("source_post_id"), "tag_id") \
+                .join(loaded, "source_post_id") \
+                .join(chosen.select("tag_id", "forum_tag_id"), "tag_id") \
+                .select(F.col("target_id").alias("post_id"), F.col("forum_tag_id").alias("tag_id")) \
+                .distinct()
+            append_missing(spark, links, f"{out}/forum_post_tags", ["post_id", "tag_id"])
     return written

@@ -28,9 +28,11 @@ def _users_by_review(spark: SparkSession, root: str, out: str, config: Migration
                       user_map=users.read_user_map(spark, out, config.run_id))
 
 
-def default_stages(categories: DataFrame | None = None) -> list[tuple[str, Writer]]:
+def default_stages(categories: DataFrame | None = None, tags: DataFrame | None = None,
+                   post_tags: DataFrame | None = None) -> list[tuple[str, Writer]]:
     """The stages of a full run; forum posts only when ``categories(category_id, language)``
-    of the discussions are given."""
+    of the discussions are given, forum tags with them when the discussion ``tags(id, title)``
+    and ``post_tags(post_id, tag_id)`` are given too."""
     stages: list[tuple[str, Writer]] = [
         ("user_map", users.write_user_map),
         ("users", _users_by_review),
@@ -40,7 +42,7 @@ def default_stages(categories: DataFrame | None = None) -> list[tuple[str, Write
     ]
     if categories is not None:
         stages.append(("forum_posts", lambda spark, root, out, config: load.load_forum_posts(
-            spark, root, out, categories, config)))
+            spark, root, out, categories, config, tags, post_tags)))
     stages.append(("finish", lambda spark, root, out, config: bodies.write_finish(
         spark, root, out, config, categories)))
     return stages
@@ -49,11 +51,13 @@ def default_stages(categories: DataFrame | None = None) -> list[tuple[str, Write
 def run_migration(spark: SparkSession, root: str, out: str,
                   config: MigrationConfig = DEFAULT_CONFIG,
                   stages: Sequence[tuple[str, Writer]] | None = None,
-                  categories: DataFrame | None = None) -> list[str]:
+                  categories: DataFrame | None = None, tags: DataFrame | None = None,
+                  post_tags: DataFrame | None = None) -> list[str]:
     """Run the stages in order against the source tables in ``root`` and the destination
     tables in ``out``; returns the names of the stages run."""
     done = []
-    for name, write in stages if stages is not None else default_stages(categories):
+    for name, write in stages if stages is not None else default_stages(categories, tags,
+                                                                        post_tags):
         write(spark, root, out, config)
         done.append(name)
     return done
