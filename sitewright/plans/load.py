@@ -27,8 +27,8 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from sitewright.config import DEFAULT_CONFIG, MigrationConfig
 from sitewright.operators.ids import assign_dense_ids
 from sitewright.operators.matching import tracks_of
-from sitewright.plans.articles import (blog_posts_from_articles, page_urls, page_view_rows,
-                                      pages_from_articles)
+from sitewright.plans.articles import (blog_posts_from_articles, blog_tags_for_source_tags,
+                                      page_urls, page_view_rows, pages_from_articles, tag_links)
 from sitewright.plans.blog import blog_posts_from_entries, destination_post_url
 from sitewright.plans.bodies import blog_post_body_rows
 from sitewright.plans.site import Site
@@ -178,7 +178,8 @@ def load_blog_entries(spark: SparkSession, root: str, out: str,
 def load_article_blog_posts(spark: SparkSession, root: str, out: str,
                             config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write blog posts made from articles, the blog tags they need that do not exist yet (one
-    per name), and the post-tag links; returns the posts written by this run."""
+    per name, existing destination tags reused by provenance or name), and the post-tag links;
+    returns the posts written by this run."""
     site = Site(spark, root, config)
     table = site.source_table("content")
     posts = blog_posts_from_articles(site)
@@ -188,24 +189,19 @@ def load_article_blog_posts(spark: SparkSession, root: str, out: str,
                          *PROVENANCE.fields])
     loaded = _loaded(site, f"{out}/blog_posts", schema, table).select(
         F.col("id").alias("post_id"), "article_id")
-    wanted = loaded.join(posts.select("article_id", F.explode("tag_names").alias("name")),
-                         "article_id")
+    # Each source tag of a loaded post has its destination tag: kept from an earlier run,
+    # reused by name, or new (see blog_tags_for_source_tags).  New tags are written for the
+    # names the loaded posts use; posts link to the destination tags by source tag.
+    chosen = blog_tags_for_source_tags(site)
+    used = tag_links(site).join(loaded, "article_id").join(chosen, "tag_id")
     tag_schema = StructType([StructField("id", LongType()), StructField("name", StringType()),
                              StructField("migration_id", LongType())])
-    tags_path = f"{out}/blog_tags"
-    tags = read_table(spark, tags_path, tag_schema)
-    names = wanted.select("name").distinct()
-    if tags is not None:
-        names = names.join(tags.select("name"), "name", "left_anti")
-    start = 0 if tags is None else _largest(tags, "id")
-    # Ids of new tags follow a hash of the name: deterministic, any partitioning.
-    new_tags = assign_dense_ids(names.withColumn("_order", F.xxhash64("name")), "_order", start,
-                                "id").select("id", "name",
-                                             F.lit(config.run_id).cast("bigint").alias("migration_id"))
-    append_missing(spark, new_tags, tags_path, ["name"])
-    all_tags = spark.read.schema(tag_schema).parquet(tags_path) \
-        .groupBy("name").agg(F.min("id").alias("tag_id"))
-    links = wanted.join(all_tags, "name").select("post_id", "tag_id")
+    new_names = used.where(F.col("matched_by") == "new").select("name").distinct()
+    new_tags = chosen.where(F.col("creates")).join(new_names, "name", "left_semi").select(
+        F.col("blog_tag_id").alias("id"), "name",
+        F.lit(config.run_id).cast("bigint").alias("migration_id"))
+    append_missing(spark, new_tags.select(*tag_schema.fieldNames()), f"{out}/blog_tags", ["id"])
+    links = used.select("post_id", F.col("blog_tag_id").alias("tag_id")).distinct()
     append_missing(spark, links, f"{out}/blog_post_tags", ["post_id", "tag_id"])
     return written
 

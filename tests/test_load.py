@@ -55,9 +55,15 @@ def test_blog_posts_and_tags_load_once(spark):
     assert from_entries.where(~F.col("body").startswith('<section class="s_text_block">')
                               | ~F.col("body").endswith("</section>")).count() == 0
     tags = spark.read.parquet(f"{out}/blog_tags")
-    names = from_articles.select(F.explode("tag_names").alias("n")).distinct().count()
+    # Tags of the loaded posts: existing destination tags are reused, new names made once.
+    used = articles.resolve_tag_links(spark, root) \
+        .join(from_articles.select("article_id"), "article_id") \
+        .join(articles.blog_tag_rows(spark, root), "tag_id")
+    names = used.where("matched_by = 'new'").select("name").distinct().count()
+    assert 0 < names < used.select("name").distinct().count()
     assert tags.count() == tags.select("name").distinct().count() == names
     links = spark.read.parquet(f"{out}/blog_post_tags").count()
+    assert links == used.select("article_id", "blog_tag_id").distinct().count()
     pairs = spark.read.parquet(f"{out}/url_map").count()
     assert load.load_blog_entries(spark, root, out).count() == 0
     assert load.load_article_blog_posts(spark, root, out).count() == 0
