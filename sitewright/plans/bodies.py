@@ -408,6 +408,7 @@ def write_finish(spark: SparkSession, root: str, out: str,
         site.table("site_redirects").withColumn("migration_id", F.lit(None).cast("bigint")) \
             .write.parquet(target)
     append_redirects(spark, done.redirects, target, 1, config.run_id)
+    site.release()
 
 
 # ---------------------------------------------------------------- SQL statements

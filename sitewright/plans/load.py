@@ -141,6 +141,7 @@ def load_pages(spark: SparkSession, root: str, out: str,
                    .select(*_url_pairs("page", F.lit(1 << 40) + F.col("article_id"),
                                        F.col("old_url"), F.col("sef_url"), True, config.run_id)),
                    f"{out}/url_map", ["kind", "seq", "from_url"])
+    site.release()
     return written
 
 
@@ -172,6 +173,7 @@ def load_blog_entries(spark: SparkSession, root: str, out: str,
                                 config.run_id)))
     append_missing(spark, pairs.where(F.col("from_url").isNotNull()), f"{out}/url_map",
                    ["kind", "seq", "from_url"])
+    site.release()
     return written
 
 
@@ -203,6 +205,7 @@ def load_article_blog_posts(spark: SparkSession, root: str, out: str,
     append_missing(spark, new_tags.select(*tag_schema.fieldNames()), f"{out}/blog_tags", ["id"])
     links = used.select("post_id", F.col("blog_tag_id").alias("tag_id")).distinct()
     append_missing(spark, links, f"{out}/blog_post_tags", ["post_id", "tag_id"])
+    site.release()
     return written
 
 
@@ -262,4 +265,5 @@ def load_forum_posts(spark: SparkSession, root: str, out: str, categories: DataF
                 .select(F.col("target_id").alias("post_id"), F.col("forum_tag_id").alias("tag_id")) \
                 .distinct()
             append_missing(spark, links, f"{out}/forum_post_tags", ["post_id", "tag_id"])
+    site.release()
     return written

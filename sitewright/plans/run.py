@@ -7,7 +7,8 @@ finally rewrites the links of every body and adds the 301s still missing.  Every
 writer that adds only what the destination lacks, so running a stopped run again resumes it
 and running a finished run again adds nothing.
 
-Stages are ``(name, writer)`` pairs, ``writer(spark, root, out, config)``; a caller can run
+Each writer drops the frames it cached once its rows are written, so a long run does not hold
+the cached data of earlier stages.  Stages are ``(name, writer)`` pairs, ``writer(spark, root, out, config)``; a caller can run
 its own list, e.g. to stop after the review list or to add a stage of its own.
 """
 

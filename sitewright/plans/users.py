@@ -170,6 +170,7 @@ def write_users(spark: SparkSession, root: str, out: str,
         f"{out}/logins", ["old_website_record_id"])
     append_missing(spark, mapped.select("user_id", "target_partner_id", "action"),
                    f"{out}/user_partner_map", ["user_id"])
+    site.release()
 
 
 def invitations(site: Site) -> DataFrame:
