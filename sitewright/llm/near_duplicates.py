@@ -4,7 +4,7 @@ A document's set holds its five-word shingles, hashed by one function; its sketc
 values.  Documents that retain the same value stand in that value's inverted list.  Two sets that
 are similar enough share many retained values, so each document needs to appear in the lists of
 its rarest values only: text that many documents have in common finds no partners.  Each list
-first compares its members with one of them; members that this leaves in different components
+first compares its members with the most typical one; members that this leaves in different components
 are then compared with each other.  The union of two sketches estimates their similarity, and
 pairs that may pass are confirmed on the full sets.
 """
@@ -29,6 +29,7 @@ SKETCH = 48
 SHARED = 20
 # Estimates are off by 0.06 (standard deviation); pairs below this are not confirmed.
 LEAST_ESTIMATE = 0.45
+SHORT_LIST = 32  # members that are all compared with each other
 MEMBERS = 2_000  # texts compared with one copy of a list's first member
 
 
@@ -64,7 +65,8 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def inverted_lists(nodes: DataFrame) -> DataFrame:
-    """value, id, n: each document under the rarest values of its sketch that others retain too.
+    """value, id, n, typical: each document under the rarest values of its sketch that others
+    retain too.  ``typical`` tells how many documents retain the document's values.
 
     Of two sketches that share ``SHARED`` values, each may leave out one value less than that and
     they still meet in a list, if both leave out the values that most documents have.
@@ -74,9 +76,10 @@ def inverted_lists(nodes: DataFrame) -> DataFrame:
     return (retained.join(common, "value").groupBy("id", "n", "size")
             .agg(F.array_sort(F.collect_list(F.struct("documents", "value"))).alias("shared"))
             .withColumn("left_out", F.least(F.lit(SHARED), F.ceil(F.col("size") * 0.75)) - 1)
-            .select("id", "n", F.explode(F.expr("slice(shared, 1, greatest(0, cast(size(shared) - left_out as int)))"))
+            .withColumn("typical", F.aggregate("shared", F.lit(0).cast("bigint"), lambda total, x: total + x["documents"]))
+            .select("id", "n", "typical", F.explode(F.expr("slice(shared, 1, greatest(0, cast(size(shared) - left_out as int)))"))
                     .alias("kept"))
-            .select("kept.value", "id", "n"))
+            .select("kept.value", "id", "n", "typical"))
 
 
 def estimated(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -139,22 +142,26 @@ def link_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     lists = materialise(inverted_lists(nodes), "lists")
     fits = f"100 * least(n, first_n) >= {percent} * greatest(n, first_n)"
 
-    firsts = lists.groupBy("value").agg(F.min(F.struct("id", "n")).alias("first")).select(
+    # the original of many edited copies is more like each of them than they are like each other,
+    # and holds what most of them hold
+    firsts = lists.groupBy("value").agg(F.max(F.struct("typical", "id", "n")).alias("first")).select(
         "value", F.col("first.id").alias("a"), F.col("first.n").alias("first_n"))
-    tried = materialise(estimated(lists.join(firsts, "value").where(f"id > a and {fits}")
+    tried = materialise(estimated(lists.join(firsts, "value").where(f"id <> a and {fits}")
                                   .select("a", F.col("id").alias("b")).distinct(), nodes), "pairs")
     partners = tried.groupBy("a").agg(F.count("*").alias("partners"))
     links = materialise(confirmed(tried.join(partners, "a"), docs, percent), "links")
     found = components(links)
 
-    # members of one list that are still apart
+    # members of a short list that are still apart
     placed = (lists.join(found, "id", "left")
               .select("value", "id", "n", F.coalesce("component", "id").alias("component")))
-    apart = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.count("*").alias("members")).where(f"low < high and members <= {SHORT_LIST}")
     placed = materialise(placed.join(apart.select("value"), "value"), "apart")
     other = placed.select("value", F.col("id").alias("a"), F.col("n").alias("first_n"), F.col("component").alias("other"))
     rest = (placed.join(other, "value").where(f"id > a and component <> other and {fits}")
-            .select("a", F.col("id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"))
+            .select("a", F.col("id").alias("b")).distinct()
+            .join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
     rest = materialise(estimated(rest, nodes), "pairs")
     more = materialise(confirmed(rest, docs, percent), "links")
     if not more.isEmpty():
