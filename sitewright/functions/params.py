@@ -15,9 +15,24 @@ def _empty() -> Column:
     return F.array().cast("array<string>")
 
 
+def json_fields(doc: Column) -> Column:
+    """Keys and values (as text) of a JSON object in order; null unless the whole text is one.
+
+    Read as the only element of a list, text after the closing brace is an error too.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), doc, F.lit("]")), "array<map<string,string>>",
+                         {"allowSingleQuotes": "false"})
+    return F.when((F.size(parsed) == 1) & doc.rlike(r"^\s*\{"), F.map_entries(parsed[0]))
+
+
+def last_value(fields: Column, key: Column) -> Column:
+    """Value of the last field named ``key``, null without one."""
+    return F.try_element_at(F.filter(fields, lambda f: f["key"] == key), F.lit(-1))["value"]
+
+
 def json_text(doc: Column, key: str) -> Column:
     """Value of a top-level key of a JSON object as text; null on bad JSON, null or empty."""
-    return empty_to_null(F.get_json_object(doc, f"$.{key}"))
+    return empty_to_null(last_value(json_fields(doc), F.lit(key)))
 
 
 def article_intro_image(images: Column) -> Column:
@@ -40,7 +55,7 @@ def user_language_code(params: Column) -> Column:
 
 def user_timezone(params: Column) -> Column:
     """Time zone of a user's settings with every backslash removed."""
-    return empty_to_null(F.replace(F.get_json_object(params, "$.timezone"), F.lit("\\"),
+    return empty_to_null(F.replace(last_value(json_fields(params), F.lit("timezone")), F.lit("\\"),
                                    F.lit("")))
 
 
@@ -58,11 +73,11 @@ def post_references(params: Column) -> Column:
     ``params_references`` are references; a repeated key keeps its last value at its first
     position.  Returns an array of URLs, empty when there are none.
     """
-    json_keys = F.coalesce(F.json_object_keys(params), _empty())
+    fields = json_fields(params)
+    json_keys = F.coalesce(F.transform(fields, lambda f: f["key"]), _empty())
     json_refs = F.transform(
         F.filter(F.array_distinct(json_keys), lambda k: k.startswith("params_references")),
-        lambda k: F.call_function("get_json_object", params,
-                                  F.concat(F.lit("$['"), k, F.lit("']"))))
+        lambda k: last_value(fields, k))
     lines = F.filter(F.split(params, LINE_BREAKS, -1), lambda ln: ln.contains("="))
     pairs = F.transform(lines, lambda ln: F.struct(
         F.substring_index(ln, "=", 1).alias("k"),

@@ -14,7 +14,7 @@ SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*:"
 AUTHORITY = rf"^(?:{SCHEME})?//([^/?#]*)"
 ORIGIN = rf"^(?:{SCHEME})?//[^/?#]*"
 # Accepted old-site address: scheme, then host characters only (no path, no slash).
-SITE_URL = r"^https?://[a-zA-Z0-9.\-:]+$"
+SITE_URL = r"^https?://[a-zA-Z0-9.\-:]+\z"
 
 
 def has_authority(url: Column) -> Column:
@@ -48,9 +48,10 @@ def link_kind(url: Column, site_authority: str) -> Column:
 def percent_decode(text: Column) -> Column:
     """Decode %XX escapes when the text has a '%'; '+' stays a plus sign.
 
-    Text whose escapes do not decode is kept as it is.
+    A '%' that starts no escape stays as it is, whatever else the text holds.
     """
-    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    escaped = F.regexp_replace(F.replace(text, F.lit("+"), F.lit("%2B")), r"%(?![0-9A-Fa-f]{2})", "%25")
+    decoded = F.try_url_decode(escaped)
     return F.when(text.contains("%"), F.coalesce(decoded, text)).otherwise(text)
 
 

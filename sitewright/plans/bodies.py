@@ -8,7 +8,7 @@ No body or link list passes through the driver.
 
 from __future__ import annotations
 
-import os
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -130,14 +130,16 @@ def fetch_manifest(spark: SparkSession, root: str, config: MigrationConfig = DEF
     return manifest(Site(spark, root, config))
 
 
-def mirrored_files(spark: SparkSession, mirror: str | None) -> DataFrame:
-    """url, data (base64) of the files of a site mirror laid out as ``<host>/<path>``."""
-    schema = "url string, data string"
-    if not mirror or not os.path.isdir(mirror):
-        return spark.createDataFrame([], schema)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(mirror)
-    base = "file:" + os.path.abspath(mirror).rstrip("/") + "/"
-    rel = F.when(F.col("path").startswith(base), F.substring(F.col("path"), len(base) + 1, 1 << 30))
+def mirrored_files(site: Site, mirror: str | None) -> DataFrame:
+    """url, data (base64) of the old site's files: from the table ``site_files``, or from a
+    folder ``mirror`` laid out as ``<host>/<path>``, on any storage that Spark reads."""
+    if mirror is None:
+        return site.table("site_files").groupBy("url").agg(
+            F.base64(F.min_by("content", "id")).alias("data"))
+    files = site.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(mirror)
+    base = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", mirror).rstrip("/") + "/"
+    rel = F.expr("substring(path, locate(base, path) + length(base))")
+    files = files.withColumn("base", F.lit(base))
     return files.select(F.concat(F.lit("http://"), rel).alias("url"),
                         F.base64("content").alias("data"))
 
@@ -145,7 +147,7 @@ def mirrored_files(spark: SparkSession, mirror: str | None) -> DataFrame:
 def fetched_files(site: Site, mirror: str | None) -> DataFrame:
     """Manifest URLs with their bytes (null when the file could not be fetched), and the
     attachment id a fetched file gets, after the ids of earlier runs."""
-    files = mirrored_files(site.spark, mirror)
+    files = mirrored_files(site, mirror)
     rows = manifest(site).join(files, "url", "left")
     existing = site.table("migration_tracks").where(F.col("target_model") == "ir.attachment") \
         .agg(F.coalesce(F.max("target_id"), F.lit(0))).scalar()
@@ -160,11 +162,11 @@ def fetch_file_bytes(spark: SparkSession, root: str, config: MigrationConfig = D
                      mirror: str | None = None) -> DataFrame:
     """Bytes of every manifest URL, base64, from a mirror of the old site.
 
-    The mirror defaults to ``<root>/site_files``; without one every fetch fails and the data
-    column is null, which the later steps treat as "not migrated".
+    The mirror is the table ``site_files``, or a folder given as ``mirror``.  A file it lacks has
+    null data, which the later steps treat as "not migrated".
     """
     site = Site(spark, root, config)
-    return fetched_files(site, mirror if mirror is not None else os.path.join(root, "site_files"))
+    return fetched_files(site, mirror)
 
 
 # ---------------------------------------------------------------- URL map
@@ -298,7 +300,7 @@ def rewrite_images(spark: SparkSession, root: str, config: MigrationConfig = DEF
                    mirror: str | None = None) -> DataFrame:
     """Article and blog bodies with internal images pointed at migrated file copies."""
     site = Site(spark, root, config)
-    files = fetched_files(site, mirror if mirror is not None else os.path.join(root, "site_files"))
+    files = fetched_files(site, mirror)
     return rewrite(site, content_bodies(site), files=files)
 
 
@@ -350,9 +352,9 @@ def blog_post_body_rows(site: Site, mirror: str | None) -> DataFrame:
 def blog_post_bodies(spark: SparkSession, root: str, config: MigrationConfig = DEFAULT_CONFIG,
                      mirror: str | None = None) -> DataFrame:
     """Bodies of the blog posts made from blog entries, with migrated images; files come from
-    a mirror of the old site (default ``<root>/site_files``), as for ``fetch_file_bytes``."""
+    a mirror of the old site, as for ``fetch_file_bytes``."""
     site = Site(spark, root, config)
-    return blog_post_body_rows(site, mirror if mirror is not None else os.path.join(root, "site_files"))
+    return blog_post_body_rows(site, mirror)
 
 
 class Finished(NamedTuple):

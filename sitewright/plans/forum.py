@@ -251,7 +251,7 @@ def forum_tag_rows(site: Site, tags: DataFrame) -> DataFrame:
 def vote_rows(site: Site, votes: DataFrame) -> DataFrame:
     """votes(id, user_id, post_id, value) → destination vote rows.
 
-    Votes on posts that do not exist are dropped, and so are votes by the post's own author;
+    Votes on posts that the destination does not hold are dropped, and so are votes by the post's own author;
     unknown users on both sides become the default user, so such a vote counts as a self-vote.
     """
     cfg = site.config
@@ -266,7 +266,7 @@ def vote_rows(site: Site, votes: DataFrame) -> DataFrame:
     owner_id = F.coalesce("owner", F.lit(cfg.default_partner_id))
     target = forum_tracks(site).select(F.col("source_post_id").alias("post_id"),
                                        F.col("post_id").alias("_t"))
-    kept = joined.where(voter_id != owner_id).join(target, "post_id", "left")
+    kept = joined.where(voter_id != owner_id).join(target, "post_id")
     return kept.select(F.col("id").alias("vote_id"), F.col("post_id").alias("source_post_id"),
                        F.col("_t").alias("forum_post_id"),
                        voter_id.cast("bigint").alias("partner_id"),
@@ -279,7 +279,7 @@ def comment_rows(site: Site, comments: DataFrame) -> DataFrame:
     target = forum_tracks(site).select(F.col("source_post_id").alias("post_id"),
                                        F.col("post_id").alias("res_id"))
     authors = author_partners(site)
-    joined = comments.join(target, "post_id", "left").join(authors, "user_id", "left")
+    joined = comments.join(target, "post_id").join(authors, "user_id", "left")
     return joined.select(
         F.col("id").alias("comment_id"), F.col("post_id").alias("source_post_id"),
         F.lit("forum.post").alias("model"), "res_id",

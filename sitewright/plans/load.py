@@ -16,7 +16,6 @@ largest id of the destination and of the tracks, ranked by source id (see
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -149,13 +148,12 @@ def load_blog_entries(spark: SparkSession, root: str, out: str,
                       config: MigrationConfig = DEFAULT_CONFIG,
                       mirror: str | None = None) -> DataFrame:
     """Write blog posts made from blog entries, with their finished bodies (images from the
-    old site's mirror, default ``<root>/site_files``), and their URL-map pairs (plain URL
+    table ``site_files`` or the folder ``mirror``), and their URL-map pairs (plain URL
     without redirect, friendly URL with one); returns the posts written by this run."""
     site = Site(spark, root, config)
     table = site.source_table("easyblog_post")
     entries = blog_posts_from_entries(site)
-    finished = blog_post_body_rows(site, mirror if mirror is not None
-                                   else os.path.join(root, "site_files"))
+    finished = blog_post_body_rows(site, mirror)
     post_cols = entries.join(finished.select("entry_id", "body"), "entry_id", "left").select(
         "entry_id", "name", "author_partner_id", "content", "body", "intro_image", "language",
         "active", "published", "post_date")

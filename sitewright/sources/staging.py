@@ -18,6 +18,7 @@ from sitewright.sources.tables import SCHEMAS, SOURCE_TABLES, read_table
 # Raw foreign keys resolved during staging: (table, column, referenced table, staged name).
 REFERENCES = (
     ("cms_categories", "parent_id", "cms_categories", "parent_ref"),
+    ("cms_tags", "parent_id", "cms_tags", "parent_ref"),
     ("cms_menu", "parent_id", "cms_menu", "parent_ref"),
     ("cms_content", "created_by", "cms_users", "author_ref"),
     ("cms_content", "catid", "cms_categories", "category_ref"),
@@ -85,6 +86,11 @@ def stage_source_tables(spark: SparkSession, root: str, run_id: int = 1) -> Data
     return count_summary(stage_tables(spark, root, run_id).rows)
 
 
+def rejected_rows(spark: SparkSession, root: str, run_id: int = 1) -> DataFrame:
+    """Per dataset, how many rows of one run break the declared schema and are not staged."""
+    return count_summary(stage_tables(spark, root, run_id).rejects)
+
+
 def staging_table(prefix: str, dataset: str) -> str:
     return f"{prefix}_{dataset}"
 
@@ -98,13 +104,13 @@ def write_staging(spark: SparkSession, root: str, run_id: int, prefix: str = "st
     written partition.
     """
     staged = stage_tables(spark, root, run_id)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     written = {}
     for dataset, df in staged.rows.items():
         table = staging_table(prefix, dataset)
         if not spark.catalog.tableExists(table):
             df.limit(0).write.partitionBy("migration_id").format("parquet").saveAsTable(table)
-        df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+        df.select(*spark.table(table).columns).write.option("partitionOverwriteMode", "dynamic") \
+            .insertInto(table, overwrite=True)
         written[dataset] = spark.table(table).where(F.col("migration_id") == run_id)
     if rejects_path:
         for dataset, df in staged.rejects.items():

@@ -75,6 +75,17 @@ SCHEMAS: dict[str, T.StructType] = {
 
 # Source tables of the old site, in load order, with the source-side table name used in
 # provenance (without the table prefix).
+SCHEMAS |= {
+    # votes, comments, tags and attachments of forum posts, tags and meta texts of blog entries
+    "content_extras": _schema(
+        ("id", L, False), ("kind", S, False), ("post_id", L, False), ("entry_id", L, False),
+        ("user_id", L, False), ("value", I, False), ("text", S, False), ("mime", S, True),
+        ("keywords", S, True), ("description", S, True), ("created", TS, False)),
+    # mirror of the old site's files
+    "site_files": _schema(
+        ("id", L, False), ("url", S, False), ("mimetype", S, True), ("content", T.BinaryType(), False)),
+}
+
 SOURCE_TABLES: dict[str, str] = {
     "cms_users": "users",
     "cms_categories": "categories",

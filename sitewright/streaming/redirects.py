@@ -60,6 +60,7 @@ def redirect_request_stream(spark: SparkSession, root: str) -> DataFrame:
     of the sink afterwards."""
     run_dir = os.path.join(checkpoint_root(spark), "sitewright", f"redirect-stream-{uuid.uuid4().hex}")
     sink, checkpoint = os.path.join(run_dir, "out"), os.path.join(run_dir, "checkpoint")
-    run_redirect_stream(spark, root, read_table(spark, root, "site_redirects"), sink, checkpoint,
-                        file_glob="request_log.parquet")
+    # As a pattern, the path names the log whether it is one file or a folder of files.
+    run_redirect_stream(spark, f"{root}/request_log.parque[t]", read_table(spark, root, "site_redirects"),
+                        sink, checkpoint)
     return spark.read.parquet(sink).select(*OUTPUT_COLUMNS)

@@ -145,3 +145,34 @@ def test_closure_is_reused_for_the_same_rows_only(spark):
     got = sorted((r.node, r.ancestor, r.depth) for r in changed.pairs.collect())
     assert got == [(1, 1, 0), (2, 1, 1), (2, 2, 0), (3, 1, 1), (3, 3, 0),
                    (4, 1, 2), (4, 3, 1), (4, 4, 0)]
+
+
+def test_json_values_need_a_whole_object(spark):
+    from sitewright.functions.params import article_intro_image, post_references
+
+    docs = ['{"image_intro":"a.png"}', "{'image_intro':'a.png'}", '{"image_intro":"a.png"} x', '{"image_intro":"a',
+            ' {"image_intro":"a.png"} ', '{"image_intro":"a.png"},{"image_intro":"b.png"}', "", None]
+    got = [r[0] for r in spark.createDataFrame([(d,) for d in docs], "d string")
+           .select(article_intro_image(F.col("d"))).collect()]
+    assert got == ["/a.png", None, None, None, "/a.png", None, None, None]
+    twice = '{"params_references0":"first","params_references1":"b%20c%zz","params_references0":"last"}'
+    row = spark.createDataFrame([(twice,)], "d string").select(post_references(F.col("d"))).first()
+    assert row[0] == ["last", "b c%zz"]
+
+
+def test_event_handlers_go_and_other_attributes_stay(spark):
+    from sitewright.functions.html import sanitise
+
+    cases = {"<img/onerror=alert(1)>": "<img/>", '<p class="a"onclick="x()">t</p>': '<p class="a">t</p>',
+             "<p onclick=alert('x')>t</p>": "<p >t</p>", '<p title="a>b" onclick="x()">t</p>': '<p title="a>b" >t</p>',
+             '<img alt="the one = two">': '<img alt="the one = two">', "on a = b <b>c</b>": "on a = b <b>c</b>"}
+    rows = spark.createDataFrame([(k,) for k in cases], "b string").select("b", sanitise(F.col("b")).alias("s")).collect()
+    assert {r.b: r.s.html for r in rows} == cases
+    assert sum(r.s.removed for r in rows) == 4
+
+
+def test_a_site_address_ends_where_the_text_ends(spark):
+    from sitewright.functions.urls import valid_site_url
+
+    rows = spark.createDataFrame([("http://a.org",), ("http://a.org\n",)], "u string").select(valid_site_url(F.col("u")))
+    assert [r[0] for r in rows.collect()] == [True, False]

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from sitewright.plans import articles, authors, blog, bodies, forum, reports, serving, users
+from sitewright.plans import articles, authors, blog, bodies, extras, forum, reports, serving, users
 from sitewright.sources import staging
 from sitewright.streaming import redirects as redirect_stream
 from tests.conftest import assert_same_rows, data_root, duck_rows
@@ -49,6 +49,9 @@ CASES = [
     (reports.match_by_provenance, reports.MATCH_BY_PROVENANCE_SQL),
     (reports.migrated_rows, reports.MIGRATED_ROWS_SQL),
     (reports.migration_progress_report, reports.MIGRATION_PROGRESS_REPORT_SQL),
+    (extras.post_votes, extras.POST_VOTES_SQL),
+    (extras.post_comments, extras.POST_COMMENTS_SQL),
+    (extras.entry_meta, extras.ENTRY_META_SQL),
     (reports.site_url_check, reports.SITE_URL_CHECK_SQL),
     (reports.dangling_reference_report, reports.DANGLING_REFERENCE_REPORT_SQL),
     (reports.slug_titles, reports.SLUG_TITLES_SQL),
