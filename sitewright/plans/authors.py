@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from sitewright.config import DEFAULT_CONFIG, MigrationConfig
 from sitewright.operators.matching import provenance_map
 from sitewright.plans.site import Site
+from sitewright.plans.users import migrated_partners
 
 
 def author_partners(site: Site) -> DataFrame:
-    """user_id → partner_id of the latest res.partner track of that user."""
+    """user_id → partner_id of the latest res.partner track of that user, else the partner that
+    the user was given in the destination."""
     def build() -> DataFrame:
         tracks = provenance_map(site.table("migration_tracks"), site.config.site_url,
                                 site.source_table("users"), "res.partner")
-        return tracks.select(F.col("record_id").alias("user_id"),
-                             F.col("target_id").alias("partner_id"))
+        tracked = tracks.select(F.col("record_id").alias("user_id"),
+                                F.col("target_id").alias("partner_id"))
+        written = migrated_partners(site)
+        return tracked if written is None else tracked.union(written.join(tracked, "user_id", "left_anti"))
     return site.shared("author_partners", build)
 
 

@@ -312,26 +312,39 @@ BLOG_SECTION_TAIL = "</div></section>"
 
 
 def blog_post_body_rows(site: Site, mirror: str | None) -> DataFrame:
-    """entry_id, intro_image, body for every blog entry no earlier run migrated.
-
-    The text is the entry's intro followed by its content, with video embeds converted,
-    sanitised, and internal images pointed at their migrated copies.  The intro image goes
-    above the text when its file was fetched (an external one keeps its URL); the result sits
-    in the text-block section.
-    """
-    cfg = site.config
+    """entry_id, intro_image, body for every blog entry no earlier run migrated: its intro and
+    content, with video embeds converted."""
     entries = untracked(site.table("blog_entries").withColumnRenamed("id", "entry_id"),
-                        "entry_id", site.table("migration_tracks"), cfg.site_url,
+                        "entry_id", site.table("migration_tracks"), site.config.site_url,
                         site.source_table("easyblog_post"), "blog.post")
     text = F.concat(F.coalesce("intro", F.lit("")), F.coalesce("content", F.lit("")))
-    converted = embed_video_of(text, cfg.video_host_suffix)["content"]
-    texts = entries.select(F.lit("blog").alias("source"), F.col("entry_id").alias("item_id"),
-                           sanitise(converted)["html"].alias("html"))
+    converted = embed_video_of(text, site.config.video_host_suffix)["content"]
+    return finished_posts(site, mirror, "blog", entries.select(
+        "entry_id", converted.alias("text"), blog_image_of(F.col("image")).alias("ref")))
+
+
+def article_post_body_rows(site: Site, mirror: str | None) -> DataFrame:
+    """article_id, intro_image, body for every article that may become a blog post."""
+    text = F.concat(F.coalesce("introtext", F.lit("")), F.coalesce("fulltext", F.lit("")))
+    return finished_posts(site, mirror, "article", site.table("cms_content").select(
+        F.col("id").alias("entry_id"), text.alias("text"), article_image_of(F.col("images")).alias("ref"))) \
+        .withColumnRenamed("entry_id", "article_id")
+
+
+def finished_posts(site: Site, mirror: str | None, source: str, entries: DataFrame) -> DataFrame:
+    """entries(entry_id, text, ref) → entry_id, intro_image, body.
+
+    The text is sanitised, and its internal images point at their migrated copies.  The intro
+    image ``ref`` goes above the text when its file was fetched (an external one keeps its URL);
+    the result sits in the text-block section.
+    """
+    cfg = site.config
+    texts = entries.select(F.lit(source).alias("source"), F.col("entry_id").alias("item_id"),
+                           sanitise(F.col("text"))["html"].alias("html"))
     files = fetched_files(site, mirror).select("url", "file_name", "attachment_id")
     migrated = rewrite(site, texts, files=files) \
         .select(F.col("item_id").alias("entry_id"), F.col("html").alias("text"))
-    intro = entries.select("entry_id", blog_image_of(F.col("image")).alias("ref")) \
-        .where(F.col("ref").isNotNull())
+    intro = entries.select("entry_id", "ref").where(F.col("ref").isNotNull())
     copies = files.where(F.col("attachment_id").isNotNull()).select(
         F.col("url").alias("abs"),
         F.concat(F.lit("/web/image/"), F.col("attachment_id").cast("string"), F.lit("/"),

@@ -26,10 +26,10 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from sitewright.config import DEFAULT_CONFIG, MigrationConfig
 from sitewright.operators.ids import assign_dense_ids
 from sitewright.operators.matching import tracks_of
-from sitewright.plans.articles import (blog_posts_from_articles, blog_tags_for_source_tags,
+from sitewright.plans.articles import (article_sef_urls, blog_posts_from_articles, blog_tags_for_source_tags,
                                       page_urls, page_view_rows, pages_from_articles, tag_links)
 from sitewright.plans.blog import blog_posts_from_entries, destination_post_url
-from sitewright.plans.bodies import blog_post_body_rows
+from sitewright.plans.bodies import article_post_body_rows, blog_post_body_rows
 from sitewright.plans.site import Site
 from sitewright.session import materialise
 
@@ -118,7 +118,7 @@ def load_pages(spark: SparkSession, root: str, out: str,
                config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write the pages the rules make from articles, their views and their URL-map pairs
     under ``out``; returns the pages written by this run."""
-    site = Site(spark, root, config)
+    site = Site(spark, root, config, out)
     table = site.source_table("content")
     pages = pages_from_articles(site)
     dest = page_urls(site).select("article_id", F.col("url").alias("page_url"), "sef_url")
@@ -150,7 +150,7 @@ def load_blog_entries(spark: SparkSession, root: str, out: str,
     """Write blog posts made from blog entries, with their finished bodies (images from the
     table ``site_files`` or the folder ``mirror``), and their URL-map pairs (plain URL
     without redirect, friendly URL with one); returns the posts written by this run."""
-    site = Site(spark, root, config)
+    site = Site(spark, root, config, out)
     table = site.source_table("easyblog_post")
     entries = blog_posts_from_entries(site)
     finished = blog_post_body_rows(site, mirror)
@@ -176,19 +176,26 @@ def load_blog_entries(spark: SparkSession, root: str, out: str,
 
 
 def load_article_blog_posts(spark: SparkSession, root: str, out: str,
-                            config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Write blog posts made from articles, the blog tags they need that do not exist yet (one
+                            config: MigrationConfig = DEFAULT_CONFIG,
+                            mirror: str | None = None) -> DataFrame:
+    """Write blog posts made from articles, with their finished bodies (images from the table
+    ``site_files`` or the folder ``mirror``) and URL-map pairs, the blog tags they need that do not exist yet (one
     per name, existing destination tags reused by provenance or name), and the post-tag links;
     returns the posts written by this run."""
-    site = Site(spark, root, config)
+    site = Site(spark, root, config, out)
     table = site.source_table("content")
     posts = blog_posts_from_articles(site)
-    post_cols = posts.drop("tag_names")
+    finished = article_post_body_rows(site, mirror).select("article_id", "body")
+    post_cols = posts.drop("tag_names").join(finished, "article_id", "left")
     written = load_rows(site, post_cols, f"{out}/blog_posts", "article_id", "blog.post", table)
     schema = StructType([StructField("id", LongType()), *post_cols.schema.fields,
                          *PROVENANCE.fields])
-    loaded = _loaded(site, f"{out}/blog_posts", schema, table).select(
-        F.col("id").alias("post_id"), "article_id")
+    loaded = _loaded(site, f"{out}/blog_posts", schema, table)
+    to_url = destination_post_url(F.col("name"), F.col("id"), F.col("language"), config)
+    pairs = loaded.join(article_sef_urls(site).select("article_id", F.col("url").alias("sef_url")), "article_id").select(
+        *_url_pairs("blog", F.lit(3 << 40) + F.col("article_id"), F.col("sef_url"), to_url, True, config.run_id))
+    append_missing(spark, pairs.where(F.col("from_url").isNotNull()), f"{out}/url_map", ["kind", "seq", "from_url"])
+    loaded = loaded.select(F.col("id").alias("post_id"), "article_id")
     # Each source tag of a loaded post has its destination tag: kept from an earlier run,
     # reused by name, or new (see blog_tags_for_source_tags).  New tags are written for the
     # names the loaded posts use; posts link to the destination tags by source tag.
@@ -219,7 +226,7 @@ def load_forum_posts(spark: SparkSession, root: str, out: str, categories: DataF
     from sitewright.plans.forum import (destination_question_url, discussion_urls, forum_posts,
                                         forum_tag_rows, forum_tracks)
 
-    site = Site(spark, root, config)
+    site = Site(spark, root, config, out)
     table = site.source_table("discuss_posts")
     posts = forum_posts(site, categories)
     post_cols = posts.drop("parent_post_id")

@@ -16,7 +16,9 @@ from sitewright.sources.tables import Tables
 
 
 class Site:
-    def __init__(self, spark: SparkSession, root: str, config: MigrationConfig = DEFAULT_CONFIG):
+    def __init__(self, spark: SparkSession, root: str, config: MigrationConfig = DEFAULT_CONFIG,
+                 destination: str | None = None):
+        self.destination = destination  # folder of the tables that this run and earlier ones wrote
         self.spark = spark
         self.root = root
         self.config = config

@@ -98,3 +98,39 @@ def test_a_whole_run_then_the_same_run_again_adds_nothing(spark, tmp_path):
     assert counts["site_redirects"] > site.table("site_redirects").count()
     run.run_migration(spark, root, out)
     assert {t: spark.read.parquet(f"{out}/{t}").count() for t in tables} == counts
+
+
+def test_new_content_gets_the_authors_that_the_run_migrated(spark, tmp_path):
+    root, out = sf_dir("0.001"), str(tmp_path / "dest")
+    users.write_users(spark, root, out)
+    load.load_blog_entries(spark, root, out)
+    given = {r.user_id: r.target_partner_id for r in spark.read.parquet(f"{out}/user_partner_map").collect()}
+    author = {r.id: r.created_by for r in Site(spark, root).table("blog_entries").collect()}
+    posts = [r for r in spark.read.parquet(f"{out}/blog_posts").collect() if author[r.old_website_record_id] in given]
+    assert posts and all(r.author_partner_id == given[author[r.old_website_record_id]] for r in posts)
+
+
+def test_a_later_user_gets_a_partner_of_their_own(spark, tmp_path):
+    root, out = sf_dir("0.001"), str(tmp_path / "dest")
+    everybody = users.match_user_partner(spark, root).select("user_id", "partner_id")
+    users.write_users(spark, root, out, user_map=everybody)
+    # as if one decided user had not been there in the first run
+    kept = spark.read.parquet(f"{out}/user_partner_map")
+    first = kept.where("action = 'create'").agg(F.min("user_id")).first()[0]
+    again = str(tmp_path / "again")
+    kept.where(F.col("user_id") != first).write.parquet(f"{again}/user_partner_map")
+    users.write_users(spark, root, again, user_map=everybody)
+    partners = spark.read.parquet(f"{again}/partners")
+    assert partners.count() == partners.select("id").distinct().count() == kept.where("action = 'create'").count()
+
+
+def test_posts_from_articles_have_text_and_replace_their_old_addresses(spark, tmp_path):
+    root, out = sf_dir("0.001"), str(tmp_path / "dest")
+    written = load.load_article_blog_posts(spark, root, out)
+    texts = {r.id: r.introtext + r.fulltext for r in Site(spark, root).table("cms_content").collect()}
+    posts = written.collect()
+    assert posts and all(r.body for r in posts)
+    assert any(len(r.body) > len(texts[r.article_id]) > 0 for r in posts)
+    old = {r.article_id for r in articles.article_sef_url(spark, root).where("url is not null").collect()}
+    pairs = spark.read.parquet(f"{out}/url_map").where("redirect").collect()
+    assert {r.seq - (3 << 40) for r in pairs} == {r.article_id for r in posts if r.article_id in old}
