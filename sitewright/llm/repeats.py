@@ -25,6 +25,7 @@ LEAST = 200  # bytes that must repeat
 GRAM = 32  # bytes hashed at each place; a power of two
 TOGETHER = 1 << 20  # bytes in one suffix array, about
 CROWD = 4_000  # stretches with one anchor that a suffix array takes; others are counted run by run
+PACKED = 7  # signs of nine bits in one number
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 BYTE_CODES = np.random.default_rng(1).integers(1, 2**63, 256, np.uint64)
 PLACE_BITS = np.uint64(28)
@@ -39,10 +40,8 @@ def _powers(count: int, factor: int) -> np.ndarray:
 def run_hashes(text: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` bytes (a power of two) from each place on."""
     codes, size = BYTE_CODES[text], 1
-    factor = FACTOR
     while size < length:
-        codes = codes[:-size] * factor + codes[size:]
-        factor = factor * factor * np.uint64(3)
+        codes = codes[:-size] * (FACTOR + np.uint64(2 * size)) + codes[size:]
         codes ^= codes >> np.uint64(31)
         size *= 2
     return codes * FACTOR
@@ -74,33 +73,67 @@ def stretches(raw: bytes, least: int = LEAST) -> tuple[np.ndarray, ...]:
     return grams[anchors[first]].view(np.int64), whole.view(np.int64), first, last
 
 
-def suffix_array(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Signs of all texts (each ends with a sign of its own), suffix array, common-prefix lengths of
-    neighbouring suffixes, and the sign before each suffix."""
-    signs = np.concatenate([x for n, text in enumerate(texts)
-                            for x in (np.frombuffer(text, np.uint8).astype(np.int64), [256 + n])])
+def merged(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans in order of ``first``, with those that touch joined."""
+    if not len(first):
+        return first, end
+    reached = np.maximum.accumulate(end)
+    apart = np.flatnonzero(first[1:] > reached[:-1])
+    return first[np.concatenate([[0], apart + 1])], reached[np.concatenate([apart, [len(end) - 1]])]
+
+
+def own_keys(doc_id: int, places: np.ndarray) -> np.ndarray:
+    """A key for each place of a document that practically no anchor has."""
+    return ((places.astype(np.uint64) + BYTE_CODES[7]) * FACTOR ^ np.uint64(doc_id % 2**64) * BYTE_CODES[9]).view(np.int64)
+
+
+def suffix_array(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Suffix array of all texts (each ends with the sign 256), the common-prefix lengths of
+    neighbouring suffixes inside their texts, and the sign before each suffix.
+
+    Ranks by the first ``PACKED`` signs come from one sort.  Each further round doubles the signs
+    that ranks tell apart, and sorts only suffixes whose rank is not theirs alone.
+    """
+    signs = np.concatenate([x for text in texts for x in (np.frombuffer(text, np.uint8).astype(np.int64), [256])])
     count, longest = len(signs), max(map(len, texts)) + 1
-    after = lambda values, distance: np.concatenate([values[distance:], np.zeros(min(distance, count), values.dtype)])
-    ranks, reach = [signs], 1
+    after = lambda values, distance: np.concatenate([values[distance:], np.full(min(distance, count), -1)])
+    key = np.zeros(count, np.int64)
+    for place in range(PACKED):
+        key = key << 9 | np.maximum(after(signs, place), 0)
+    order = np.argsort(key)
+    first = np.concatenate([[True], np.diff(key[order]) != 0])
+    rank = np.empty(count, np.int64)  # of the first suffix that begins alike
+    rank[order] = np.maximum.accumulate(np.where(first, np.arange(count), 0))
+    ranks, reach = [(PACKED, rank)], PACKED
     while reach < longest:
-        key = ranks[-1] * (int(ranks[-1].max()) + 1) + after(ranks[-1], reach)
-        ranks.append(np.unique(key, return_inverse=True)[1])
+        shared = np.flatnonzero(np.bincount(rank, minlength=count)[rank] > 1)
+        key = rank[shared] * (count + 1) + after(rank, reach)[shared] + 1
+        inside = np.argsort(key)
+        key, shared = key[inside], shared[inside]
+        old, places = rank[shared], np.arange(len(shared))
+        start = np.maximum.accumulate(np.where(np.diff(old, prepend=-1) != 0, places, 0))
+        begin = np.maximum.accumulate(np.where(np.diff(key, prepend=-1) != 0, places, 0))
+        rank = rank.copy()
+        rank[shared] = old + begin - start
         reach *= 2
-    order = np.argsort(ranks[-1], kind="stable")
+        ranks.append((reach, rank))
+    order = np.argsort(rank, kind="stable")
     a, b, common = order[:-1], order[1:], np.zeros(count - 1, np.int64)
-    for level in range(len(ranks) - 1, -1, -1):
+    for length, level in [*reversed(ranks), *[(1, signs)] * (PACKED - 1)]:
         x, y = a + common, b + common
         inside = np.maximum(x, y) < count
-        common += (inside & (ranks[level][np.minimum(x, count - 1)] == ranks[level][np.minimum(y, count - 1)])).astype(np.int64) << level
-    before = np.concatenate([[-1], signs[:-1]])
-    return signs, order, common, before[order]
+        common += length * (inside & (level[np.minimum(x, count - 1)] == level[np.minimum(y, count - 1)]))
+    ends = np.flatnonzero(signs == 256)
+    left = ends[np.searchsorted(ends, np.arange(count))] - np.arange(count)
+    common = np.minimum(common, np.minimum(left[a], left[b]))
+    return order, common, np.concatenate([[256], signs[:-1]])[order]
 
 
 def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, np.ndarray]]:
     """Length and all places (in the joined texts, one sign between two) of every maximal repeat of
     ``least`` bytes or more."""
-    _, order, common, before = suffix_array(texts)
-    changes = np.concatenate([[0], np.cumsum((before[1:] != before[:-1]) | (before[1:] >= 256))])
+    order, common, before = suffix_array(texts)
+    changes = np.concatenate([[0], np.cumsum((before[1:] != before[:-1]) | (before[1:] == 256))])
     alike = np.concatenate([[False], common >= least, [False]])
     borders = np.flatnonzero(alike[1:] != alike[:-1])
     for start, end in zip(borders[::2].tolist(), borders[1::2].tolist()):
@@ -125,13 +158,15 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
 
         def found() -> pa.RecordBatch:
             starts = np.cumsum([0] + [len(row[3]) + 1 for row in held])
-            spans = [np.zeros((3, 0), np.int64)]
-            docs, firsts = (np.array([row[n] for row in held], np.int64) for n in (1, 2))
-            for length, places in maximal_repeats([row[3] for row in held], LEAST):
-                owner = np.searchsorted(starts, places, side="right") - 1
-                begin = firsts[owner] + places - starts[owner]
-                spans.append(np.stack([docs[owner], begin, begin + length]))
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(np.concatenate(spans, 1), axis=1)], ["doc_id", "first", "end"])
+            repeats = list(maximal_repeats([row[3] for row in held], LEAST))
+            places = np.concatenate([np.zeros(0, np.int64), *(places for _, places in repeats)])
+            ends = places + np.repeat(np.array([length for length, _ in repeats], np.int64), [len(p) for _, p in repeats])
+            inside = np.argsort(places)
+            begin, end = merged(places[inside], ends[inside])
+            owner = np.searchsorted(starts, begin, side="right") - 1
+            docs, firsts = (np.array([row[n] for row in held], np.int64)[owner] for n in (1, 2))
+            moved = firsts - starts[owner]
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (docs, begin + moved, end + moved)], ["doc_id", "first", "end"])
 
         for batch in batches:
             for row in zip(*(batch.column(n).to_pylist() for n in ("anchor", "doc_id", "first", "bytes"))):
@@ -171,32 +206,41 @@ def find_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         for batch in batches:
             for doc_id, raw in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
                 anchor, whole, first, last = stretches(raw)
-                if len(anchor):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchor), pa.array(whole), pa.array(np.full(len(anchor), doc_id)),
-                         pa.array(first.astype(np.int32)), pa.array((last - first).astype(np.int16))],
-                        ["anchor", "whole", "doc_id", "first", "more"])
-
-    rows = docs.mapInArrow(anchors, "anchor bigint, whole bigint, doc_id bigint, first int, more smallint")
+                if not len(anchor):
+                    continue
+                # equal stretches of one document are settled here, and leave one row for all
+                _, one, of, copies = np.unique(np.stack([anchor, whole]), axis=1, return_index=True,
+                                               return_inverse=True, return_counts=True)
+                again = np.flatnonzero(copies[of.ravel()] > 1)
+                begin, end = merged(first[again], last[again] + LEAST)
+                columns = ((np.concatenate([anchor[one], own_keys(doc_id, begin)]), pa.int64()),
+                           (np.concatenate([whole[one], begin]), pa.int64()),
+                           (np.full(len(one) + len(begin), doc_id), pa.int64()),
+                           (np.concatenate([first[one], begin]), pa.int32()),
+                           (np.concatenate([last[one] - first[one] + LEAST, end - begin]), pa.int32()),
+                           (np.arange(len(one) + len(begin)) >= len(one), pa.bool_()))
+                yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in columns],
+                                                 ["anchor", "whole", "doc_id", "first", "length", "settled"])
+
+    rows = docs.mapInArrow(anchors, "anchor bigint, whole bigint, doc_id bigint, first int, length int, settled boolean")
     same_anchor, same_whole = Window.partitionBy("anchor"), Window.partitionBy("anchor", "whole")
     marked = (rows.withColumn("copies", F.count("*").over(same_whole))
               .withColumn("number", F.row_number().over(same_whole.orderBy("doc_id", "first")))
-              .withColumn("crowd", F.count("*").over(same_anchor)).where("crowd > 1")
+              .withColumn("crowd", F.count_if(F.col("number") == 1).over(same_anchor))
               # one copy of each stretch is compared with the anchor's other stretches
-              .withColumn("compare", F.expr("number = 1 and crowd > copies"))
-              .where("copies > 1 or compare"))
+              .withColumn("compare", F.expr("number = 1 and crowd > 1"))
+              .where("copies > 1 or compare or settled"))
     by_doc = marked.groupBy("doc_id").agg(F.collect_list(F.struct(
-        "anchor", "first", "more", "compare", (F.col("copies") > 1).alias("whole"),
+        "anchor", "first", "length", "compare", F.expr("copies > 1 or settled").alias("whole"),
         (F.col("crowd") > CROWD).alias("crowded"))).alias("marks"))
     touched = materialise(docs.join(by_doc, "doc_id"), "touched")
 
     marks = touched.select("doc_id", F.encode("text", "UTF-8").alias("raw"), F.explode("marks").alias("m"))
-    length = F.col("m.more") + LEAST
     whole = marks.where("m.whole").select("doc_id", F.col("m.first").cast("bigint").alias("first"),
-                                          (F.col("m.first") + length).cast("bigint").alias("end"))
+                                          (F.col("m.first") + F.col("m.length")).cast("bigint").alias("end"))
     pieces = marks.where("m.compare").select(
         "m.anchor", "doc_id", F.col("m.first").cast("bigint").alias("first"),
-        F.substring("raw", F.col("m.first") + 1, length).alias("bytes"), "m.crowded")
+        F.substring("raw", F.col("m.first") + 1, F.col("m.length")).alias("bytes"), "m.crowded")
     spans = whole.union(repeated_spans(pieces.where("not crowded").drop("crowded")))
     crowded = pieces.where("crowded")
     return touched.select("doc_id", "text"), spans if crowded.isEmpty() else spans.union(counted_spans(crowded))
