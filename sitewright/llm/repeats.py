@@ -87,9 +87,10 @@ def own_keys(doc_id: int, places: np.ndarray) -> np.ndarray:
     return ((places.astype(np.uint64) + BYTE_CODES[7]) * FACTOR ^ np.uint64(doc_id % 2**64) * BYTE_CODES[9]).view(np.int64)
 
 
-def suffix_array(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def suffix_array(texts: list[bytes], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Suffix array of all texts (each ends with the sign 256), the common-prefix lengths of
-    neighbouring suffixes inside their texts, and the sign before each suffix.
+    neighbouring suffixes inside their texts (0 for those surely below ``least``), and the sign
+    before each suffix.
 
     Ranks by the first ``PACKED`` signs come from one sort.  Each further round doubles the signs
     that ranks tell apart, and sorts only suffixes whose rank is not theirs alone.
@@ -118,21 +119,24 @@ def suffix_array(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
         reach *= 2
         ranks.append((reach, rank))
     order = np.argsort(rank, kind="stable")
-    a, b, common = order[:-1], order[1:], np.zeros(count - 1, np.int64)
+    begin = next((level for length, level in reversed(ranks) if length <= least), signs)
+    near = np.flatnonzero(begin[order[:-1]] == begin[order[1:]])
+    a, b, common = order[near], order[near + 1], np.zeros(len(near), np.int64)
     for length, level in [*reversed(ranks), *[(1, signs)] * (PACKED - 1)]:
         x, y = a + common, b + common
         inside = np.maximum(x, y) < count
         common += length * (inside & (level[np.minimum(x, count - 1)] == level[np.minimum(y, count - 1)]))
     ends = np.flatnonzero(signs == 256)
-    left = ends[np.searchsorted(ends, np.arange(count))] - np.arange(count)
-    common = np.minimum(common, np.minimum(left[a], left[b]))
-    return order, common, np.concatenate([[256], signs[:-1]])[order]
+    left = lambda places: ends[np.searchsorted(ends, places)] - places
+    lengths = np.zeros(count - 1, np.int64)
+    lengths[near] = np.minimum(common, np.minimum(left(a), left(b)))
+    return order, lengths, np.concatenate([[256], signs[:-1]])[order]
 
 
 def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, np.ndarray]]:
     """Length and all places (in the joined texts, one sign between two) of every maximal repeat of
     ``least`` bytes or more."""
-    order, common, before = suffix_array(texts)
+    order, common, before = suffix_array(texts, least)
     changes = np.concatenate([[0], np.cumsum((before[1:] != before[:-1]) | (before[1:] == 256))])
     alike = np.concatenate([[False], common >= least, [False]])
     borders = np.flatnonzero(alike[1:] != alike[:-1])
