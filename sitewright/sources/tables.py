@@ -81,6 +81,11 @@ SCHEMAS |= {
         ("id", L, False), ("kind", S, False), ("post_id", L, False), ("entry_id", L, False),
         ("user_id", L, False), ("value", I, False), ("text", S, False), ("mime", S, True),
         ("keywords", S, True), ("description", S, True), ("created", TS, False)),
+    # redirects written after a migration, and the new site's menus and forums
+    "moved_redirects": SCHEMAS["site_redirects"],
+    "site_sections": _schema(
+        ("id", L, False), ("kind", S, False), ("parent_id", L, False), ("name", S, False),
+        ("url", S, True), ("sequence", I, True), ("language", S, True)),
     # mirror of the old site's files
     "site_files": _schema(
         ("id", L, False), ("url", S, False), ("mimetype", S, True), ("content", T.BinaryType(), False)),
