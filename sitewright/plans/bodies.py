@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sitewright.config import DEFAULT_CONFIG, MigrationConfig
 from sitewright.functions.html import embed_video as embed_video_of
@@ -22,12 +23,13 @@ from sitewright.functions.params import blog_intro_image as blog_image_of
 from sitewright.functions.urls import (absolute_url, host, last_segment, link_kind, query_params,
                                        relative_url, url_path)
 from sitewright.operators.ids import assign_dense_ids
-from sitewright.operators.matching import untracked
+from sitewright.operators.matching import provenance_map, untracked
 from sitewright.plans.articles import (_ARTICLE_SEF_CTES, ARTICLE_INTRO_IMAGE_SQL,
                                       ARTICLE_SEF_URL_SQL, CLASSIFY_ARTICLES_SQL, PAGE_URL_SQL,
-                                      article_sef_urls, article_targets, page_urls)
+                                      article_languages, article_sef_urls, article_targets,
+                                      page_urls)
 from sitewright.plans.blog import (BLOG_INTRO_IMAGE_SQL, BLOG_POST_URL_SQL, EASYBLOG_URLS_SQL,
-                                  blog_post_urls, easyblog_url_rows)
+                                  blog_post_urls, destination_post_url, easyblog_url_rows)
 from sitewright.plans.forum import forum_post_urls
 from sitewright.plans.serving import redirects_to_create
 from sitewright.plans.site import Site
@@ -220,12 +222,35 @@ def url_map_rows(spark: SparkSession, root: str,
 
 # ---------------------------------------------------------------- rewriting
 
+def article_addresses(site: Site) -> DataFrame:
+    """article_id, address: where each migrated article is on the new site, as a page or as a blog
+    post that an earlier run tracked or that the site's destination holds."""
+    from sitewright.plans.load import PROVENANCE, read_table
+
+    cfg, table = site.config, site.source_table("content")
+    pages = page_urls(site).join(article_targets(site).where("target = 'page'"), "article_id", "left_semi") \
+        .select("article_id", F.col("sef_url").alias("address"))
+    posts = provenance_map(site.table("migration_tracks"), cfg.site_url, table, "blog.post") \
+        .select(F.col("record_id").alias("article_id"), F.col("target_id").alias("post_id"))
+    loaded = site.destination and read_table(site.spark, f"{site.destination}/blog_posts",
+                                             StructType([StructField("id", LongType()), *PROVENANCE.fields]))
+    if loaded:
+        written = loaded.where((F.col("old_website") == cfg.site_url) & (F.col("old_website_model") == table)) \
+            .select(F.col("old_website_record_id").alias("article_id"), F.col("id").alias("post_id"))
+        posts = posts.unionByName(written.join(posts, "article_id", "left_anti"))
+    texts = site.table("cms_content").select(F.col("id").alias("article_id"), "title") \
+        .join(article_languages(site).select("article_id", "lang"), "article_id", "left")
+    address = destination_post_url(F.col("title"), F.col("post_id"), F.col("lang"), cfg)
+    return pages.unionByName(posts.join(pages, "article_id", "left_anti").join(texts, "article_id")
+                             .select("article_id", address.alias("address")))
+
+
 def href_targets(site: Site, bodies: DataFrame, urls: DataFrame) -> DataFrame:
     """source, item_id → map(href → new URL or null) for the internal links of each body.
 
-    Old article links are first turned into the article's friendly URL; the relative URL is
-    then looked up in the URL map (first pair by seq); no pair means the link loses its
-    target.
+    A link that names an article by its id leads to that article's new address.  Any other is
+    looked up in the URL map (first pair by seq), old article links by the article's friendly
+    URL.  A link that neither finds loses its target.
     """
     links = link_inventory(site, bodies).where((F.col("tag") == "a") & (F.col("kind") == "internal")) \
         .select("source", "item_id", "url", "relative").distinct()
@@ -234,7 +259,8 @@ def href_targets(site: Site, bodies: DataFrame, urls: DataFrame) -> DataFrame:
         F.min_by("to_url", "seq").alias("to_url"))
     resolved = links.join(sef, "relative", "left") \
         .withColumn("lookup", F.coalesce(F.col("new_url"), F.col("relative"))) \
-        .join(first, "lookup", "left")
+        .join(first, "lookup", "left").join(article_addresses(site), "article_id", "left") \
+        .withColumn("to_url", F.coalesce("address", "to_url"))
     return resolved.groupBy("source", "item_id").agg(
         F.map_from_entries(F.collect_list(F.struct("url", "to_url"))).alias("href_map"))
 
@@ -392,8 +418,11 @@ def finish(site: Site, categories: DataFrame | None = None,
 
 def finish_links_and_redirects(spark: SparkSession, root: str,
                                config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Rewritten bodies of the finishing step (the redirects come from :func:`finish`)."""
-    return finish(Site(spark, root, config)).bodies
+    """What the finishing step writes: bodies with their links rewritten (``source``, ``item_id``,
+    ``html``), and the 301s still missing (``source`` 'redirect', ``url_from``, ``url_to``)."""
+    done = finish(Site(spark, root, config))
+    return done.bodies.unionByName(done.redirects.select(F.lit("redirect").alias("source"), "url_from", "url_to"),
+                                   allowMissingColumns=True)
 
 
 def write_finish(spark: SparkSession, root: str, out: str,
@@ -411,7 +440,7 @@ def write_finish(spark: SparkSession, root: str, out: str,
     from sitewright.plans.serving import append_redirects
     from sitewright.sources.tables import schema_of
 
-    site = Site(spark, root, config)
+    site = Site(spark, root, config, out)
     pairs = read_table(spark, f"{out}/url_map", URL_MAP_SCHEMA)
     if pairs is not None:
         pairs = pairs.where(F.col("migration_id") == config.run_id)

@@ -56,9 +56,11 @@ def test_rewrite_hrefs_equals_a_python_rewrite(spark, folder):
     site = Site(spark, root)
     texts = bodies.content_bodies(site, with_posts=True)
     links = bodies.link_inventory(site, texts).where("tag = 'a' and kind = 'internal'").collect()
-    sef = {r.relative: r.new_url for r in bodies.article_link_targets(
-        site, spark.createDataFrame([(r.relative,) for r in links] or [("",)], "relative string"))
-        .collect()}
+    named = bodies.article_link_targets(
+        site, spark.createDataFrame([(r.relative,) for r in links] or [("",)], "relative string")).collect()
+    sef = {r.relative: r.new_url for r in named}
+    address = {r.article_id: r.address for r in bodies.article_addresses(site).collect()}
+    moved = {r.relative: address[r.article_id] for r in named if address.get(r.article_id)}
     first: dict[str, tuple[int, str]] = {}
     for r in bodies.url_map(site).collect():
         if r.from_url not in first or r.seq < first[r.from_url][0]:
@@ -67,19 +69,28 @@ def test_rewrite_hrefs_equals_a_python_rewrite(spark, folder):
     for r in links:
         lookup = sef.get(r.relative) or r.relative
         hit = first.get(lookup)
-        targets.setdefault((r.source, r.item_id), {})[r.url] = hit[1] if hit else None
+        targets.setdefault((r.source, r.item_id), {})[r.url] = moved.get(r.relative, hit[1] if hit else None)
     before = {(r.source, r.item_id): r.html for r in texts.collect()}
     want = {k: rewrite_in_python(html, targets.get(k, {})) for k, html in before.items()}
     got = {(r.source, r.item_id): r.html for r in bodies.rewrite_hrefs(spark, root).collect()}
     assert got.keys() == want.keys()
     wrong = [k for k in want if got[k] != want[k]]
     assert not wrong, (len(wrong), wrong[:3])
+    # A link to an article that became a page never loses its target.
+    pages = {r.article_id for r in bodies.article_targets(site).where("target = 'page'").collect()}
+    assert {r.relative for r in named if r.article_id in pages} <= moved.keys()
     # The check is not empty: some links were rewritten and some lost their target.
     assert any(want[k] != before[k] for k in want)
     assert any(v is None for t in targets.values() for v in t.values())
     assert any(v is not None for t in targets.values() for v in t.values())
 
 
+def test_finishing_gives_bodies_and_missing_redirects(spark):
+    root = os.path.join(data_root(), "sf0.001")
+    kinds = {r.source: r["count"] for r in bodies.finish_links_and_redirects(spark, root).groupBy("source").count().collect()}
+    assert set(kinds) == {"intro", "full", "blog", "post", "redirect"}
+
+
 def test_bbcode_rendering_on_made_up_posts(spark):
     # Made-up forum bodies: every supported tag once, an HTML body and a missing body.
     body = ('[b]bold[/b] & <x>\nline2\n[code type="python"]a < b\nc[/code]'

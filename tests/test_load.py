@@ -134,3 +134,13 @@ def test_posts_from_articles_have_text_and_replace_their_old_addresses(spark, tm
     old = {r.article_id for r in articles.article_sef_url(spark, root).where("url is not null").collect()}
     pairs = spark.read.parquet(f"{out}/url_map").where("redirect").collect()
     assert {r.seq - (3 << 40) for r in pairs} == {r.article_id for r in posts if r.article_id in old}
+
+
+def test_links_to_articles_find_the_posts_that_the_run_wrote(spark, tmp_path):
+    from sitewright.config import DEFAULT_CONFIG
+    from sitewright.plans.bodies import article_addresses
+
+    root, out = sf_dir("0.001"), str(tmp_path / "dest")
+    written = {r.article_id: r.id for r in load.load_article_blog_posts(spark, root, out).collect()}
+    address = {r.article_id: r.address for r in article_addresses(Site(spark, root, DEFAULT_CONFIG, out)).collect()}
+    assert written and all(address[article].endswith(f"-{post}") for article, post in written.items())
