@@ -3,9 +3,11 @@
 A graph links every vector to its nearest ones found so far.  It starts from groups of vectors on
 the same side of random planes; then each vector's neighbours are compared with each other, as
 a neighbour's neighbour is likely to be near too.  Edges above the threshold give components.  A
-vector with more links than its list can hold lies in a component with all of them, so there
-the lists are enlarged to the whole component, compared block by block.  A sample of vectors is
-compared with all others to audit how many links were found; too few call for another round.
+list may be full of links and yet not hold all: every group that is compared therefore also tells
+which of its vectors links join, however short the lists are, and a full list gets as much room
+again for the nearest vectors that links did not reach.  Links are counted inside each component,
+block by block.  A sample of vectors is compared with all others to audit how many links were
+found; too few call for another round.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ BLOCK = 1_000  # vectors of a component compared with as many others in one task
 AUDITED = 500  # vectors compared with all others
 LEAST_RECALL = 0.98
 MOST_ROUNDS = 12
+# The nearest vectors found; ``apart``: no links joined the two where they were compared.  Rows without
+# a cosine say that links join ``id`` to ``other``.
+GRAPH = "id bigint, other bigint, cosine double, apart boolean"
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -47,8 +52,19 @@ def in_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], dict[
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
-def nearest(rows: DataFrame) -> DataFrame:
-    """id, other, cosine: the nearest vectors of each one inside its group (column ``part``).
+def joined(near: np.ndarray) -> np.ndarray:
+    """For each row of the symmetric matrix ``near``: the first row that links reach."""
+    reach = np.arange(len(near))
+    while True:
+        least = np.minimum(reach, np.where(near, reach, len(near)).min(1))
+        least = least[least]
+        if (least == reach).all():
+            return reach
+        reach = least
+
+
+def nearest(rows: DataFrame, threshold: float) -> DataFrame:
+    """The graph of the nearest vectors of each one inside its group (column ``part``).
 
     Groups go to tasks whole and in order, so that one pass over a partition serves them all.
     """
@@ -58,7 +74,22 @@ def nearest(rows: DataFrame) -> DataFrame:
         np.fill_diagonal(cosine, -2)
         count = min(NEIGHBOURS, len(ids) - 1)
         order = np.argpartition(-cosine, count - 1, axis=1)[:, :count] if count else np.zeros((len(ids), 0), int)
-        return np.repeat(ids, count), ids[order].ravel(), np.take_along_axis(cosine, order, 1).ravel()
+        near = cosine >= threshold
+        if not near.any():
+            return (np.repeat(ids, count), ids[order].ravel(), np.take_along_axis(cosine, order, 1).ravel(),
+                    np.ones(order.size, bool))
+        reach = joined(near)
+        a, b = np.repeat(np.arange(len(ids)), count), order.ravel()
+        full = np.flatnonzero(near.sum(1) >= NEIGHBOURS)
+        if len(full):
+            free = np.where(reach[full][:, None] == reach, -2, cosine[full])
+            more = np.argpartition(-free, count - 1, axis=1)[:, :count]
+            row, place = np.nonzero(np.take_along_axis(free, more, 1) > -2)
+            a, b = np.append(a, full[row]), np.append(b, more[row, place])
+        moved = np.flatnonzero(reach != np.arange(len(ids)))
+        return (ids[np.append(a, moved)], ids[np.append(b, reach[moved])],
+                np.append(cosine[a, b], np.full(len(moved), np.nan)),
+                np.append(reach[a] != reach[b], np.zeros(len(moved), bool)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -66,7 +97,8 @@ def nearest(rows: DataFrame) -> DataFrame:
 
         def flush():
             columns = best(*(np.concatenate(x) for x in zip(*held)))
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "other", "cosine"])
+            return pa.RecordBatch.from_arrays([pa.array(c, from_pandas=True) for c in columns],
+                                              ["id", "other", "cosine", "apart"])
 
         for batch in batches:
             if not len(batch):
@@ -83,7 +115,7 @@ def nearest(rows: DataFrame) -> DataFrame:
             yield flush()
 
     return (rows.select("part", "id", "vector").repartition("part").sortWithinPartitions("part")
-            .mapInArrow(run, "id bigint, other bigint, cosine double"))
+            .mapInArrow(run, GRAPH))
 
 
 def dealt(rows: DataFrame, key: Column, seed: int) -> DataFrame:
@@ -112,20 +144,31 @@ def by_planes(vectors: DataFrame, count: int, width: int, seed: int) -> DataFram
     return dealt(sides, F.col("side"), seed).select("id", "part").join(vectors, "id")
 
 
-def improve(graph: DataFrame, vectors: DataFrame, seed: int) -> DataFrame:
+def improve(graph: DataFrame, vectors: DataFrame, seed: int, threshold: float) -> DataFrame:
     """Compare the neighbours of each vector, and those it is a neighbour of, with each other."""
+    graph = graph.where("cosine is not null")
     around = (graph.select(F.col("id").alias("centre"), F.col("other").alias("id"))
               .union(graph.select(F.col("other").alias("centre"), "id"))
               .union(graph.select(F.col("id").alias("centre"), "id")).distinct())
-    return nearest(dealt(around, F.col("centre"), seed).select("id", "part").join(vectors, "id"))
+    return nearest(dealt(around, F.col("centre"), seed).select("id", "part").join(vectors, "id"), threshold)
 
 
-def best_lists(found: DataFrame) -> DataFrame:
-    """The nearest ``NEIGHBOURS`` of each vector among all that were found."""
-    ranked = found.groupBy("id", "other").agg(F.max("cosine").alias("cosine")).groupBy("id").agg(
-        F.array_sort(F.collect_list(F.struct((-F.col("cosine")).alias("far"), "other"))).alias("all"))
-    return ranked.select("id", F.explode(F.slice("all", 1, NEIGHBOURS)).alias("edge")).select(
-        "id", "edge.other", (-F.col("edge.far")).alias("cosine"))
+def best_lists(found: DataFrame, threshold: float) -> DataFrame:
+    """The nearest ``NEIGHBOURS`` of each vector among all that were found, and what links join.
+
+    Where all of these are links, as many of the nearest vectors that links did not reach follow.
+    """
+    pairs = found.groupBy("id", "other", F.col("cosine").isNull().alias("joins")).agg(
+        F.max("cosine").alias("cosine"), F.min("apart").alias("apart"))
+    edge = F.struct((-F.col("cosine")).alias("far"), "other", "apart")
+    ranked = pairs.groupBy("id").agg(F.array_sort(F.collect_list(F.when(~F.col("joins"), edge))).alias("all"),
+                                     F.collect_list(F.when(F.col("joins"), edge)).alias("joined"))
+    full = F.get("all", F.lit(NEIGHBOURS - 1))["far"] <= -threshold
+    more = F.slice(F.filter("all", lambda x: x["apart"]), 1, NEIGHBOURS)
+    lists = F.slice("all", 1, NEIGHBOURS)
+    lists = F.when(full, F.array_union(lists, more)).otherwise(lists)
+    return ranked.select("id", F.explode(F.concat(lists, "joined")).alias("edge")).select(
+        "id", "edge.other", (-F.col("edge.far")).alias("cosine"), "edge.apart")
 
 
 def audit(placed: DataFrame, threshold: float) -> float:
@@ -191,13 +234,13 @@ def link_vectors(table: DataFrame, threshold: float = 0.95, id_column: str = "ve
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "distinct-vectors")
     count = vectors.count()
 
-    graph = spark.createDataFrame([], "id bigint, other bigint, cosine double")
+    graph = spark.createDataFrame([], GRAPH)
     plain = vectors.select("id", "vector")
     for number in range(MOST_ROUNDS):
-        found = graph.union(nearest(by_planes(plain, count, width, number)))
-        graph = materialise(best_lists(found), "neighbours")
-        graph = materialise(best_lists(graph.union(improve(graph, plain, number))), "neighbours")
-        links = graph.where(F.col("cosine") >= threshold).select(F.col("id").alias("a"), F.col("other").alias("b"))
+        found = graph.union(nearest(by_planes(plain, count, width, number), threshold))
+        graph = materialise(best_lists(found, threshold), "neighbours")
+        graph = materialise(best_lists(graph.union(improve(graph, plain, number, threshold)), threshold), "neighbours")
+        links = graph.where(F.col("cosine").isNull() | (F.col("cosine") >= threshold)).select(F.col("id").alias("a"), F.col("other").alias("b"))
         placed = materialise(vectors.join(components(links), "id", "left").withColumn(
             "component", F.coalesce("component", "id")), "placed")
         if audit(placed, threshold) >= LEAST_RECALL:

@@ -46,3 +46,16 @@ def test_odd_vectors(spark, monkeypatch):
     assert rows(link_vectors(table)) == plain(vectors)
     assert link_vectors(table.limit(0)).count() == 0
     assert rows(link_vectors(table.where("vec_id = 3"))) == {(3, 0, 3, True)}
+
+
+def test_tight_groups_with_links_between_them(spark):
+    # each vector has more links inside its group than its list holds; links also join the two groups
+    random = np.random.default_rng(5)
+    a, b, *_ = np.linalg.qr(random.standard_normal((64, 2)))[0].T
+    centres = [a, 0.965 * a + (1 - 0.965 ** 2) ** 0.5 * b]
+    vectors = [(centre + 0.007 * random.standard_normal(64)).tolist() for centre in centres for _ in range(30)]
+    vectors = dict(enumerate(vectors + random.standard_normal((50, 64)).tolist()))
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    expected = plain(vectors)
+    assert {component for i, _, component, _ in expected if i < 60} == {0}
+    assert rows(link_vectors(table)) == expected
