@@ -6,12 +6,13 @@ a neighbour's neighbour is likely to be near too.  Edges above the threshold giv
 list may be full of links and yet not hold all: every group that is compared therefore also tells
 which of its vectors links join, however short the lists are, and a full list gets as much room
 again for the nearest vectors that links did not reach.  Links are counted inside each component,
-block by block.  A sample of vectors is compared with all others to audit how many links were
-found; too few call for another round.
+block by block.  A sample of vectors is compared with all others to audit which part of its links
+each one has; too little calls for another round.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 
@@ -28,8 +29,7 @@ PLANES = 8  # divisions by random planes in each round
 GROUP = 256  # vectors in a group, about; larger groups are dealt out in parts
 BLOCK = 1_000  # vectors of a component compared with as many others in one task
 AUDITED = 500  # vectors compared with all others
-LEAST_RECALL = 0.98
-MOST_ROUNDS = 12
+LEAST_RECALL = 0.98  # mean over the audited vectors that have links
 # The nearest vectors found; ``apart``: no links joined the two where they were compared.  Rows without
 # a cosine say that links join ``id`` to ``other``.
 GRAPH = "id bigint, other bigint, cosine double, apart boolean"
@@ -171,27 +171,35 @@ def best_lists(found: DataFrame, threshold: float) -> DataFrame:
         "id", "edge.other", (-F.col("edge.far")).alias("cosine"), "edge.apart")
 
 
-def audit(placed: DataFrame, threshold: float) -> float:
-    """Part of the links of a sample of vectors whose ends are in one component."""
-    sample = placed.orderBy(F.xxhash64("id"), "id").limit(AUDITED).select("id", "component", "vector").toArrow().combine_chunks()
-    if not len(sample):
-        return 1.0
+def audit(placed: DataFrame, threshold: float, seed: int) -> tuple[float, DataFrame]:
+    """Part of a vector's links whose ends are in one component, and graph rows for the others.
+
+    The part is the mean over a sample of vectors, so that large components count no more than
+    their members do.
+    """
+    sample = (placed.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(AUDITED)
+              .select("id", "component", "vector").toArrow().combine_chunks())
     ids, places = sample["id"].to_numpy(), sample["component"].to_numpy()
-    unit = unit_rows(sample["vector"].combine_chunks())
+    unit = unit_rows(sample["vector"].combine_chunks()) if len(sample) else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = together = 0
         for batch in batches:
             if len(batch):
                 near = unit_rows(batch.column(2)) @ unit.T >= threshold
                 near &= batch.column(0).to_numpy()[:, None] != ids
-                links += int(near.sum())
-                together += int((near & (batch.column(1).to_numpy()[:, None] == places)).sum())
-        yield pa.RecordBatch.from_arrays([pa.array([links]), pa.array([together])], ["links", "together"])
+                row, asked = np.nonzero(near)
+                reached, n = np.unique(np.stack([asked, batch.column(1).to_numpy()[row]]), axis=1, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids[reached[0]], places[reached[0]], reached[1], n)],
+                                                 ["id", "own", "component", "n"])
 
-    total = placed.select("id", "component", "vector").mapInArrow(run, "links bigint, together bigint").agg(
-        F.sum("links").alias("links"), F.sum("together").alias("together")).first()
-    return total.together / total.links if total.links else 1.0
+    links = materialise(placed.select("id", "component", "vector").mapInArrow(
+        run, "id bigint, own bigint, component bigint, n bigint"), "audited")
+    apart = F.col("own") != F.col("component")
+    recall = links.groupBy("id").agg((F.sum(F.when(apart, 0).otherwise(F.col("n"))) / F.sum("n")).alias("part")).agg(
+        F.avg("part").alias("recall")).first().recall
+    missed = links.where(apart).select(F.col("own").alias("id"), F.col("component").alias("other"),
+                                       F.lit(None).cast("double").alias("cosine"), F.lit(False).alias("apart")).distinct()
+    return 1.0 if recall is None else recall, missed
 
 
 def count_links(placed: DataFrame, threshold: float) -> DataFrame:
@@ -236,15 +244,25 @@ def link_vectors(table: DataFrame, threshold: float = 0.95, id_column: str = "ve
 
     graph = spark.createDataFrame([], GRAPH)
     plain = vectors.select("id", "vector")
-    for number in range(MOST_ROUNDS):
+
+    def place(graph: DataFrame) -> DataFrame:
+        links = graph.where(F.col("cosine").isNull() | (F.col("cosine") >= threshold)).select(
+            F.col("id").alias("a"), F.col("other").alias("b"))
+        return materialise(vectors.join(components(links), "id", "left").withColumn(
+            "component", F.coalesce("component", "id")), "placed")
+
+    # every audit that fails joins components by the links it missed, so the rounds come to an end
+    for number in itertools.count():
         found = graph.union(nearest(by_planes(plain, count, width, number), threshold))
         graph = materialise(best_lists(found, threshold), "neighbours")
         graph = materialise(best_lists(graph.union(improve(graph, plain, number, threshold)), threshold), "neighbours")
-        links = graph.where(F.col("cosine").isNull() | (F.col("cosine") >= threshold)).select(F.col("id").alias("a"), F.col("other").alias("b"))
-        placed = materialise(vectors.join(components(links), "id", "left").withColumn(
-            "component", F.coalesce("component", "id")), "placed")
-        if audit(placed, threshold) >= LEAST_RECALL:
+        placed = place(graph)
+        recall, missed = audit(placed, threshold, number)
+        graph = graph.union(missed)
+        if recall >= LEAST_RECALL:
             break
+    if recall < 1:
+        placed = place(graph)
 
     counted = placed.join(count_links(placed, threshold), "id", "left").select(
         "digest", "component", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))

@@ -59,3 +59,16 @@ def test_tight_groups_with_links_between_them(spark):
     expected = plain(vectors)
     assert {component for i, _, component, _ in expected if i < 60} == {0}
     assert rows(link_vectors(table)) == expected
+
+
+def test_pairs_beside_a_large_group(spark, monkeypatch):
+    # the group brings 99 % of all links; small groups of compared vectors miss many of the pairs at first
+    monkeypatch.setattr(embedding_duplicates, "GROUP", 4)
+    monkeypatch.setattr(embedding_duplicates, "PLANES", 1)
+    random = np.random.default_rng(6)
+    centre, others = random.standard_normal(64), random.standard_normal((50, 64))
+    vectors = [centre + 0.05 * random.standard_normal(64) for _ in range(100)]
+    vectors += [vector + 0.2 * random.standard_normal(64) for vector in others for _ in range(2)]
+    vectors = {i: vector.tolist() for i, vector in enumerate(vectors)}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    assert rows(link_vectors(table)) == plain(vectors)
