@@ -2,7 +2,7 @@
 
 The standard library's parser streams each page's events; block tags end a line.  Menus, adverts
 and other furniture have little text for their tags, an article much.  The ratio of every line is
-smoothed along the page, lines above a threshold are content, and the element that encloses
+smoothed along the page, lines above a threshold are content, and the element that encloses all
 the content gives the region whose lines are returned.
 """
 
@@ -31,10 +31,10 @@ FURNITURE_NAMES = re.compile(
     r"navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|"
     r"widget)(?:$|[\s_-])", re.IGNORECASE)
 CONTAINERS = frozenset("article body div html main section td".split())  # what can enclose an article
+WHOLE_TEXTS = frozenset(("article", "main"))  # all that they hold belongs together
 HEADERS_OF_TEXT = frozenset(("article", "main", "section"))  # their header belongs to the text
 ENDED_BY_BLOCK = frozenset(("p",))  # an open paragraph ends where the next block starts
 SPREAD = 1.0  # of the Gaussian window, in lines
-ENCLOSED = 0.8  # part of the content's text that the chosen element holds, at least
 
 
 class Lines(HTMLParser):
@@ -47,6 +47,7 @@ class Lines(HTMLParser):
         self.parts: list[str] = []
         self.tags = 0
         self.elements = 0
+        self.whole: set[int] = set()  # numbers of the elements that hold a whole text
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -72,6 +73,8 @@ class Lines(HTMLParser):
             tag not in ("html", "body", "article", "main") and bool(FURNITURE_NAMES.search(names))) or (
             tag == "header" and not any(name in HEADERS_OF_TEXT for name, _, _ in self.open))
         self.elements += 1
+        if tag in WHOLE_TEXTS:
+            self.whole.add(self.elements)
         self.open.append((tag, self.elements, furniture))
 
     def handle_startendtag(self, tag, attrs):
@@ -113,15 +116,10 @@ def main_text(html: str) -> str:
         return ""
     lengths = np.array([len(text) for text, _, _ in page.lines])
     chosen = content_lines(lengths, np.array([tags for _, tags, _ in page.lines]))
-    held: dict[int, int] = {}
-    for (_, _, path), length, content in zip(page.lines, lengths.tolist(), chosen):
-        for element in path if content else ():
-            held[element] = held.get(element, 0) + length
-    enough = ENCLOSED * lengths[chosen].sum()
+    around = set.intersection(*(set(path) for (_, _, path), content in zip(page.lines, chosen) if content))
     blocks = Counter(element for _, _, path in page.lines for element in path)
     # a container of one block is a paragraph, unless it is the page's only text
-    region = max((element for element, length in held.items()
-                  if length >= enough and blocks[element] > 1), default=None)
+    region = min(around & page.whole, default=max((e for e in around if blocks[e] > 1), default=None))
     return "\n".join(text for text, _, path in page.lines if region is None or region in path)
 
 

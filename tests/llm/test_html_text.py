@@ -23,6 +23,14 @@ def test_furniture_goes_and_the_article_stays():
     assert main_text(page) == f"Head & line\n{text}\nShort one. Same block here\n{text}"
 
 
+def test_an_article_in_sections_stays_whole():
+    text = PARAGRAPH.strip()
+    parts = f"<h1>Headline</h1><p>{text}</p><section>{f'<p>{text}</p>' * 12}</section><section><p>{text}</p></section>"
+    for tag in ("article", "div"):
+        page = f"<body><nav><a>Home</a></nav><{tag}>{parts}</{tag}><footer>Somebody</footer></body>"
+        assert main_text(page) == "\n".join(["Headline", *[text] * 14])
+
+
 def test_sample_pages_give_their_articles(spark):
     pages = {r.page_id: r for r in page_texts(spark, sf_dir("0.01")).collect()}
     for page in read_table(spark, sf_dir("0.01"), "pages").collect():
