@@ -4,8 +4,9 @@ A document's set holds its five-word shingles, hashed by one function; its sketc
 values.  Documents that retain the same value stand in that value's inverted list.  Two sets that
 are similar enough share many retained values, so each document needs to appear in the lists of
 its rarest values only: text that many documents have in common finds no partners.  Each list
-first compares its members with the most typical one; members that this leaves in different components
-are then compared with each other.  The union of two sketches estimates their similarity, and
+first compares its members with the most typical one, a long list also with one at random; members
+that this leaves in different components are then compared with each other, long lists block by
+block.  The union of two sketches estimates their similarity, and
 pairs that may pass are confirmed on the full sets.
 """
 
@@ -29,7 +30,8 @@ SKETCH = 48
 SHARED = 20
 # Estimates are off by 0.06 (standard deviation); pairs below this are not confirmed.
 LEAST_ESTIMATE = 0.45
-SHORT_LIST = 32  # members that are all compared with each other
+SHORT_LIST = 32  # members that are paired by a join; longer lists are compared in blocks
+BLOCK = 500  # members of a long list compared with as many others in one task
 MEMBERS = 2_000  # texts compared with one copy of a list's first member
 
 
@@ -104,8 +106,9 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     The texts that are compared with document ``a`` go to one task, behind a copy of ``a``; a long
     row of them is dealt out in parts, each with its own copy.
     """
-    dealt = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.ceil(
-        F.col("partners") / MEMBERS).cast("bigint"))) if "partners" in pairs.columns else pairs.withColumn("part", F.lit(0))
+    partners = pairs.groupBy("a").agg(F.count("*").alias("partners"))
+    dealt = pairs.join(partners, "a").withColumn("part", F.pmod(F.xxhash64("b"), F.ceil(
+        F.col("partners") / MEMBERS).cast("bigint")))
     roles = (dealt.select(F.col("b").alias("doc_id"), "a", "part", F.lit(1).alias("role"))
              .union(dealt.select(F.col("a").alias("doc_id"), "a", "part", F.lit(0).alias("role")).distinct()))
     texts = (docs.select("doc_id", "text").join(roles, "doc_id")
@@ -126,6 +129,52 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return texts.mapInArrow(compare, "a bigint, b bigint")
 
 
+def still_apart(lists: DataFrame, found: DataFrame) -> DataFrame:
+    """value, id, n, component, members: the lists whose members are in several components."""
+    placed = lists.join(found, "id", "left").select("value", "id", "n", F.coalesce("component", "id").alias("component"))
+    mixed = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                        F.count("*").alias("members")).where("low < high")
+    return materialise(placed.join(mixed.select("value", "members"), "value"), "apart")
+
+
+def pairs_in_blocks(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of each list, in different components, that share enough retained values.
+
+    Each task compares two blocks of a list, so only pairs that may pass become rows.
+    """
+    blocks = members.withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int")).withColumn(
+        "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    rows = (blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("value", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
+                    "block", "id", "n", "component").join(nodes.select("id", "sketch"), "id"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, n, component, block = (table[name].to_numpy() for name in ("id", "n", "component", "block"))
+        sketch = table["sketch"].combine_chunks()
+        sizes = sketch.value_lengths().to_numpy()
+        _, value, uses = np.unique(sketch.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(len(ids)), sizes)
+        first, second = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        shared = np.zeros((len(first), len(second)), np.float32)
+        place = (np.cumsum(uses > 1) - 1)[value]  # values that only one member retains are left out
+        held = uses[value] > 1
+        owner, place = owner[held], place[held]
+        for start in range(0, int((uses > 1).sum()), 4096):
+            now = (place >= start) & (place < start + 4096)
+            holds = np.zeros((len(ids), 4096), np.float32)
+            holds[owner[now], place[now] - start] = 1
+            shared += holds[first] @ holds[second].T
+        a, b = first[:, None], second[None, :]
+        near = ((shared >= LEAST_ESTIMATE * np.maximum(sizes[a], sizes[b])) & (component[a] != component[b])
+                & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])))
+        row, column = np.nonzero(near)
+        a, b = ids[first[row]], ids[second[column]]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return rows.groupBy("value", "x", "y").applyInArrow(compare, "a bigint, b bigint").distinct()
+
+
 def link_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every document of ``docs``.
 
@@ -148,20 +197,29 @@ def link_components(docs: DataFrame, percent: int = 75) -> DataFrame:
         "value", F.col("first.id").alias("a"), F.col("first.n").alias("first_n"))
     tried = materialise(estimated(lists.join(firsts, "value").where(f"id <> a and {fits}")
                                   .select("a", F.col("id").alias("b")).distinct(), nodes), "pairs")
-    partners = tried.groupBy("a").agg(F.count("*").alias("partners"))
-    links = materialise(confirmed(tried.join(partners, "a"), docs, percent), "links")
+    links = materialise(confirmed(tried, docs, percent), "links")
     found = components(links)
 
-    # members of a short list that are still apart
-    placed = (lists.join(found, "id", "left")
-              .select("value", "id", "n", F.coalesce("component", "id").alias("component")))
-    apart = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.count("*").alias("members")).where(f"low < high and members <= {SHORT_LIST}")
-    placed = materialise(placed.join(apart.select("value"), "value"), "apart")
-    other = placed.select("value", F.col("id").alias("a"), F.col("n").alias("first_n"), F.col("component").alias("other"))
-    rest = (placed.join(other, "value").where(f"id > a and component <> other and {fits}")
-            .select("a", F.col("id").alias("b")).distinct()
-            .join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
+    # each long list tries another member; lists of the same copies try different ones, so that
+    # few copies are left apart from all others
+    long = still_apart(lists, found).where(f"members > {SHORT_LIST}")
+    firsts = long.groupBy("value").agg(F.max(F.struct(F.xxhash64("value", "id").alias("order"), "id", "n", "component")).alias("first")).select(
+        "value", F.col("first.id").alias("a"), F.col("first.n").alias("first_n"), F.col("first.component").alias("other"))
+    again = materialise(estimated(long.join(firsts, "value").where(f"component <> other and {fits}")
+                                  .select("a", F.col("id").alias("b")).distinct(), nodes), "pairs")
+    more = materialise(confirmed(again, docs, percent), "links")
+    if not more.isEmpty():
+        links = links.union(more)
+        found = components(links)
+
+    # all members that are still apart
+    placed = still_apart(lists, found)
+    short = placed.where(f"members <= {SHORT_LIST}")
+    other = short.select("value", F.col("id").alias("a"), F.col("n").alias("first_n"), F.col("component").alias("other"))
+    rest = (short.join(other, "value").where(f"id > a and component <> other and {fits}")
+            .select("a", F.col("id").alias("b"))
+            .union(pairs_in_blocks(placed.where(f"members > {SHORT_LIST}"), nodes, percent)).distinct()
+            .join(tried.union(again).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
     rest = materialise(estimated(rest, nodes), "pairs")
     more = materialise(confirmed(rest, docs, percent), "links")
     if not more.isEmpty():

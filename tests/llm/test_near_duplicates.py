@@ -3,6 +3,7 @@
 import random
 import re
 
+from sitewright.llm import near_duplicates
 from sitewright.llm.near_duplicates import document_components, link_components
 from sitewright.llm.tables import read_table
 from tests.conftest import sf_dir
@@ -57,3 +58,19 @@ def test_odd_texts(spark):
     docs = spark.createDataFrame([(n, t, 1) for n, t in texts.items()], "doc_id long, text string, value int")
     assert rows(link_components(docs)) == plain(texts)
     assert link_components(docs.limit(0)).count() == 0
+
+
+def test_many_edited_copies_without_their_original(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 50, raising=False)  # lists of several blocks
+    rng = random.Random(4)
+    base = [f"word{rng.randrange(10_000)}" for _ in range(150)]
+    texts = {}
+    for number in range(160):  # copies edited in the same four places are similar enough, others are not
+        copy = list(base)
+        for place in range(10 + number % 4 * 7, 150, 36):
+            copy[place] = f"edit{rng.randrange(10**9)}"
+        texts[number] = " ".join(copy)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    expected = plain(texts)
+    assert {component for _, _, component, _ in expected} == {0, 1, 2, 3}
+    assert rows(link_components(docs)) == expected
