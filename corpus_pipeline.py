@@ -29,7 +29,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Of rows that repeat a document one stays, so that ids are unique from here on.
+    """
+    docs = docs.dropDuplicates(["doc_id"])
     kept = near_duplicates.link_components(docs).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 

@@ -36,3 +36,14 @@ def test_empty_documents(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = materialise(stage(spark, docs, root), "stage")
         assert docs.count() == 0
+
+
+def test_repeated_rows_count_once(spark):
+    root = sf_dir("0.001")
+    once = read_table(spark, root, "documents").limit(60)
+    results = []
+    for docs in (once, once.union(once)):
+        for _, stage in corpus_pipeline.STAGES[1:3]:
+            docs = materialise(stage(spark, docs, root), "stage")
+        results.append(sorted((r.doc_id, r.text) for r in docs.collect()))
+    assert results[0] == results[1] and any(text for _, text in results[0])
