@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,6 +29,7 @@ from sitewright.llm.tokens import PIECES, byte_letters, read_tokenizer, tokenize
 # Fillings tried at each branch, and branches looked at in all before the best packing so far stays.
 BRANCHES = 3
 SEARCH_STEPS = 200
+LONG_BLANKS = regex.compile(r"\s{10000,}")
 
 
 class Filling(NamedTuple):
@@ -147,6 +149,31 @@ def encoding(definition: str) -> tiktoken.Encoding:
     return _ENCODINGS[key]
 
 
+def encode_plain(bpe: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of ``text``, in which the strings of special tokens are plain text.
+
+    The library's split pattern fails on very long white space.  Such a run is one piece, but for
+    its last sign if more text follows, and is encoded without the pattern.
+    """
+    ids, end = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        border = run.end() - (run.end() < len(text))
+        ids += [bpe.encode_to_numpy(text[end:run.start()], disallowed_special=()),
+                np.array(bpe._encode_single_piece(run[0][:border - run.start()]), np.uint32)]
+        end = border
+    ids.append(bpe.encode_to_numpy(text[end:], disallowed_special=()))
+    return ids[0] if len(ids) == 1 else np.concatenate(ids)
+
+
+def encode_marked(bpe: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Ids of ``text``, in which the strings of special tokens stand for these tokens."""
+    if not LONG_BLANKS.search(text):
+        return bpe.encode_to_numpy(text, allowed_special="all")
+    marks = regex.split("(" + "|".join(map(regex.escape, bpe.special_tokens_set)) + ")", text)
+    return np.concatenate([np.array([bpe.encode_single_token(part)], np.uint32) if place % 2 else encode_plain(bpe, part)
+                           for place, part in enumerate(marks)])
+
+
 def pack_texts(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2,
                id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Pack every document's token ids, with ``end_id`` after them, into sequences of ``capacity``.
@@ -168,8 +195,7 @@ def pack_texts(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: in
         for batch in batches:
             rows, of_row = [], []
             for number, raw in enumerate(text_bytes(batch.column(1))):
-                ids = np.append(bpe.encode_to_numpy(raw.decode("utf-8", "replace"), allowed_special="all"),
-                                end_id).astype("<u4")
+                ids = np.append(encode_marked(bpe, raw.decode("utf-8", "replace")), end_id).astype("<u4")
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 for piece, (start, end) in enumerate(zip([0, *ends], ends)):
                     rows.append((piece, start, end - start, zlib.crc32(ids[start:end].tobytes()), part,

@@ -48,6 +48,12 @@ def test_odd_texts(spark):
     assert pack_texts(docs.limit(0), tokenizer_file()).count() == 0
 
 
+def test_very_long_runs(spark):
+    texts = {1: " " * 1_000_000, 2: "a" * 1_000_000, 3: " \n" * 20_000 + "b<|endoftext|>c" + " " * 20_000}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert_packed(pack_texts(docs, tokenizer_file()).collect(), texts, 1024)
+
+
 def fewest(sizes, capacity):
     """The least number of bins, by trying every bin for every size."""
     best = [len(sizes)]
