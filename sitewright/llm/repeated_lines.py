@@ -22,7 +22,10 @@ BLANKS = " \t\n\x0b\f\r"
 
 def line_key(line: Column) -> Column:
     """What two lines must have in common to count as equal."""
-    return F.translate(F.btrim(line, F.lit(BLANKS)), string.ascii_uppercase, string.ascii_lowercase)
+    key = F.btrim(line, F.lit(BLANKS))
+    # the same for ASCII, but much faster
+    return F.when(F.octet_length(key) == F.length(key), F.lower(key)).otherwise(
+        F.translate(key, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def drop_common_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, least_documents: int = LEAST_DOCUMENTS,
@@ -38,8 +41,8 @@ def drop_common_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, least_doc
     rows = docs.select(F.col(id_column).alias("id"),
                        F.split(F.coalesce(F.col(text_column), F.lit("")), "\n", -1).alias("lines"))
     long = (rows.where("id is not null").select("id", F.posexplode("lines").alias("place", "line"))
-            .where(F.length("line") >= least_chars).select("id", "place", line_key(F.col("line")).alias("key"))
-            .where(F.length("key") >= least_chars)
+            .where((F.length("line") >= least_chars) & (F.length(F.btrim("line", F.lit(BLANKS))) >= least_chars))
+            .select("id", "place", line_key(F.col("line")).alias("key"))
             # the second hash starts from another seed, so together they have 128 bits
             .select("id", "place", F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("check")))
     common = (long.groupBy("hash", "check").agg(F.count_distinct("id").alias("documents"), F.max("id").alias("keeper"))
