@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,7 @@ from sitewright.llm.tables import map_rows, materialise, read_table, text_bytes
 from sitewright.llm.tokens import byte_letters, read_tokenizer, tokenizer_file
 
 TOGETHER = 1 << 21  # bytes of text tokenized at once, about
+STRIDE = 16
 
 
 class Vocabularies(NamedTuple):
@@ -68,41 +70,61 @@ def possible_pairs(first: list[bytes], second: list[bytes]) -> np.ndarray:
     return np.unique(np.concatenate(found))
 
 
+def gallop(values: np.ndarray, long: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Where each of ``values`` stands in ``long`` (rising), or would stand; no earlier than ``start``.
+
+    All values search together: the reach doubles until no value is ahead of it, then halves.
+    """
+    reach = 1
+    padded = np.concatenate([long, np.full(2 * len(long) + 2, np.iinfo(long.dtype).max)])
+    while (padded[start + reach - 1] < values).any():
+        reach *= 2
+    while reach := reach // 2:
+        start = start + reach * (padded[start + reach - 1] < values)
+    return start
+
+
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places in ``a`` and in ``b`` (both rising) of the values that both hold.
 
-    The shorter list is looked up in the longer one.  Each value's search gallops: its reach
-    doubles until it passes the value, then halves within the last step.  All values of the shorter
-    list take their steps together.
+    The shorter list is looked up in the longer one: first every ``STRIDE``-th value, then the
+    others, each from the place of the looked-up value before it.
     """
     short, long = (a, b) if len(a) <= len(b) else (b, a)
     if not len(short):
         return (np.zeros(0, np.int64),) * 2
-    low, high = np.zeros(len(short), np.int64), np.zeros(len(short), np.int64)
-    last, step, ahead = len(long) - 1, 1, np.arange(len(short))
-    while len(ahead := ahead[(high[ahead] < last) & (long[high[ahead]] < short[ahead])]):
-        low[ahead] = high[ahead] + 1
-        high[ahead] = np.minimum(high[ahead] + step, last)
-        step *= 2
-    while (low < high).any():
-        middle = (low + high) // 2
-        below = (long[middle] < short) & (low < high)
-        low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
-    at = np.minimum(low, last)
+    leaders = gallop(short[::STRIDE], long, np.zeros(-(-len(short) // STRIDE), np.int64))
+    at = np.minimum(gallop(short, long, np.repeat(leaders, STRIDE)[:len(short)]), len(long) - 1)
     same = np.flatnonzero(long[at] == short)
     return (same, at[same]) if short is a else (at[same], same)
 
 
-def groups_text(a: list[str], b: list[str], ends_a: list[int], ends_b: list[int]) -> str:
-    """The ids of each group: those of ``a``, a bar, those of ``b``; groups end with a semicolon.
+def decimal_signs(count: int) -> np.ndarray:
+    """A row for each number below ``count``: its decimal signs, right-aligned, and an empty place."""
+    width = len(str(count))
+    powers = 10 ** np.arange(width - 1, -1, -1)
+    numbers = np.arange(count)[:, None]
+    signs = np.where((numbers >= powers) | (powers == 1), numbers // powers % 10 + ord("0"), 0)
+    return np.pad(signs.astype(np.uint8), ((0, 0), (0, 1)))
 
-    The groups' last places are given; the difference to the one before is a group's size.
+
+def groups_text(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray,
+                signs: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The ids of each group: those of ``a``, a bar, those of ``b``, a semicolon; and where each ends.
+
+    ``at_a`` and ``at_b`` are the groups' last places, so their differences are the groups' sizes.
+    ``signs`` comes from :func:`decimal_signs`.
     """
-    out, x, y = [], 0, 0
-    for u, v in zip(ends_a, ends_b):
-        out.append(f"{a[x]}|{b[y]}" if u == x and v == y else f"{','.join(a[x:u + 1])}|{','.join(b[y:v + 1])}")
-        x, y = u + 1, v + 1
-    return ";".join(out)
+    size_a, size_b = np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1)
+    place_a = np.arange(len(a)) + np.repeat(np.cumsum(size_b) - size_b, size_a)
+    place_b = np.arange(len(b)) + np.repeat(np.cumsum(size_a), size_b)
+    ids = np.empty(len(a) + len(b), np.int64)
+    ids[place_a], ids[place_b] = a, b
+    rows = signs[ids]
+    rows[:, -1] = ord(",")
+    rows[place_a[at_a], -1], rows[place_b[at_b], -1] = ord("|"), ord(";")
+    lengths = (signs > 0).sum(1) + 1
+    return rows[rows > 0].tobytes(), np.cumsum(lengths[ids])[place_b[at_b]]
 
 
 def aligned_tokens(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
@@ -114,28 +136,28 @@ def aligned_tokens(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
         model = sentencepiece.SentencePieceProcessor(model_proto=shared.value.pieces)
         bytes_a, bytes_b = letter_tokens(shared.value.letters), piece_tokens(model)
         sizes_a, sizes_b = (np.array(list(map(len, tokens))) for tokens in (bytes_a, bytes_b))
-        text_a, text_b = (list(map(str, range(len(tokens)))) for tokens in (bytes_a, bytes_b))
-
-        def row(raw: bytes, text: str, b: list[int]) -> tuple:
-            whole = b" " + raw
-            if not raw or b"".join(map(bytes_b.__getitem__, b)) != whole:
-                return 0, 0, 0, "", np.zeros(0, np.int32)
-            a = encode_plain(bpe, " " + text)
-            if b"".join(map(bytes_a.__getitem__, a.tolist())) != whole:
-                return 0, 0, 0, "", np.zeros(0, np.int32)
-            b = np.array(b)
+        signs = decimal_signs(max(len(bytes_a), len(bytes_b)))
+
+        def rows(ids: pa.Array, raws: list[bytes]) -> pa.RecordBatch:
+            texts = [raw.decode() for raw in raws]
+            pieces = model.encode(texts, num_threads=1)
+            # A's tokens are always the text's own bytes, so only B's can differ
+            b = [ids if raw and b"".join(map(bytes_b.__getitem__, ids)) == b" " + raw else []
+                 for raw, ids in zip(raws, pieces)]
+            a = [encode_plain(bpe, " " + text) if ids else np.zeros(0, np.uint32) for text, ids in zip(texts, b)]
+            n_a, n_b = (np.array(list(map(len, side))) for side in (a, b))
+            a, b = np.concatenate(a), np.fromiter(chain.from_iterable(b), np.int64, n_b.sum())
+            # texts follow each other in both, so only tokens of the same text can end together
             at_a, at_b = common_ends(np.cumsum(sizes_a[a]), np.cumsum(sizes_b[b]))
-            groups = groups_text(list(map(text_a.__getitem__, a.tolist())), list(map(text_b.__getitem__, b.tolist())),
-                                 at_a.tolist(), at_b.tolist())
             links = np.searchsorted(shared.value.pairs, pair_codes(a[at_a], b[at_b])).astype(np.int32)
-            return len(a), len(b), len(at_a), hashlib.sha256(groups.encode()).hexdigest(), links
-
-        def result(ids: pa.Array, rows: list[tuple]) -> pa.RecordBatch:
-            n_a, n_b, n_groups, digests, links = zip(*rows)
-            links = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, links)]), pa.int32()),
-                                             pa.array(np.concatenate(links)))
+            last = np.searchsorted(at_a, np.cumsum(n_a))  # groups up to each text's end
+            groups, ends = groups_text(a, b, at_a, at_b, signs)
+            ends = np.concatenate([[0], ends])[last]
+            digests = [hashlib.sha256(groups[start:end - 1]).hexdigest() if end > start else ""
+                       for start, end in zip([0, *ends.tolist()], ends.tolist())]
             return pa.RecordBatch.from_arrays(
-                [ids, *(pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups)), pa.array(digests, pa.string()), links],
+                [ids, *map(pa.array, (n_a, n_b, np.diff(last, prepend=0), digests)),
+                 pa.ListArray.from_arrays(pa.array(np.concatenate([[0], last]), pa.int32()), pa.array(links))],
                 ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
         for batch in batches:
@@ -143,9 +165,7 @@ def aligned_tokens(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
             parts = np.cumsum([0, *map(len, raws)]) // TOGETHER
             borders = [*np.flatnonzero(np.diff(parts[:-1], prepend=-1)).tolist(), len(raws)]
             for start, end in zip(borders, borders[1:]):
-                texts = [raw.decode() for raw in raws[start:end]]
-                pieces = model.encode(texts, num_threads=1)
-                yield result(batch.column(0)[start:end], list(map(row, raws[start:end], texts, pieces)))
+                yield rows(batch.column(0)[start:end], raws[start:end])
 
     return docs.select("doc_id", "text").mapInArrow(
         align, f"doc_id {dict(docs.dtypes)['doc_id']}, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, "

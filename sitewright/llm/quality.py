@@ -20,14 +20,19 @@ LEAST_PROBABILITY = 0.5
 SAMPLE_ROWS = 2_000
 
 
-def labelled_features(docs: DataFrame, labels: DataFrame, label: str, rows: int = SAMPLE_ROWS,
-                      lower: bool = False) -> tuple[list[np.ndarray], np.ndarray]:
-    """Features and labels of up to ``rows`` labelled documents of each class, drawn by a hash of
-    the document id; the sample is bounded, so it comes to the driver."""
+def labelled_sample(labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """doc_id and label (0 to 1) of up to ``rows`` labelled documents of each class, drawn by a hash
+    of the document id."""
     known = labels.select("doc_id", F.col(label).cast("double").alias("label")).where(F.col("label").isNotNull())
     order = F.xxhash64("doc_id", F.lit("sample"))
-    sample = (known.where("label >= 0.5").orderBy(order, "label").limit(rows)
-              .union(known.where("label < 0.5").orderBy(order, "label").limit(rows)))
+    return (known.where("label >= 0.5").orderBy(order, "label").limit(rows)
+            .union(known.where("label < 0.5").orderBy(order, "label").limit(rows)))
+
+
+def labelled_features(docs: DataFrame, labels: DataFrame, label: str, rows: int = SAMPLE_ROWS,
+                      lower: bool = False) -> tuple[list[np.ndarray], np.ndarray]:
+    """Features and labels of a :func:`labelled_sample`; it is bounded, so it comes to the driver."""
+    sample = labelled_sample(labels, label, rows)
     joined = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("label", "text")
 
     def features(batch: pa.RecordBatch) -> dict[str, list]:
@@ -50,7 +55,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> LinearM
     rows, marks = labelled_features(docs, labels, label)
     rest = np.arange(len(rows)) % 4 == 0
     model = fit([r for r, out in zip(rows, rest) if not out], marks[~rest])
-    return calibrated(model, [r for r, out in zip(rows, rest) if out], marks[rest])
+    share = labels.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.5
+    return calibrated(model, [r for r, out in zip(rows, rest) if out], marks[rest], share)
 
 
 def rule_counts(text: bytes) -> tuple[list[bytes], int, int, int, int]:

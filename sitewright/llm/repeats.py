@@ -204,8 +204,8 @@ def counted_spans(rows: DataFrame) -> DataFrame:
     return every.join(repeated, "run").select("doc_id", "first", (F.col("first") + LEAST).alias("end"))
 
 
-def find_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents that may hold repeats (doc_id, text), and the repeated spans (doc_id, first, end)."""
+def find_repeats(docs: DataFrame) -> DataFrame:
+    """The repeated spans (doc_id, first, end) of the texts."""
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, raw in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
@@ -237,56 +237,56 @@ def find_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     by_doc = marked.groupBy("doc_id").agg(F.collect_list(F.struct(
         "anchor", "first", "length", "compare", F.expr("copies > 1 or settled").alias("whole"),
         (F.col("crowd") > CROWD).alias("crowded"))).alias("marks"))
-    touched = materialise(docs.join(by_doc, "doc_id"), "touched")
-
-    marks = touched.select("doc_id", F.encode("text", "UTF-8").alias("raw"), F.explode("marks").alias("m"))
-    whole = marks.where("m.whole").select("doc_id", F.col("m.first").cast("bigint").alias("first"),
-                                          (F.col("m.first") + F.col("m.length")).cast("bigint").alias("end"))
-    pieces = marks.where("m.compare").select(
-        "m.anchor", "doc_id", F.col("m.first").cast("bigint").alias("first"),
-        F.substring("raw", F.col("m.first") + 1, F.col("m.length")).alias("bytes"), "m.crowded")
-    spans = whole.union(repeated_spans(pieces.where("not crowded").drop("crowded")))
+    marks = (docs.join(by_doc, "doc_id").select("doc_id", F.encode("text", "UTF-8").alias("raw"), F.explode("marks").alias("m"))
+             .select("doc_id", "m.anchor", F.col("m.first").cast("bigint").alias("first"),
+                     (F.col("m.first") + F.col("m.length")).cast("bigint").alias("end"), "m.whole", "m.crowded",
+                     F.when(F.col("m.compare"), F.substring("raw", F.col("m.first") + 1, F.col("m.length"))).alias("bytes")))
+    marks = materialise(marks, "stretches")
+    pieces = marks.where("bytes is not null").select("anchor", "doc_id", "first", "bytes", "crowded")
+    spans = marks.where("whole").select("doc_id", "first", "end").union(
+        repeated_spans(pieces.where("not crowded").drop("crowded")))
     crowded = pieces.where("crowded")
-    return touched.select("doc_id", "text"), spans if crowded.isEmpty() else spans.union(counted_spans(crowded))
+    return spans if crowded.isEmpty() else spans.union(counted_spans(crowded))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Remove every byte of a text covered by ``LEAST`` bytes that also start anywhere else.
 
     Texts are compared as UTF-8 bytes, in one document and between all; repeats are judged on the
-    input, so all copies of a passage go.  Returns a row for each document that had such bytes:
-    doc_id, kept (remaining bytes), text (the same as text, without letters that were cut in two),
-    n_removed and n_spans (maximal removed runs).  Null, empty and shorter texts hold none.  doc_id must be unique; other columns are ignored.
+    input, so all copies of a passage go.  Returns for each row of ``docs``: row (all its columns, as
+    they were), kept (remaining bytes), text (the same as text, without letters that were cut in
+    two), n_removed and n_spans (maximal removed runs).  Shorter texts hold no repeats; a null text
+    stays null and has no bytes.  doc_id must be unique; no rows give none.
     """
-    touched, spans = find_repeats(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"))
-    by_doc = spans.groupBy("doc_id").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    by_doc = (find_repeats(docs.select(doc_id, "text")).groupBy("doc_id")
+              .agg(F.collect_set(F.struct("first", "end")).alias("spans")))
+    rows = docs.select(doc_id, F.struct("*").alias("row")).join(by_doc, "doc_id", "left").select("row", "spans")
 
     def cut(batch: pa.RecordBatch) -> dict[str, list]:
-        out = {"doc_id": batch.column(0), "kept": [], "text": [], "n_removed": [], "n_spans": []}
-        for raw, spans in zip(text_bytes(batch.column(1)), batch.column(2).to_pylist()):
-            kept, end, runs = [], -1, 0
-            for span in sorted((s["first"], s["end"]) for s in spans):
-                if span[0] > end:
-                    kept.append(raw[max(end, 0):span[0]])
-                    runs += 1
-                end = max(end, span[1])
-            kept = b"".join([*kept, raw[end:]])
-            out["kept"].append(kept)
-            out["text"].append(kept.decode("utf-8", "ignore"))
-            out["n_removed"].append(len(raw) - len(kept))
-            out["n_spans"].append(runs)
+        row = batch.column(0)
+        texts = row.field("text")
+        out = {"row": row, "kept": text_bytes(texts), "text": texts.to_pylist(), "n_removed": [0] * len(row), "n_spans": [0] * len(row)}
+        for place, spans in enumerate(batch.column(1).to_pylist()):
+            if not spans:
+                continue
+            raw, kept, end = out["kept"][place], [], -1
+            for first, last in sorted((s["first"], s["end"]) for s in spans):
+                if first > end:
+                    kept.append(raw[max(end, 0):first])
+                end = max(end, last)
+            out["n_spans"][place] = len(kept)
+            out["kept"][place] = b"".join([*kept, raw[end:]])
+            out["text"][place] = out["kept"][place].decode("utf-8", "ignore")
+            out["n_removed"][place] = len(raw) - len(out["kept"][place])
         return out
 
-    return map_rows(touched.join(by_doc, "doc_id").select("doc_id", "text", "spans"), cut,
-                    "doc_id bigint, kept binary, text string, n_removed bigint, n_spans bigint")
+    return map_rows(rows, cut, f"row {docs.select(F.struct('*').alias('row')).dtypes[0][1]}, "
+                               "kept binary, text string, n_removed bigint, n_spans bigint")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document's bytes left after removing passages of 200 bytes that occur elsewhere."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    cut = remove_repeats(docs).select("doc_id", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
-    text = F.coalesce("text", F.lit(""))
-    whole = docs.select("doc_id", F.octet_length(text).cast("bigint").alias("n_bytes"), F.sha2(text, 256).alias("sha256"))
-    return whole.join(cut, "doc_id", "left").select(
-        "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("kept_sha256", "sha256").alias("kept_sha256"))
+    cut = remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+    return cut.select("row.doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
+                      F.sha2("kept", 256).alias("kept_sha256"))

@@ -27,25 +27,25 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 # Mean log-likelihood ratio a sign from which a string counts as random.
 LEAST_RATIO = 0.7
 SIGNS = 128  # the models know ASCII
-# Documents whose words teach the model of ordinary strings, at most.
-SAMPLE_DOCUMENTS = 5_000
+RANDOM_STRINGS = 20_000  # that teach the model of random strings
 MASK = "[secret]"
 
 SPAN = "struct<start:int,rank:int,end:int,kind:string>"
 
 
 def train_ratios(samples: DataFrame) -> list[float]:
-    """Log-likelihood ratios of sign pairs from labelled samples (``text``, ``random`` boolean).
+    """Log-likelihood ratios of sign pairs from labelled samples (``text``, ``random`` boolean, and
+    how often the text occurs, ``uses``).
 
     Entry ``128 * a + b`` belongs to sign ``b`` after sign ``a``.  The counts are aggregated
     by Spark; at most one row for each pair and label comes to the driver.
     """
     code = lambda place: F.ascii(F.substring("text", place, 1))
     pairs = (samples.where("text is not null and random is not null and length(text) > 1")
-             .select("text", "random", F.explode(F.expr("sequence(1, length(text) - 1)")).alias("at"))
-             .select("random", code(F.col("at")).alias("a"), code(F.col("at") + 1).alias("b"))
-             .where(f"a < {SIGNS} and b < {SIGNS}").groupBy("random", "a", "b").count().collect())
-    counts = {(row["random"], row.a, row.b): row["count"] for row in pairs}
+             .select("text", "random", "uses", F.explode(F.expr("sequence(1, length(text) - 1)")).alias("at"))
+             .select("random", "uses", code(F.col("at")).alias("a"), code(F.col("at") + 1).alias("b"))
+             .where(f"a < {SIGNS} and b < {SIGNS}").groupBy("random", "a", "b").agg(F.sum("uses").alias("uses")).collect())
+    counts = {(row["random"], row.a, row.b): row.uses for row in pairs}
     after = {}
     for (random, a, _), count in counts.items():
         after[random, a] = after.get((random, a), 0) + count
@@ -55,15 +55,16 @@ def train_ratios(samples: DataFrame) -> list[float]:
 
 
 def labelled_strings(docs: DataFrame) -> DataFrame:
-    """Labelled samples: digests of document ids in common alphabets are random, the words of the
-    documents are not."""
-    some = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    digest = F.sha2(F.col("doc_id").cast("string"), 256)
+    """Labelled samples: digests of numbers in common alphabets are random, the words of all
+    documents are not.  Equal words are one row, with the number of their ``uses``."""
+    digest = F.sha2(F.concat(F.lit("random "), F.col("id").cast("string")), 256)
     random = F.array(digest, F.upper(F.conv(F.substring(digest, 1, 15), 16, 36)),
                      F.base64(F.unhex(digest)), F.translate(F.base64(F.unhex(F.sha2(digest, 256))), "+/=", ""))
-    words = F.filter(F.split("text", r"[^A-Za-z0-9_-]+"), lambda word: F.length(word).between(4, 60) & ~word.rlike("[0-9]{4}|AKIA"))
-    return (some.select(F.explode(random).alias("text"), F.lit(True).alias("random"))
-            .union(some.select(F.explode(words).alias("text"), F.lit(False).alias("random"))))
+    words = (docs.select(F.explode(F.split("text", r"[^A-Za-z0-9_-]+")).alias("text"))
+             .groupBy("text").agg(F.count("*").alias("uses")))
+    return (docs.sparkSession.range(RANDOM_STRINGS).select(F.explode(random).alias("text"), F.lit(True).alias("random"), F.lit(1).cast("bigint").alias("uses"))
+            .union(words.where(F.length("text").between(4, 60) & ~F.col("text").rlike("[0-9]{4}|AKIA"))
+                   .select("text", F.lit(False).alias("random"), "uses")))
 
 
 def randomness(string: Column, ratios: list[float]) -> Column:
@@ -112,9 +113,9 @@ def find_secrets(docs: DataFrame, ratios: list[float], text_column: str = "text"
 
 def mask_secrets(docs: DataFrame, ratios: list[float], text_column: str = "text") -> DataFrame:
     """``docs`` with every secret in the text replaced by ``[secret]``; the other columns stay."""
-    found = find_secrets(docs, ratios, text_column)
+    found = find_secrets(docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text")), ratios)
     every = F.array_sort(F.concat("known_spans", "random_spans"))
-    text = F.col(text_column)
+    text = F.col("text")
 
     def hide(state: Column, span: Column) -> Column:
         fresh = span["start"] >= state["at"]
@@ -124,7 +125,8 @@ def mask_secrets(docs: DataFrame, ratios: list[float], text_column: str = "text"
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     masked = F.aggregate(every, start, hide, lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text))))
-    return found.withColumn(text_column, F.when(F.size(every) > 0, masked).otherwise(text)).select(docs.columns)
+    changed = F.when(F.size(every) > 0, masked).otherwise(text)
+    return found.select(*(changed.alias(name) if name == text_column else F.col("row")[name].alias(name) for name in docs.columns))
 
 
 def documents_with_secrets(spark: SparkSession, root: str) -> DataFrame:

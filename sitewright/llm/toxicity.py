@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewright.llm.linear import LinearModel, calibrated, fit, hashed_features
-from sitewright.llm.quality import labelled_features
+from sitewright.llm.quality import labelled_features, labelled_sample
 from sitewright.llm.tables import map_rows, materialise, read_table, text_bytes
 
 # English words of abuse, one voter a line.
@@ -34,7 +34,9 @@ LEARNED_VOTERS = 3
 STEM = 5
 LEAST_TEXTS = 4  # labelled toxic texts that a learned word must occur in
 LEAST_ODDS = 20.0  # times more often in toxic texts than in others
-MOST_LEARNED = 20_000  # learned words and stems, at most: those of the most toxic texts
+# Labelled texts of each class that the words are learned from, at most.  They also bound the
+# number of learned words, each of which occurs in several of these toxic texts.
+LEARNED_ROWS = 10_000
 
 
 class Voters(NamedTuple):
@@ -60,9 +62,10 @@ class Voters(NamedTuple):
 
 
 def learn_voters(docs: DataFrame, labels: DataFrame) -> Voters:
-    """The fixed voters, and those whose words mark toxic texts among all labelled ones."""
-    known = labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    texts = docs.select("doc_id", "text").join(known, "doc_id")
+    """The fixed voters, and those whose words mark toxic texts among up to ``LEARNED_ROWS``
+    labelled ones of each class."""
+    known = labelled_sample(labels, "toxic", LEARNED_ROWS).select("doc_id", F.col("label").cast("int").alias("toxic"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
     totals = dict(known.groupBy("toxic").count().collect())
     odds = LEAST_ODDS * totals.get(1, 0) / max(1, totals.get(0, 0))
     words = texts.select("toxic", F.explode(F.array_distinct(F.split(
@@ -73,7 +76,7 @@ def learn_voters(docs: DataFrame, labels: DataFrame) -> Voters:
     toxic, clean = F.sum("toxic"), F.sum(1 - F.col("toxic"))
     marked = (terms.groupBy("term", "stem").agg(toxic.alias("toxic"), clean.alias("clean"))
               .where(f"toxic >= {LEAST_TEXTS} and toxic >= {odds} * (clean + 0.5)")
-              .orderBy(F.desc("toxic"), "term", "stem").limit(MOST_LEARNED).collect())
+              .orderBy(F.desc("toxic"), "term", "stem").collect())
     fixed, count = len(LEXICONS), len(LEXICONS) + 2 * LEARNED_VOTERS + len(PATTERNS)
     of_word: Counter = Counter()
     of_stem: dict[bytes, int] = {}

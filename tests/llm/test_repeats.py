@@ -41,9 +41,10 @@ def test_odd_texts(spark, monkeypatch):
     docs = spark.createDataFrame([(n, t, 0) for n, t in texts.items()], "doc_id long, text string, first int")
     for crowd in (repeats.CROWD, 1):  # with suffix arrays, then by counting runs
         monkeypatch.setattr(repeats, "CROWD", crowd)
-        got = {r.doc_id: (r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in remove_repeats(docs).collect()}
-        for n, (_, removed, spans, digest) in plain(texts).items():
-            assert got.get(n, (0, 0, digest)) == (removed, spans, digest), (n, crowd)
+        rows = remove_repeats(docs).collect()
+        assert all(r.row.text == texts[r.row.doc_id] and (r.text is None) == (r.row.text is None) for r in rows)
+        got = {r.row.doc_id: (r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in rows}
+        assert got == {n: row[1:] for n, row in plain(texts).items()}, crowd
     assert remove_repeats(docs.limit(0)).count() == 0
 
 

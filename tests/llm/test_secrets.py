@@ -43,8 +43,9 @@ def test_odd_texts(spark):
     texts = [None, "", "é😀 password = 'abc' secret:token:abcdef", f"x {key}, TOKEN={'0f' * 20} é", f"{key}{key} {key}",
              f"{'😀' * 9} {random} end", "token=" + "a" * 5, "word " * 30_000 + "passwd:hunter22", "same", "same",
              "0123456789" * 3, "internationalisation_of_the_configuration"]
-    docs = spark.createDataFrame([(i, t, "z") for i, t in enumerate(texts)], "doc_id long, text string, kind string")
+    docs = spark.createDataFrame([(i, t, "z") for i, t in enumerate(texts)], "doc_id long, text string, known_spans string")
     ratios = train_ratios(labelled_strings(read_table(spark, sf_dir("0.01"), "documents")))
+    assert {r.known_spans for r in mask_secrets(docs, ratios).collect()} == {"z"}  # other columns stay
     masked = {r.doc_id: r.text for r in mask_secrets(docs, ratios).collect()}
     for row in find_secrets(docs, ratios).collect():
         got = ",".join(f"{s.kind}:{s.start}:{s.end}" for s in row.known_spans)
@@ -59,8 +60,8 @@ def test_odd_texts(spark):
 
 def test_random_strings_differ_from_words(spark):
     ratios = train_ratios(spark.createDataFrame(
-        [("a1b2c3d4e5f60718293a4b5c6d7e8f90", True), ("the_thing_that_they_then_thank", False), (None, True)],
-        "text string, random boolean"))
+        [("a1b2c3d4e5f60718293a4b5c6d7e8f90", True, 1), ("the_thing_that_they_then_thank", False, 2), (None, True, 1)],
+        "text string, random boolean, uses int"))
     row = spark.range(1).select(randomness(F.lit("d4e5c3d4a1b2"), ratios).alias("random"),
                                 randomness(F.lit("then_the_thing"), ratios).alias("word")).first()
     assert row.random > 0 > row.word
