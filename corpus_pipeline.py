@@ -40,8 +40,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that occur elsewhere too; one left without text stays, empty."""
-    cut = repeats.remove_repeats(docs).select("doc_id", F.col("text").alias("rest"))
-    changed = docs.join(cut, "doc_id", "left").withColumn("text", F.coalesce("rest", "text"))
+    cut = repeats.remove_repeats(docs)
+    changed = cut.select(*(F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns))
     return with_text(changed, docs)
 
 
