@@ -8,6 +8,7 @@ and its destination; a real run passes its own values.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,13 @@ DEFAULT_ARTICLE_RULES = (
 )
 
 
+def origin_key(url: str) -> tuple[str, str | None, int | None]:
+    """Scheme, host and port of ``url``: two addresses with equal ones belong to one site.  Case
+    does not matter, and the scheme's usual port is the same as none."""
+    parts = urlsplit(url)
+    return parts.scheme, parts.hostname, parts.port or {"http": 80, "https": 443}.get(parts.scheme)
+
+
 @dataclass(frozen=True)
 class MigrationConfig:
     """Everything a run needs besides its tables."""
@@ -67,7 +75,10 @@ class MigrationConfig:
     video_host_suffix: str = "tube.example.com"
     # CSS class set on migrated images (destination theme generation 4).
     image_class: str = "img-fluid img-thumbnail"
+    # Domain of the new site, with its scheme if that is not ``destination_scheme``.
     destination_domain: str = "www.new.example.com"
+    destination_scheme: str = "https"
+    destination_port: int | None = None
     destination_blog_id: int = 1
     destination_blog_name: str = "Our Blog"
     destination_forum_id: int = 1
@@ -82,6 +93,20 @@ class MigrationConfig:
         rest = self.site_url.split("://", 1)[-1]
         return rest.split("/", 1)[0].lower()
 
+    @property
+    def destination_origin(self) -> str:
+        """Scheme, host and port of the new site; empty without a domain."""
+        domain = self.destination_domain.rstrip("/")
+        if not domain or "://" in domain:
+            return domain
+        return f"{self.destination_scheme}://{domain}" + (f":{self.destination_port}" if self.destination_port else "")
+
+    @property
+    def address_prefix(self) -> str:
+        """What stands before a path of the new site in links from anywhere: its origin, or nothing
+        if the old site has the same one."""
+        return "" if origin_key(self.destination_origin) == origin_key(self.site_url) else self.destination_origin
+
     def source_table(self, name: str) -> str:
         """Full source table name as recorded in provenance, e.g. ``jos_content``."""
         return f"{self.table_prefix}{name}"

@@ -13,7 +13,6 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from sitewright.config import DEFAULT_CONFIG, MigrationConfig
 from sitewright.functions.html import embed_video as embed_video_of
@@ -224,20 +223,12 @@ def url_map_rows(spark: SparkSession, root: str,
 
 def article_addresses(site: Site) -> DataFrame:
     """article_id, address: where each migrated article is on the new site, as a page or as a blog
-    post that an earlier run tracked or that the site's destination holds."""
-    from sitewright.plans.load import PROVENANCE, read_table
-
+    post that an earlier run tracked."""
     cfg, table = site.config, site.source_table("content")
     pages = page_urls(site).join(article_targets(site).where("target = 'page'"), "article_id", "left_semi") \
         .select("article_id", F.col("sef_url").alias("address"))
     posts = provenance_map(site.table("migration_tracks"), cfg.site_url, table, "blog.post") \
         .select(F.col("record_id").alias("article_id"), F.col("target_id").alias("post_id"))
-    loaded = site.destination and read_table(site.spark, f"{site.destination}/blog_posts",
-                                             StructType([StructField("id", LongType()), *PROVENANCE.fields]))
-    if loaded:
-        written = loaded.where((F.col("old_website") == cfg.site_url) & (F.col("old_website_model") == table)) \
-            .select(F.col("old_website_record_id").alias("article_id"), F.col("id").alias("post_id"))
-        posts = posts.unionByName(written.join(posts, "article_id", "left_anti"))
     texts = site.table("cms_content").select(F.col("id").alias("article_id"), "title") \
         .join(article_languages(site).select("article_id", "lang"), "article_id", "left")
     address = destination_post_url(F.col("title"), F.col("post_id"), F.col("lang"), cfg)
@@ -349,14 +340,6 @@ def blog_post_body_rows(site: Site, mirror: str | None) -> DataFrame:
         "entry_id", converted.alias("text"), blog_image_of(F.col("image")).alias("ref")))
 
 
-def article_post_body_rows(site: Site, mirror: str | None) -> DataFrame:
-    """article_id, intro_image, body for every article that may become a blog post."""
-    text = F.concat(F.coalesce("introtext", F.lit("")), F.coalesce("fulltext", F.lit("")))
-    return finished_posts(site, mirror, "article", site.table("cms_content").select(
-        F.col("id").alias("entry_id"), text.alias("text"), article_image_of(F.col("images")).alias("ref"))) \
-        .withColumnRenamed("entry_id", "article_id")
-
-
 def finished_posts(site: Site, mirror: str | None, source: str, entries: DataFrame) -> DataFrame:
     """entries(entry_id, text, ref) → entry_id, intro_image, body.
 
@@ -401,19 +384,11 @@ class Finished(NamedTuple):
     redirects: DataFrame
 
 
-def finish(site: Site, categories: DataFrame | None = None,
-           run_pairs: DataFrame | None = None) -> Finished:
-    """Last step of a run: rewrite links in every body, then the 301s still missing.
-
-    ``run_pairs`` are URL-map pairs the run's loads wrote (``seq, kind, from_url, to_url,
-    redirect``), such as those of blog posts created in this run, whose ids the source does
-    not know yet; they join the pairs derived from the source.
-    """
+def finish(site: Site, categories: DataFrame | None = None) -> Finished:
+    """Links of every body rewritten, and the 301s still missing."""
     urls = url_map(site, categories)
-    if run_pairs is not None:
-        urls = urls.unionByName(run_pairs.select(*urls.columns))
-    bodies = rewrite(site, content_bodies(site, with_posts=True), urls=urls)
-    return Finished(bodies, redirects_to_create(urls, site.table("site_redirects")))
+    return Finished(rewrite(site, content_bodies(site, with_posts=True), urls=urls),
+                    redirects_to_create(urls, site.table("site_redirects")))
 
 
 def finish_links_and_redirects(spark: SparkSession, root: str,
@@ -425,36 +400,6 @@ def finish_links_and_redirects(spark: SparkSession, root: str,
                                    allowMissingColumns=True)
 
 
-def write_finish(spark: SparkSession, root: str, out: str,
-                 config: MigrationConfig = DEFAULT_CONFIG,
-                 categories: DataFrame | None = None) -> None:
-    """Add the run's rewritten bodies to ``out/bodies`` and the 301s still missing to
-    ``out/site_redirects``.
-
-    The URL map is the one derived from the source plus the pairs in ``out/url_map`` that
-    this run's loads wrote.  Bodies are kept per run (``migration_id``, source, item): a rerun
-    of the run adds nothing.  The redirect table starts as a copy of the site's redirects the
-    first time; new ids continue after its largest id.
-    """
-    from sitewright.plans.load import URL_MAP_SCHEMA, append_missing, read_table
-    from sitewright.plans.serving import append_redirects
-    from sitewright.sources.tables import schema_of
-
-    site = Site(spark, root, config, out)
-    pairs = read_table(spark, f"{out}/url_map", URL_MAP_SCHEMA)
-    if pairs is not None:
-        pairs = pairs.where(F.col("migration_id") == config.run_id)
-    done = finish(site, categories, pairs)
-    runs = done.bodies.withColumn("migration_id", F.lit(config.run_id).cast("bigint"))
-    append_missing(spark, runs, f"{out}/bodies", ["migration_id", "source", "item_id"])
-    target = f"{out}/site_redirects"
-    if read_table(spark, target, schema_of("site_redirects")) is None:
-        site.table("site_redirects").withColumn("migration_id", F.lit(None).cast("bigint")) \
-            .write.parquet(target)
-    append_redirects(spark, done.redirects, target, 1, config.run_id)
-    site.release()
-
-
 # ---------------------------------------------------------------- SQL statements
 # What body_link_inventory returns.  Text with a '%' not starting a two-digit hex escape is
 # not decoded at all, as the query keeps text whose escapes do not decode.

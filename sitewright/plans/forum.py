@@ -7,11 +7,13 @@ forum component; the functions here take them as DataFrames.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewright.config import DEFAULT_CONFIG, MigrationConfig
-from sitewright.functions.html import bbcode_to_html
+from sitewright.functions.bbcode import Tag, bbcode_renderer
 from sitewright.functions.language import lookup_language
 from sitewright.functions.params import post_references as references_of
 from sitewright.functions.text import newline_to_br, slug, trim_space
@@ -131,23 +133,17 @@ def post_references(spark: SparkSession, root: str) -> DataFrame:
     return post_reference_rows(Site(spark, root))
 
 
-def image_block(url: Column, image_class: str) -> Column:
-    return F.concat(F.lit(f'<p><img class="{image_class}" src="'), url, F.lit('" title=""/></p>'))
-
-
 def forum_body(content: Column, content_type: Column, refs: Column, image_class: str,
-               attachment_block=None) -> Column:
+               attachments: Column | None = None, more_tags: Mapping[str, Tag] | None = None) -> Column:
     """HTML body of a forum post: BBCode rendered (other bodies as they are), followed by one
-    paragraph link per reference."""
-    if attachment_block is None:
-        def attachment_block(name: Column) -> Column:
-            return F.lit("")
-    html = F.when(content_type == "bbcode",
-                  bbcode_to_html(content, lambda u: image_block(u, image_class), attachment_block)) \
-        .otherwise(content)
+    paragraph link per reference.  ``attachments`` maps names to the HTML that shows them."""
+    none = F.create_map().cast("map<string,string>")
+    # only BBCode goes to the renderer
+    rendered = bbcode_renderer(image_class, more_tags)(
+        F.when(content_type == "bbcode", content), none if attachments is None else F.coalesce(attachments, none))
     links = F.array_join(F.transform(refs, lambda u: F.concat(
         F.lit('<p><a href="'), u, F.lit('">'), u, F.lit("</a></p>"))), "")
-    return F.concat(html, links)
+    return F.concat(F.when(content_type == "bbcode", rendered).otherwise(content), links)
 
 
 def bbcode_bodies(site: Site) -> DataFrame:
@@ -163,38 +159,44 @@ def bbcode_to_html_rows(spark: SparkSession, root: str,
     return bbcode_bodies(Site(spark, root, config))
 
 
-def forum_posts(site: Site, categories: DataFrame, attachments: DataFrame | None = None) -> DataFrame:
-    """Destination forum posts from posts no earlier run migrated."""
+def forum_sources(site: Site, attachments: DataFrame | None = None) -> DataFrame:
+    """post_id, user_id, parent_id, name, body, views, is_correct and dates of all forum posts.
+
+    ``attachments`` (see :func:`attachment_html`) are shown where the text names them, else after it.
+    """
     cfg = site.config
-    posts = untracked(site.table("discuss_posts").withColumnRenamed("id", "post_id"), "post_id",
-                      site.table("migration_tracks"), cfg.site_url,
-                      site.source_table("discuss_posts"), "forum.post")
-    authors = author_partners(site)
-    rows = posts.join(thread_parents(site), "post_id", "left") \
-        .join(discussion_languages(site, categories), "post_id", "left") \
-        .join(authors, "user_id", "left")
-    attach = None
+    rows = site.table("discuss_posts").withColumnRenamed("id", "post_id")
+    attached = None
     content = F.col("content")
     if attachments is not None:
         rows = rows.join(attachment_html(attachments, cfg), "post_id", "left")
-
-        def attach(name: Column) -> Column:
-            return F.coalesce(F.element_at(F.col("attachment_html"), name), F.lit(""))
+        attached = F.col("attachment_html")
         # Attachments the text does not mention are shown after it.
         content = F.when(F.col("content_type") == "bbcode", unreferenced_attachments(
             content, F.coalesce(F.col("attachment_names"), F.array().cast("array<string>")))
         ).otherwise(content)
     body = forum_body(content, F.col("content_type"), references_of(F.col("params")),
-                      cfg.image_class, attach)
+                      cfg.image_class, attached)
     return rows.select(
-        "post_id", F.when(F.col("parent_id") == 0, F.col("title")).alias("name"),
-        "parent_post_id", body.alias("body"), F.col("lang").alias("language"),
-        F.col("hits").alias("views"), (F.col("answered") == 1).alias("is_correct"),
-        F.coalesce("partner_id", F.lit(cfg.default_partner_id)).cast("bigint")
-        .alias("author_partner_id"),
+        "post_id", "user_id", "parent_id", F.when(F.col("parent_id") == 0, F.col("title")).alias("name"),
+        body.alias("body"), F.col("hits").alias("views"), (F.col("answered") == 1).alias("is_correct"),
         F.col("created").alias("create_date"), F.coalesce("modified", "created").alias("write_date"))
 
 
+def forum_posts(site: Site, categories: DataFrame) -> DataFrame:
+    """Destination forum posts from posts no earlier run migrated."""
+    cfg = site.config
+    posts = untracked(forum_sources(site), "post_id", site.table("migration_tracks"), cfg.site_url,
+                      site.source_table("discuss_posts"), "forum.post")
+    rows = posts.join(thread_parents(site), "post_id", "left") \
+        .join(discussion_languages(site, categories), "post_id", "left") \
+        .join(author_partners(site), "user_id", "left")
+    return rows.select(
+        "post_id", "name", "parent_post_id", "body", F.col("lang").alias("language"), "views", "is_correct",
+        F.coalesce("partner_id", F.lit(cfg.default_partner_id)).cast("bigint").alias("author_partner_id"),
+        "create_date", "write_date")
+
+
 def restore_timestamps(site: Site) -> DataFrame:
     """target_id, create_date, write_date, write_partner_id of every migrated forum post."""
     posts = site.table("discuss_posts").select(F.col("id").alias("source_post_id"), "user_id",
@@ -458,11 +460,24 @@ select post_id,
 from refs"""
 
 
+# Patterns that render BBCode without nested tags of one kind.
+BBCODE_RULES = (
+    (r"(?is)\[b\](.*?)\[/b\]", "<strong>$1</strong>"),
+    (r"(?is)\[i\](.*?)\[/i\]", "<em>$1</em>"),
+    (r"(?is)\[u\](.*?)\[/u\]", "<u>$1</u>"),
+    (r"(?is)\[quote\](.*?)\[/quote\]", "<blockquote>$1</blockquote>"),
+    (r"(?is)\[url=([^\]]*)\](.*?)\[/url\]", "<a href=\"$1\">$2</a>"),
+    (r"(?is)\[url\](.*?)\[/url\]", "<a href=\"$1\">$1</a>"),
+    (r"(?is)\[video\](.*?)\[/video\]", " $1 "),
+    (r"(?is)\[\*\]([^\[]*)", "<li>$1</li>"),
+    (r"(?is)\[list\]", "<ul>"),
+    (r"(?is)\[/list\]", "</ul>"),
+)
+
+
 def _bbcode_sql() -> str:
     """The BBCode rendering of forum bodies as DuckDB SQL, tag rules taken from
     :data:`~sitewright.functions.html.BBCODE_RULES`."""
-    from sitewright.functions.html import BBCODE_RULES
-
     def esc(x: str) -> str:
         return (f"replace(replace(replace(replace({x}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'),"
                 f" '\"', '&quot;')")

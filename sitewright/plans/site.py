@@ -12,13 +12,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from sitewright.config import DEFAULT_CONFIG, MigrationConfig
+from sitewright.sources.destination import Destination
 from sitewright.sources.tables import Tables
 
 
 class Site:
     def __init__(self, spark: SparkSession, root: str, config: MigrationConfig = DEFAULT_CONFIG,
                  destination: str | None = None):
-        self.destination = destination  # folder of the tables that this run and earlier ones wrote
+        # the tables that this run and earlier ones wrote
+        self.destination = destination and Destination(spark, destination)
         self.spark = spark
         self.root = root
         self.config = config
@@ -27,7 +29,13 @@ class Site:
         self._persisted: list[DataFrame] = []
 
     def table(self, name: str) -> DataFrame:
-        return self.tables[name]
+        """A source table; tracks include those of the destination."""
+        tracks = self.written("tracks") if name == "migration_tracks" else None
+        return self.tables[name] if tracks is None else self.tables[name].unionByName(tracks)
+
+    def written(self, name: str) -> DataFrame | None:
+        """A table of the destination; None without a destination or if no run has written it."""
+        return self.destination and self.destination.read(name)
 
     def memo(self, key: str, build: Callable[[], object]):
         if key not in self._memo:

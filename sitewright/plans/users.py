@@ -6,13 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sitewright.config import DEFAULT_CONFIG, MigrationConfig
 from sitewright.functions.language import active_or_default, lookup_language
 from sitewright.functions.params import user_language_code, user_timezone
 from sitewright.functions.text import display_name, normalise_email
-from sitewright.operators.matching import match_users_to_partners, tracks_of
+from sitewright.operators.matching import match_users_to_partners
 from sitewright.plans.site import Site
 
 
@@ -133,72 +132,6 @@ def migrate_users(spark: SparkSession, root: str, config: MigrationConfig = DEFA
     return user_dispositions(Site(spark, root, config), user_map).drop("name", "email")
 
 
-# Where each user lands, as write_users stores it.
-USER_PARTNER_MAP = T.StructType(
-    [T.StructField("user_id", T.LongType()), T.StructField("target_partner_id", T.LongType())]
-    + [T.StructField(name, T.StringType()) for name in ("action", "name", "email", "login", "lang", "tz")]
-    + [T.StructField("migration_id", T.LongType()), T.StructField("old_website", T.StringType()),
-       T.StructField("old_website_model", T.StringType()), T.StructField("old_website_record_id", T.LongType())])
-
-
-def write_users(spark: SparkSession, root: str, out: str,
-                config: MigrationConfig = DEFAULT_CONFIG,
-                user_map: DataFrame | None = None) -> None:
-    """Write where every user lands, then the partners and logins this creates, with provenance.
-
-    The table ``user_partner_map`` holds the decisions.  It comes first and is never changed:
-    users it holds for this site, or that earlier runs tracked, are skipped, and new partners get
-    ids after all existing and all decided ones, in user-id order.  Partners and logins follow
-    from the stored decisions, so a run stopped in between resumes with the same ids.
-    """
-    from sitewright.operators.ids import assign_dense_ids
-    from sitewright.plans.load import append_missing, read_table
-    from sitewright.session import materialise
-
-    site = Site(spark, root, config)
-    path, source = f"{out}/user_partner_map", site.source_table("users")
-    done = tracks_of(site.table("migration_tracks"), config.site_url, source, "res.partner") \
-        .select(F.col("old_website_record_id").alias("user_id"))
-    start = site.table("erp_partners").agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    decided = read_table(spark, path, USER_PARTNER_MAP)
-    if decided is not None:
-        done = done.union(_of_site(decided, config.site_url, source).select("user_id"))
-        start = F.greatest(start, decided.agg(F.coalesce(F.max("target_partner_id"), F.lit(0))).scalar())
-    todo = materialise(user_dispositions(site, user_map).join(done, "user_id", "left_anti"), "users")
-    created = assign_dense_ids(todo.where(F.col("action") == "create").select("user_id"), "user_id", start,
-                               "new_partner_id")
-    provenance = ["migration_id", "old_website", "old_website_model", "old_website_record_id"]
-    new = todo.join(created, "user_id", "left").select(
-        "user_id", F.coalesce("partner_id", "new_partner_id").alias("target_partner_id"), "action",
-        "name", "email", "login", "lang", "tz", F.lit(config.run_id).cast("bigint").alias("migration_id"),
-        F.lit(config.site_url).alias("old_website"), F.lit(source).alias("old_website_model"),
-        F.col("user_id").alias("old_website_record_id"))
-    materialise(new, "user-map").write.mode("append").parquet(path)
-
-    decided = _of_site(read_table(spark, path, USER_PARTNER_MAP), config.site_url, source)
-    keys = provenance[1:]
-    append_missing(spark, decided.where(F.col("action") == "create").select(
-        F.col("target_partner_id").alias("id"), "name", "email", "lang", "tz", *provenance),
-        f"{out}/partners", keys)
-    append_missing(spark, decided.where(F.col("action") != "reuse").select(
-        F.col("target_partner_id").alias("partner_id"), "login", "lang", "tz", *provenance),
-        f"{out}/logins", keys)
-    site.release()
-
-
-def _of_site(decided: DataFrame, site_url: str, source: str) -> DataFrame:
-    return decided.where((F.col("old_website") == site_url) & (F.col("old_website_model") == source))
-
-
-def migrated_partners(site: Site) -> DataFrame | None:
-    """user_id → partner_id as decided by runs into the site's destination; None without any."""
-    from sitewright.plans.load import read_table
-
-    decided = site.destination and read_table(site.spark, f"{site.destination}/user_partner_map", USER_PARTNER_MAP)
-    return decided and _of_site(decided, site.config.site_url, site.source_table("users")).select(
-        "user_id", F.col("target_partner_id").alias("partner_id"))
-
-
 def invitations(site: Site) -> DataFrame:
     cfg = site.config
     users = user_dispositions(site).where(F.col("action").isin("create", "attach"))
@@ -221,7 +154,7 @@ def write_invitations(spark: SparkSession, root: str, out: str,
                       config: MigrationConfig = DEFAULT_CONFIG) -> None:
     """Recipients to one table, rejected users (no e-mail) to another; users already listed
     are not added again."""
-    from sitewright.plans.load import append_missing
+    from sitewright.sources.destination import append_missing
 
     rows = invitations(Site(spark, root, config))
     append_missing(spark, rows.where(~F.col("rejected")), f"{out}/invitations", ["user_id"])
