@@ -59,6 +59,14 @@ def origin_key(url: str) -> tuple[str, str | None, int | None]:
     return parts.scheme, parts.hostname, parts.port or {"http": 80, "https": 443}.get(parts.scheme)
 
 
+def full_origin(domain: str, scheme: str, port: int | None = None) -> str:
+    """``domain`` as it is if it has a scheme or is empty, else with ``scheme`` and ``port``."""
+    domain = domain.rstrip("/")
+    if not domain or "://" in domain:
+        return domain
+    return f"{scheme}://{domain}" + (f":{port}" if port else "")
+
+
 @dataclass(frozen=True)
 class MigrationConfig:
     """Everything a run needs besides its tables."""
@@ -79,6 +87,9 @@ class MigrationConfig:
     destination_domain: str = "www.new.example.com"
     destination_scheme: str = "https"
     destination_port: int | None = None
+    # Domains of the websites that have redirects, by website id.
+    website_domains: tuple[tuple[int, str], ...] = (
+        (1, "www.new.example.com"), (2, "http://old.example.org"), (3, "shop.example.net:8069"))
     destination_blog_id: int = 1
     destination_blog_name: str = "Our Blog"
     destination_forum_id: int = 1
@@ -96,10 +107,7 @@ class MigrationConfig:
     @property
     def destination_origin(self) -> str:
         """Scheme, host and port of the new site; empty without a domain."""
-        domain = self.destination_domain.rstrip("/")
-        if not domain or "://" in domain:
-            return domain
-        return f"{self.destination_scheme}://{domain}" + (f":{self.destination_port}" if self.destination_port else "")
+        return full_origin(self.destination_domain, self.destination_scheme, self.destination_port)
 
     @property
     def address_prefix(self) -> str:

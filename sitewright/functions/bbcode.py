@@ -8,7 +8,7 @@ Arrow batches.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from html import escape
 from typing import NamedTuple
 
@@ -119,3 +119,68 @@ def bbcode_renderer(image_class: str, more_tags: Mapping[str, Tag] | None = None
             text, {**STANDARD_TAGS, "img": Tag(image, plain=True), "attachment": attachment, **(more_tags or {})})
 
     return F.udf(rendered, "string", useArrow=True)
+
+
+# The tags that forum texts use, as search and link upkeep see them: also with a value after '=',
+# and code and quotes with attributes.
+_NAMES = r"b|i|u|url|img|quote|code|attachment|video|list|\*"
+MARKUP = re.compile(rf"\[(/?)({_NAMES})\]|\[()({_NAMES})=([^\]]*)\]|\[()(code|quote)\s[^\]]*\]", re.IGNORECASE)
+CODE_END = re.compile(r"\[/code\]", re.IGNORECASE)
+
+
+class Mark(NamedTuple):
+    """A tag in a text: its place, name, whether it is a closing one, and its value's place."""
+
+    start: int
+    end: int
+    name: str
+    closing: bool
+    value: tuple[int, int] | None
+
+
+def marks(text: str) -> Iterator[Mark]:
+    """All tags of ``text`` in order; what stands inside code is no tag."""
+    at = 0
+    while found := MARKUP.search(text, at):
+        name = (found[2] or found[4] or found[7]).lower()
+        yield Mark(found.start(), found.end(), name, bool(found[1]), found.span(5) if found[4] else None)
+        at = found.end()
+        if name == "code" and not found[1]:
+            end = CODE_END.search(text, at)
+            if not end:
+                return
+            at = end.start()
+
+
+def own_words(text: str | None) -> str | None:
+    """``text`` without tags and quotes, each replaced by a space; a quote without an end goes on to
+    the end of the text."""
+    if text is None:
+        return None
+    parts, at, depth = [], 0, 0
+    for mark in marks(text):
+        opens, ends = mark.name == "quote" and not mark.closing, mark.name == "quote" and mark.closing and depth
+        if not depth:
+            parts += [text[at:mark.start], " "]
+        depth += 1 if opens else -1 if ends else 0
+        at = mark.end
+    return "".join(parts if depth else [*parts, text[at:]])
+
+
+def link_places(text: str | None) -> list[tuple[int, int]]:
+    """Where the addresses of links stand in ``text`` (start, end): in ``[url=…]``, and between a
+    ``[url]`` and the next ``[/url]``."""
+    places, opened = [], None
+    for mark in marks(text or ""):
+        if mark.name != "url":
+            continue
+        if mark.closing:
+            if opened is not None:
+                places.append((opened, mark.start))
+            opened = None
+        elif opened is None:
+            if mark.value:
+                places.append(mark.value)
+            else:
+                opened = mark.end
+    return places

@@ -96,13 +96,13 @@ def sync_changes(spark: SparkSession, root: str, config: MigrationConfig = DEFAU
 
 # ---------------------------------------------------------------- redirects, languages, navigation
 
-def redirect_chains(spark: SparkSession, root: str) -> DataFrame:
-    """Final address of every redirect in force, and how many redirects lead there.
+def followed_redirects(site: Site) -> DataFrame:
+    """Final address of every redirect in force, how many redirects lead there, and whether one of
+    them is not permanent (``temporary``).
 
     Redirects written after the migration continue those of the migration.  Of several with the same
     old address, the earliest written table and then the smallest id is in force.
     """
-    site = Site(spark, root)
     both = site.table("site_redirects").withColumn("later", F.lit(0)).unionByName(
         site.table("moved_redirects").withColumn("later", F.lit(1)))
     first = F.min_by(F.struct(F.struct("later", "id").alias("node"), "url_to", "redirect_type"), F.struct("later", "id"))
@@ -111,12 +111,17 @@ def redirect_chains(spark: SparkSession, root: str) -> DataFrame:
     following = ruling.select("website_id", F.col("url_from").alias("leads_to"), F.col("node").alias("next"))
     leads_to = F.when(F.col("redirect_type") != "404", F.col("url_to"))
     links = ruling.withColumn("leads_to", leads_to).join(following, ["website_id", "leads_to"], "left")
-    ends = chain_ends(links.select("node", "next"), "redirects")
+    ends = chain_ends(links.select("node", "next", (F.col("redirect_type") != "301").alias("marked")), "redirects")
     last = ruling.select(F.col("node").alias("last"), F.col("url_to").alias("final_url"),
                          F.col("redirect_type").alias("final_type"))
     return ruling.select("website_id", "url_from", "node").join(ends, "node").join(last, "last", "left").select(
         "website_id", "url_from", F.col("node.id").alias("redirect_id"), F.col("last").isNull().alias("looped"),
-        (F.col("hops") + 1).cast("int").alias("hops"), "final_url", "final_type")
+        (F.col("hops") + 1).cast("int").alias("hops"), "final_url", "final_type", F.col("marked").alias("temporary"))
+
+
+def redirect_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Final address of every redirect in force, and how many redirects lead there."""
+    return followed_redirects(Site(spark, root)).drop("temporary")
 
 
 def default_post_language(spark: SparkSession, root: str, config: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
