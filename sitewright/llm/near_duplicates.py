@@ -4,10 +4,10 @@ A document's set holds its five-word shingles, hashed by one function; its sketc
 values.  Documents that retain the same value stand in that value's inverted list.  Two sets that
 are similar enough share many retained values, so each document needs to appear in the lists of
 its rarest values only: text that many documents have in common finds no partners.  Each list
-first compares its members with the most typical one, a long list also with one at random; members
-that this leaves in different components are then compared with each other, long lists block by
-block.  The union of two sketches estimates their similarity, and
-pairs that may pass are confirmed on the full sets.
+first compares its members with the most typical one.  Members that this leaves in different
+components are then compared with each other, block by block, each pair in the first list that holds
+both.  The union of two sketches estimates their similarity, and pairs that may pass are confirmed on
+the full sets.  Only rows for members, never for pairs, leave a block.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ SKETCH = 48
 SHARED = 20
 # Estimates are off by 0.06 (standard deviation); pairs below this are not confirmed.
 LEAST_ESTIMATE = 0.45
-SHORT_LIST = 32  # members that are paired by a join; longer lists are compared in blocks
-BLOCK = 500  # members of a long list compared with as many others in one task
+BLOCK = 500  # members of a list compared with as many others at once
+BLOCK_SHINGLES = 2_000_000  # that the members of a block have together
 MEMBERS = 2_000  # texts compared with one copy of a list's first member
 
 
@@ -130,49 +130,126 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
 
 def still_apart(lists: DataFrame, found: DataFrame) -> DataFrame:
-    """value, id, n, component, members: the lists whose members are in several components."""
+    """value, id, n, component: the lists whose members are in several components, with how many of
+    them are outside the list's largest one (``minor``), and the sizes of both parts."""
     placed = lists.join(found, "id", "left").select("value", "id", "n", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                        F.count("*").alias("members")).where("low < high")
-    return materialise(placed.join(mixed.select("value", "members"), "value"), "apart")
+    counts = placed.groupBy("value", "component").agg(F.count("*").alias("members"), F.sum("n").alias("shingles"))
+    mixed = counts.groupBy("value").agg(
+        F.max(F.struct("members", "shingles", "component")).alias("major"), F.sum("members").alias("members"),
+        F.sum("shingles").alias("shingles")).where("members > major.members")
+    return materialise(placed.join(mixed, "value"), "apart")
 
 
-def pairs_in_blocks(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of each list, in different components, that share enough retained values.
+def in_blocks(apart: DataFrame) -> DataFrame:
+    """value, x, y, side, id, n, component: which blocks of a list meet, and who is in them.
 
-    Each task compares two blocks of a list, so only pairs that may pass become rows.
+    Members of a list's largest component only have to meet the others.  Both parts are dealt into
+    blocks that fit in a task's memory.
     """
-    blocks = members.withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int")).withColumn(
-        "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    rows = (blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("value", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
-                    "block", "id", "n", "component").join(nodes.select("id", "sketch"), "id"))
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        ids, n, component, block = (table[name].to_numpy() for name in ("id", "n", "component", "block"))
-        sketch = table["sketch"].combine_chunks()
-        sizes = sketch.value_lengths().to_numpy()
-        _, value, uses = np.unique(sketch.flatten().to_numpy(), return_inverse=True, return_counts=True)
-        owner = np.repeat(np.arange(len(ids)), sizes)
-        first, second = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
-        shared = np.zeros((len(first), len(second)), np.float32)
-        place = (np.cumsum(uses > 1) - 1)[value]  # values that only one member retains are left out
-        held = uses[value] > 1
-        owner, place = owner[held], place[held]
-        for start in range(0, int((uses > 1).sum()), 4096):
-            now = (place >= start) & (place < start + 4096)
-            holds = np.zeros((len(ids), 4096), np.float32)
-            holds[owner[now], place[now] - start] = 1
-            shared += holds[first] @ holds[second].T
-        a, b = first[:, None], second[None, :]
-        near = ((shared >= LEAST_ESTIMATE * np.maximum(sizes[a], sizes[b])) & (component[a] != component[b])
-                & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])))
-        row, column = np.nonzero(near)
-        a, b = ids[first[row]], ids[second[column]]
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-    return rows.groupBy("value", "x", "y").applyInArrow(compare, "a bigint, b bigint").distinct()
+    blocks = lambda members, shingles: F.greatest(F.ceil(members / BLOCK), F.ceil(shingles / BLOCK_SHINGLES)).cast("int")
+    major = F.col("component") == F.col("major.component")
+    dealt = apart.select(
+        "value", "id", "n", "component", major.alias("in_major"), blocks(F.col("major.members"), F.col("major.shingles")).alias("majors"),
+        blocks(F.col("members") - F.col("major.members"), F.col("shingles") - F.col("major.shingles")).alias("minors"))
+    block = F.when(F.col("in_major"), F.col("minors") + F.pmod(F.xxhash64("id"), F.col("majors"))) \
+        .otherwise(F.pmod(F.xxhash64("id"), F.col("minors"))).cast("int")
+    last = F.col("minors") - 1 + F.when(F.col("in_major"), 0).otherwise(F.col("majors"))
+    return dealt.withColumn("side", block).withColumn("other", F.explode(F.sequence(F.lit(0), last))).select(
+        "value", F.least("side", "other").alias("x"), F.greatest("side", "other").alias("y"), "side", "id", "n", "component")
+
+
+def groups_of(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.Table]:
+    """The rows of each key, from batches in which equal keys follow each other."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        columns = [batch.column(key).to_numpy() for key in keys]
+        starts = np.flatnonzero(np.any([np.diff(column, prepend=column[0]) != 0 for column in columns], axis=0))
+        first = tuple(column[0] for column in columns)
+        if held and first != last:
+            yield pa.Table.from_batches(held)
+            held = []
+        borders = [0, *starts.tolist(), len(batch)]
+        for start, end in zip(borders, borders[1:]):
+            if start:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+        last = tuple(column[-1] for column in columns)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def shared_values(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of ``sets`` (without repeats) have in common."""
+    _, value, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    place = (np.cumsum(uses > 1) - 1)[value]  # values of one set only are left out
+    owner, place = owner[uses[value] > 1], place[uses[value] > 1]
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(place[-1]) + 1 if len(place) else 0, 4096):
+        now = slice(*np.searchsorted(place, (start, start + 4096)))
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[owner[now], place[now] - start] = 1
+        shared += holds @ holds.T
+    return shared
+
+
+def candidates(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The ``rows`` (see :func:`in_blocks`) that have a partner in their blocks whose sketch allows
+    the least similarity; pairs count in the first list only that both are in."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in groups_of(batches, ("value", "x", "y")):
+            n, component, side = (table[name].to_numpy() for name in ("n", "component", "side"))
+            may = (component[:, None] != component) & (100 * np.minimum(n[:, None], n) >= percent * np.maximum(n[:, None], n))
+            if side.min() != side.max():
+                may &= side[:, None] != side
+            if not may.any():
+                continue
+            sketch = table["sketch"].combine_chunks()
+            sizes, flat = sketch.value_lengths().to_numpy(), sketch.flatten().to_numpy()
+            ends = np.cumsum(sizes)
+            sets = np.split(flat, ends[:-1])
+            may &= shared_values(sets) >= LEAST_ESTIMATE * np.maximum(sizes[:, None], sizes)
+            if may.any():
+                early = table["early"].combine_chunks()
+                may &= shared_values(np.split(early.flatten().to_numpy(), np.cumsum(early.value_lengths().to_numpy())[:-1])) == 0
+            kept = table.select(["value", "x", "y", "id", "component"]).filter(pa.array(may.any(1)))
+            yield from kept.combine_chunks().to_batches()
+
+    # lists before this one that a document is in
+    early = F.filter("kept", lambda value: value < F.col("value"))
+    return (rows.join(nodes.select("id", "sketch", "kept"), "id").withColumn("early", early).drop("kept")
+            .repartition("value", "x", "y").sortWithinPartitions("value", "x", "y")
+            .mapInArrow(compare, "value bigint, x int, y int, id bigint, component bigint"))
+
+
+def joining_links(rows: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the components of similar texts in the same blocks.
+
+    Full sets are compared, and as many links returned as it takes to join what is similar: no more
+    than there are texts.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in groups_of(batches, ("value", "x", "y")):
+            ids, component = table["id"].to_numpy(), table["component"].to_numpy()
+            sets = [shingles(text) for text in text_bytes(table["text"])]
+            n, shared = np.array(list(map(len, sets))), shared_values(sets)
+            near = (component[:, None] != component) & (100 * shared >= percent * (n[:, None] + n - shared))
+            reached, before = np.arange(len(ids)), None
+            while not np.array_equal(reached, before):
+                before = reached
+                reached = np.minimum(reached, np.where(near, reached, len(ids)).min(1))
+            moved = np.flatnonzero(reached != np.arange(len(ids)))
+            if len(moved):
+                yield pa.RecordBatch.from_arrays([pa.array(ids[reached[moved]]), pa.array(ids[moved])], ["a", "b"])
+
+    return (rows.join(docs.select(F.col("doc_id").alias("id"), "text"), "id").repartition("value", "x", "y")
+            .sortWithinPartitions("value", "x", "y").mapInArrow(compare, "a bigint, b bigint"))
 
 
 def link_components(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -200,28 +277,11 @@ def link_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = materialise(confirmed(tried, docs, percent), "links")
     found = components(links)
 
-    # each long list tries another member; lists of the same copies try different ones, so that
-    # few copies are left apart from all others
-    long = still_apart(lists, found).where(f"members > {SHORT_LIST}")
-    firsts = long.groupBy("value").agg(F.max(F.struct(F.xxhash64("value", "id").alias("order"), "id", "n", "component")).alias("first")).select(
-        "value", F.col("first.id").alias("a"), F.col("first.n").alias("first_n"), F.col("first.component").alias("other"))
-    again = materialise(estimated(long.join(firsts, "value").where(f"component <> other and {fits}")
-                                  .select("a", F.col("id").alias("b")).distinct(), nodes), "pairs")
-    more = materialise(confirmed(again, docs, percent), "links")
-    if not more.isEmpty():
-        links = links.union(more)
-        found = components(links)
-
-    # all members that are still apart
-    placed = still_apart(lists, found)
-    short = placed.where(f"members <= {SHORT_LIST}")
-    other = short.select("value", F.col("id").alias("a"), F.col("n").alias("first_n"), F.col("component").alias("other"))
-    rest = (short.join(other, "value").where(f"id > a and component <> other and {fits}")
-            .select("a", F.col("id").alias("b"))
-            .union(pairs_in_blocks(placed.where(f"members > {SHORT_LIST}"), nodes, percent)).distinct()
-            .join(tried.union(again).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    rest = materialise(estimated(rest, nodes), "pairs")
-    more = materialise(confirmed(rest, docs, percent), "links")
+    # members that are still apart meet in blocks
+    apart = still_apart(lists, found)
+    kept = lists.groupBy("id").agg(F.collect_list("value").alias("kept"))
+    rest = materialise(candidates(in_blocks(apart), nodes.join(kept, "id"), percent), "candidates")
+    more = materialise(joining_links(rest, docs, percent), "links")
     if not more.isEmpty():
         found = components(links.union(more))
 
