@@ -111,7 +111,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         F.col("partners") / MEMBERS).cast("bigint")))
     roles = (dealt.select(F.col("b").alias("doc_id"), "a", "part", F.lit(1).alias("role"))
              .union(dealt.select(F.col("a").alias("doc_id"), "a", "part", F.lit(0).alias("role")).distinct()))
-    texts = (docs.select("doc_id", "text").join(roles, "doc_id")
+    texts = (docs.select("doc_id", "text").hint("merge").join(roles, "doc_id")  # roles grow with the texts: no broadcast
              .repartition("a", "part").sortWithinPartitions("a", "part", "role"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,7 +248,7 @@ def joining_links(rows: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             if len(moved):
                 yield pa.RecordBatch.from_arrays([pa.array(ids[reached[moved]]), pa.array(ids[moved])], ["a", "b"])
 
-    return (rows.join(docs.select(F.col("doc_id").alias("id"), "text"), "id").repartition("value", "x", "y")
+    return (docs.select(F.col("doc_id").alias("id"), "text").hint("merge").join(rows, "id").repartition("value", "x", "y")
             .sortWithinPartitions("value", "x", "y").mapInArrow(compare, "a bigint, b bigint"))
 
 
