@@ -30,6 +30,8 @@ FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|nav|navbar|"
     r"navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|"
     r"widget)(?:$|[\s_-])", re.IGNORECASE)
+# Class words that tell what a block has or does, such as "no-sidebar", not what it is.
+STATES = re.compile(r"(?:^|[_-])(?:has|no|not|with|without|enabled|disabled|open|closed)(?:$|[_-])", re.IGNORECASE)
 CONTAINERS = frozenset("article body div html main section td".split())  # what can enclose an article
 WHOLE_TEXTS = frozenset(("article", "main"))  # all that they hold belongs together
 HEADERS_OF_TEXT = frozenset(("article", "main", "section"))  # their header belongs to the text
@@ -68,7 +70,8 @@ class Lines(HTMLParser):
         if tag in VOID:
             return
         inside = bool(self.open) and self.open[-1][2]
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        names = " ".join(word for name, value in attrs if name in ("class", "id", "role")
+                         for word in (value or "").split() if not STATES.search(word))
         furniture = inside or tag in FURNITURE or (
             tag not in ("html", "body", "article", "main") and bool(FURNITURE_NAMES.search(names))) or (
             tag == "header" and not any(name in HEADERS_OF_TEXT for name, _, _ in self.open))

@@ -49,3 +49,11 @@ def test_odd_pages(spark):
         [(*row, "c") for row in rows], "page_id long, url string, html string, text string")).collect()}
     assert [got[i] for i in (1, 2, 3, 4, 6, 7, 8)] == ["", "", "plain text", "x\ny", "deep", "A<b> &unknown; 1 < 2", ""]
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_classes_that_name_what_a_block_has_keep_the_article():
+    # pages made up for the test
+    words = "A sentence of the article that is long enough to count as text. " * 4
+    for names in ("content has-sidebar", "no-sidebar", "content-with-menu", "post share-enabled"):
+        page = f'<body><div class="menu"><a>Home</a></div><div class="{names}"><p>{words}</p><p>{words}</p></div></body>'
+        assert main_text(page) == "\n".join([words.strip()] * 2), names
