@@ -109,8 +109,9 @@ def write_staging(spark: SparkSession, root: str, run_id: int, prefix: str = "st
         table = staging_table(prefix, dataset)
         if not spark.catalog.tableExists(table):
             df.limit(0).write.partitionBy("migration_id").format("parquet").saveAsTable(table)
-        df.select(*spark.table(table).columns).write.option("partitionOverwriteMode", "dynamic") \
-            .insertInto(table, overwrite=True)
+        # naming the partition leaves all others as they are, whatever the session's overwrite mode
+        columns = ", ".join(f"`{name}`" for name in spark.table(table).columns if name != "migration_id")
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (migration_id = {int(run_id)}) SELECT {columns} FROM {{rows}}", rows=df)
         written[dataset] = spark.table(table).where(F.col("migration_id") == run_id)
     if rejects_path:
         for dataset, df in staged.rejects.items():

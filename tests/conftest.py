@@ -27,6 +27,7 @@ def spark():
     work = tempfile.mkdtemp(prefix="sitewright-tests-")
     session = build_session("sitewright-tests", "local[4]", {
         "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "6g",  # one session serves all tests; the default of 1 GB runs full
         "spark.sql.warehouse.dir": os.path.join(work, "warehouse"),
         "spark.checkpoint.dir": os.path.join(work, "checkpoints"),
     })
