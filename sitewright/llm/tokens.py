@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import contextlib
 import hashlib
+import heapq
 import json
 import os
 import re
@@ -28,6 +29,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 BEFORE_RUN = re.compile(r" (?=\S)")
 # Runs, pieces and fragments remembered per Python worker; beyond it the memory starts afresh.
 REMEMBERED = 300_000
+# Longer runs, pieces and fragments hardly ever repeat: they are not remembered, and merged with a heap.
+LONG = 500
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -51,13 +54,15 @@ def byte_letters() -> dict[str, int]:
 
 
 class _Remembered(dict):
-    """A dictionary that computes missing values and keeps a bounded number of them."""
+    """A dictionary that computes missing values and keeps those of a bounded number of short keys."""
 
     def __init__(self, compute):
         super().__init__()
         self.compute = compute
 
     def __missing__(self, key):
+        if len(key) > LONG:
+            return self.compute(key)
         if len(self) >= REMEMBERED:
             self.clear()
         value = self[key] = self.compute(key)
@@ -94,6 +99,8 @@ class BytePairCodec:
         return [piece[a:b] for a, b in zip([0, *cuts], [*cuts, len(piece)])]
 
     def _merge(self, fragment: bytes) -> bytes:
+        if len(fragment) > LONG:
+            return self._merge_long(fragment)
         parts = [fragment[i:i + 1] for i in range(len(fragment))]
         rank, last = self.ranks.get, len(self.ranks)
         waiting = [rank(pair, last) for pair in zip(parts, parts[1:])]
@@ -110,6 +117,28 @@ class BytePairCodec:
                         waiting[i] = rank((parts[i], parts[i + 1]), last)
         return b"".join([self.packed[part] for part in parts])
 
+    def _merge_long(self, fragment: bytes) -> bytes:
+        """The same merges in n log n steps: a heap gives the next pair, links its neighbours."""
+        size = len(fragment)
+        parts = [fragment[i:i + 1] for i in range(size)]
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        rank = self.ranks.get
+        waiting = [(found, i, 2) for i in range(size - 1) if (found := rank((parts[i], parts[i + 1]))) is not None]
+        heapq.heapify(waiting)
+        while waiting:
+            _, i, length = heapq.heappop(waiting)
+            j = after[i]
+            if not parts[i] or j == size or len(parts[i]) + len(parts[j]) != length:
+                continue  # one of the two has grown or gone since
+            parts[i], parts[j] = parts[i] + parts[j], b""
+            after[i] = end = after[j]
+            if end < size:
+                before[end] = i
+            for a, b in ((before[i], i), (i, end)):
+                if a >= 0 and b < size and (found := rank((parts[a], parts[b]))) is not None:
+                    heapq.heappush(waiting, (found, a, len(parts[a]) + len(parts[b])))
+        return b"".join([self.packed[part] for part in parts if part])
+
     def _encode_piece(self, piece: str) -> bytes:
         return b"".join([self._fragments[fragment] for fragment in self.cut(piece.encode())])
 

@@ -51,6 +51,14 @@ def test_cuts_fall_only_between_bytes_no_token_joins():
                (a[-1:] + b[:1] for a, b in zip(bpe.cut(piece), bpe.cut(piece)[1:])))
 
 
+def test_very_long_words_merge_as_the_library_does():
+    bpe = codec(read_tokenizer(tokenizer_file()))
+    library = Tokenizer.from_file(tokenizer_file())
+    letters = np.random.default_rng(5).choice(list("etaoinsh"), 200_000)
+    for text in ("a" * 1_000_000, " " * 600_000, "".join(letters), "the" * 50_000 + "é" * 50_000, "=-" * 50_000):
+        assert np.frombuffer(bpe.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert encode_texts(docs, tokenizer_file()).count() == 0
