@@ -2,8 +2,9 @@
 
 The standard library's parser streams each page's events; block tags end a line.  Menus, adverts
 and other furniture have little text for their tags, an article much.  The ratio of every line is
-smoothed along the page, lines above a threshold are content, and the element that encloses all
-the content gives the region whose lines are returned.
+smoothed along the lines of its container, and containers with a line above a threshold are
+content.  An article or main element around all content is returned whole; on other pages the
+region runs from the first content to the last, with the headings in front of it.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,16 +38,27 @@ CONTAINERS = frozenset("article body div html main section td".split())  # what
 WHOLE_TEXTS = frozenset(("article", "main"))  # all that they hold belongs together
 HEADERS_OF_TEXT = frozenset(("article", "main", "section"))  # their header belongs to the text
 ENDED_BY_BLOCK = frozenset(("p",))  # an open paragraph ends where the next block starts
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SPREAD = 1.0  # of the Gaussian window, in lines
+PROSE = 25.0  # characters a tag that make a line content however long the other lines are
+
+
+class Line(NamedTuple):
+    """A block of text, the tags since the block before it, and the numbers of the containers around it."""
+
+    text: str
+    tags: int
+    path: tuple[int, ...]
+    heading: bool
 
 
 class Lines(HTMLParser):
-    """Lines of a page: text, number of tags, and the numbers of the open containers."""
+    """The lines of a page, as its parser events give them."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # tag, number, furniture
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[Line] = []
         self.parts: list[str] = []
         self.tags = 0
         self.elements = 0
@@ -54,7 +67,8 @@ class Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, tuple(number for tag, number, _ in self.open if tag in CONTAINERS)))
+            self.lines.append(Line(text, self.tags, tuple(number for tag, number, _ in self.open if tag in CONTAINERS),
+                                   any(tag in HEADINGS for tag, _, _ in self.open)))
             self.tags = 0
         self.parts.clear()
 
@@ -99,14 +113,25 @@ class Lines(HTMLParser):
             self.parts.append(data)
 
 
-def content_lines(lengths: np.ndarray, tags: np.ndarray, spread: float = SPREAD) -> np.ndarray:
-    """Which lines are content: their smoothed ratio reaches half the mean or more."""
-    ratios = lengths / np.maximum(tags, 1)
+def smoothed(ratios: np.ndarray, spread: float = SPREAD) -> np.ndarray:
+    """Means of ``ratios`` under a Gaussian window; at both ends only the lines that exist count."""
     reach = int(3 * spread)
     window = np.exp(-0.5 * (np.arange(-reach, reach + 1) / spread) ** 2)
-    smooth = (np.convolve(ratios, window, "full")[reach:reach + len(ratios)]
-              / np.convolve(np.ones(len(ratios)), window, "full")[reach:reach + len(ratios)])
-    return smooth >= 0.5 * smooth.mean()
+    around = lambda values: np.convolve(values, window, "full")[reach:reach + len(ratios)]
+    return around(ratios) / around(np.ones(len(ratios)))
+
+
+def content_lines(lines: list[Line], holders: list[int]) -> np.ndarray:
+    """Which lines are content: those of every run of lines in one holder that has a smoothed ratio
+    of half the page's mean, or of ``PROSE``; and the headings right before content."""
+    ratios = np.array([len(line.text) / max(line.tags, 1) for line in lines])
+    starts = np.flatnonzero(np.diff(holders, prepend=-1))
+    runs = [smoothed(run) for run in np.split(ratios, starts[1:])]
+    enough = min(0.5 * float(np.concatenate(runs).mean()), PROSE)
+    chosen = np.repeat([run.max() >= enough for run in runs], [len(run) for run in runs])
+    for place in range(len(lines) - 2, -1, -1):
+        chosen[place] |= lines[place].heading and chosen[place + 1]
+    return chosen
 
 
 def main_text(html: str) -> str:
@@ -117,13 +142,14 @@ def main_text(html: str) -> str:
     page.end_line()
     if not page.lines:
         return ""
-    lengths = np.array([len(text) for text, _, _ in page.lines])
-    chosen = content_lines(lengths, np.array([tags for _, tags, _ in page.lines]))
-    around = set.intersection(*(set(path) for (_, _, path), content in zip(page.lines, chosen) if content))
-    blocks = Counter(element for _, _, path in page.lines for element in path)
-    # a container of one block is a paragraph, unless it is the page's only text
-    region = min(around & page.whole, default=max((e for e in around if blocks[e] > 1), default=None))
-    return "\n".join(text for text, _, path in page.lines if region is None or region in path)
+    blocks = Counter(element for line in page.lines for element in line.path)
+    # a container of one block is a paragraph: what holds the line is the one around it
+    holders = [max((element for element in line.path if blocks[element] > 1), default=0) for line in page.lines]
+    content = np.flatnonzero(content_lines(page.lines, holders))
+    around = set.intersection(*(set(page.lines[place].path) for place in content))
+    if whole := around & page.whole:
+        return "\n".join(line.text for line in page.lines if min(whole) in line.path)
+    return "\n".join(line.text for line in page.lines[content[0]:content[-1] + 1])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

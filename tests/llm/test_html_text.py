@@ -57,3 +57,22 @@ def test_classes_that_name_what_a_block_has_keep_the_article():
     for names in ("content has-sidebar", "no-sidebar", "content-with-menu", "post share-enabled"):
         page = f'<body><div class="menu"><a>Home</a></div><div class="{names}"><p>{words}</p><p>{words}</p></div></body>'
         assert main_text(page) == "\n".join([words.strip()] * 2), names
+
+
+def test_pages_without_an_article_element_lose_what_surrounds_the_text():
+    # pages made up for the test
+    text = PARAGRAPH.strip()
+    links = "".join(f'<a href="/{n}">Link {n}</a> ' for n in range(9))
+    body = f"<p>{text}</p><p>Short.</p><div>{text}</div><p>The end.</p>"
+    for around in ("<div class='post'>{}</div>", "<table><tr><td>{}</td></tr></table>", "<section><div>{}</div></section>"):
+        page = (f"<body><div>{links}</div><h1>Headline</h1>{around.format(body)}<div>{links}</div>"
+                "<div>&copy; 2024 Somebody</div></body>")
+        assert main_text(page) == f"Headline\n{text}\nShort.\n{text}\nThe end.", around
+
+
+def test_sections_of_unequal_length_stay():
+    # a page made up for the test
+    text = PARAGRAPH.strip()
+    short = "A closing section of one short sentence, and of another one after it."
+    page = f"<body><div><h1>Head</h1><div><p>{text * 20}</p><p>{text}</p></div><div><p>{short}</p><p>{short}</p></div></div></body>"
+    assert main_text(page) == "\n".join(["Head", text * 20, text, short, short])
