@@ -6,7 +6,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from sitewright.llm.tables import read_table
-from sitewright.llm.tokens import codec, encode_texts, encoded_documents, read_tokenizer, tokenizer_file
+from sitewright.llm.tokens import BytePairCodec, codec, encode_texts, encoded_documents, read_tokenizer, tokenizer_file
 from tests.conftest import sf_dir
 
 ODD = [None, "", " ", "a  b\n\n c\t\td", "<|endoftext|>x <|endoftext|> y", "I'll don't 'S", "\x1c\x1f\x85 \xa0 x",
@@ -59,6 +59,19 @@ def test_very_long_words_merge_as_the_library_does():
         assert np.frombuffer(bpe.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_of_many_texts_merge_together(monkeypatch):
+    bpe = BytePairCodec(read_tokenizer(tokenizer_file()))
+    library = Tokenizer.from_file(tokenizer_file())
+    letters = np.random.default_rng(7).choice(list("aaaeinorst,.é7 \n\t"), 60_000).tolist()
+    texts = ["".join(letters[i:i + 60]) for i in range(0, 60_000, 60)] + ODD[1:]
+    calls, merge = [], bpe._merge
+    monkeypatch.setattr(bpe, "_merge", lambda *args: calls.append(1) or merge(*args))
+    for _ in range(2):  # with new words, then with remembered ones
+        got = [np.frombuffer(coded, "<u4").tolist() for coded in bpe.encode_all(texts)]
+        assert got == [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
+    assert len(calls) == 2
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert encode_texts(docs, tokenizer_file()).count() == 0
