@@ -64,10 +64,12 @@ class Run:
         return self.written("items").where(F.col("fresh") & F.col("kind").isin(*kinds)).select(
             F.col("kind").alias("source"), F.col("source_id").alias("item_id"), F.col("target_id").alias("id"), "partner_id")
 
-    def relinked(self, texts: DataFrame) -> DataFrame:
+    def relinked(self, texts: DataFrame, stored: bool = False) -> DataFrame:
+        """``texts`` with their new links.  They are read twice, for their links and to be rewritten,
+        so they are written first, unless they are ``stored`` already."""
         book = self.site.memo("book", lambda: materialise(links.address_book(
             self.site, self.written("items"), self.written("files")), "addresses"))
-        return links.relinked(self.site, texts, book)
+        return links.relinked(self.site, texts if stored else materialise(texts, "texts"), book)
 
 
 def write_people(run: Run) -> dict[str, DataFrame]:
@@ -149,7 +151,7 @@ def write_blog(run: Run) -> dict[str, DataFrame]:
         links.absolute_url(F.col("intro_image"), cfg.site_url)).alias("key"), "intro_image")
     external = links.link_kind(F.col("intro_image"), cfg.site_authority) == "external"
     intro = intro.join(found, "key", "left").select("source", "item_id", F.when(external, F.col("intro_image")).otherwise(F.col("target_url")).alias("image"))
-    texts = run.relinked(contents.select("source", "item_id", F.col("text").alias("html")))
+    texts = run.relinked(contents.select("source", "item_id", F.col("text").alias("html")), stored=True)
     details = site.table("cms_content").select(
         F.lit("article").alias("source"), F.col("id").alias("item_id"), F.coalesce("publish_up", "created").alias("post_date"),
         (F.col("state") == 1).alias("published"), F.col("state").isin(0, 1).alias("active")).unionByName(

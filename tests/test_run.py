@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitewright.config import DEFAULT_CONFIG
-from sitewright.plans.run import STAGES, run_migration
+from sitewright.plans.run import STAGES, Run, run_migration
 from sitewright.plans.site import Site
 from tests.conftest import sf_dir
 
@@ -80,3 +80,19 @@ def test_addresses_are_full_only_between_two_sites():
     assert replace(here, destination_scheme="https").address_prefix == "https://old.example.org"
     assert replace(here, destination_domain="").address_prefix == ""
     assert DEFAULT_CONFIG.address_prefix == "https://www.new.example.com"
+
+
+def test_texts_are_derived_once_to_be_relinked(spark):
+    derived = spark.sparkContext.accumulator(0)
+
+    def noted(html):
+        derived.add(1)
+        return html
+
+    run = Run(Site(spark, sf_dir("0.001")), None, None)
+    run.site.memo("book", lambda: spark.createDataFrame([("article 7", "/new")], "key string, target string"))
+    link = '<a href="index.php?option=com_content&view=article&id=7">x</a>'
+    texts = spark.createDataFrame([("page", number, link) for number in range(3)], "source string, item_id long, html string")
+    rows = run.relinked(texts.withColumn("html", F.udf(noted, "string")("html"))).collect()
+    assert len(rows) == 3 and all('href="/new"' in row.html for row in rows)
+    assert derived.value == 3
