@@ -49,9 +49,11 @@ def blog_contents(site: Site) -> DataFrame:
         .select(F.lit("entry").alias("source"), F.col("entry_id").alias("item_id"), "title", "tag_names", "meta_keywords",
                 "meta_description", "lang", joined("intro", "content").alias("text"),
                 blog_intro_image(F.col("image")).alias("intro_image"))
-    clean = sanitise(embed_video(F.col("text"), site.config.video_host_suffix)["content"])["html"]
-    return articles.unionByName(entries).withColumn("text", clean).withColumn(
-        "tag_names", F.coalesce("tag_names", F.array().cast("array<string>")))
+    # cleaning names the text many times, so the videos are put into it in a step before
+    return articles.unionByName(entries) \
+        .withColumn("text", embed_video(F.col("text"), site.config.video_host_suffix)["content"]) \
+        .withColumn("text", sanitise(F.col("text"))["html"]) \
+        .withColumn("tag_names", F.coalesce("tag_names", F.array().cast("array<string>")))
 
 
 def blog_body(text: Column, intro_image: Column, config: MigrationConfig) -> Column:

@@ -109,14 +109,18 @@ def user_dispositions(site: Site, user_map: DataFrame | None = None) -> DataFram
             .select(F.col("user_login").alias("username"), F.lit(True).alias("_taken")).distinct()
         has_login = partners.select(F.col("id").alias("partner_id"),
                                     F.col("user_login").isNotNull().alias("_has_login"))
-        rows = users.withColumnRenamed("id", "user_id") \
+        # The settings are read in a step of their own: the language lookup names its code many times.
+        settings = users.withColumnRenamed("id", "user_id") \
+            .withColumn("_code", user_language_code(F.col("params"))) \
+            .withColumn("_lang", lookup_language(F.col("_code"), langs))
+        rows = settings \
             .join(matched, "user_id", "left") \
             .join(logins, "username", "left") \
             .join(has_login, "partner_id", "left")
         action = F.when(F.col("partner_id").isNull(), F.lit("create")) \
             .when(F.col("_has_login"), F.lit("reuse")).otherwise(F.lit("attach"))
         login = F.when(F.col("_taken"), F.col("email")).otherwise(F.col("username"))
-        lang = active_or_default(lookup_language(user_language_code(F.col("params")), langs), langs)
+        lang = active_or_default(F.col("_lang"), langs)
         return rows.select("user_id", "partner_id", action.alias("action"), login.alias("login"),
                            lang.alias("lang"), user_timezone(F.col("params")).alias("tz"),
                            "name", "email")

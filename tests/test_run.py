@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitewright.config import DEFAULT_CONFIG
+from sitewright.plans.publish import blog_contents
 from sitewright.plans.run import STAGES, Run, run_migration
 from sitewright.plans.site import Site
+from sitewright.plans.users import user_dispositions
 from tests.conftest import sf_dir
 
 
@@ -96,3 +98,9 @@ def test_texts_are_derived_once_to_be_relinked(spark):
     rows = run.relinked(texts.withColumn("html", F.udf(noted, "string")("html"))).collect()
     assert len(rows) == 3 and all('href="/new"' in row.html for row in rows)
     assert derived.value == 3
+
+
+@pytest.mark.parametrize("rows, parser, most", [(user_dispositions, "from_json", 8), (blog_contents, "embed=videolink", 4)])
+def test_settings_and_videos_are_read_in_a_step_of_their_own(spark, rows, parser, most):
+    plan = rows(Site(spark, sf_dir("0.001")))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.count(parser) <= most
