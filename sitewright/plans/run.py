@@ -59,6 +59,12 @@ class Run:
         done = tracks_of(self.site.table("migration_tracks"), self.config.site_url, self.config.source_table(source_table), model)
         return rows.join(done.select(F.col("old_website_record_id").alias("id")), "id", "left_anti")
 
+    def numbered(self, rows: DataFrame, model: str, name: str) -> DataFrame:
+        """``rows`` with a new ``id`` in the order of the old one, now ``record``.  Numbering reads them
+        several times, so they are written first."""
+        rows = materialise(rows.withColumnRenamed("id", "record"), name)
+        return materialise(assign_dense_ids(rows, "record", self.largest(model), "id"), name)
+
     def fresh(self, *kinds: str) -> DataFrame:
         """source_id, id, partner_id of the items that this run creates."""
         return self.written("items").where(F.col("fresh") & F.col("kind").isin(*kinds)).select(
@@ -197,10 +203,10 @@ def write_forum(run: Run) -> dict[str, DataFrame]:
         .join(posts.select("id", "post_id"), "post_id")
     ids, new = named_tags(run, "forum_tags", "forum.tag", tags.select("name").distinct())
     votes = run.untracked(publish.counted_votes(site), "forum.post.vote", "discuss_votes").join(places, "post_id")
-    votes = materialise(assign_dense_ids(votes.withColumnRenamed("id", "record"), "record", run.largest("forum.post.vote"), "id"), "votes")
+    votes = run.numbered(votes, "forum.post.vote", "votes")
     comments = run.untracked(publish.extras(site, "comment"), "mail.message", "discuss_comments").join(places, "post_id") \
         .join(run.written("people").select("user_id", "partner_id"), "user_id", "left")
-    comments = materialise(assign_dense_ids(comments.withColumnRenamed("id", "record"), "record", run.largest("mail.message"), "id"), "comments")
+    comments = run.numbered(comments, "mail.message", "comments")
     tracks = run.track(posts, "forum.post", "discuss_posts", "post_id") \
         .unionByName(run.track(votes, "forum.post.vote", "discuss_votes", "record")) \
         .unionByName(run.track(comments, "mail.message", "discuss_comments", "record"))

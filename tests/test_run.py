@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitewright.config import DEFAULT_CONFIG
+from sitewright.plans.articles import article_languages
 from sitewright.plans.publish import blog_contents
 from sitewright.plans.run import STAGES, Run, run_migration
 from sitewright.plans.site import Site
@@ -100,6 +101,25 @@ def test_texts_are_derived_once_to_be_relinked(spark):
     assert derived.value == 3
 
 
+def test_runs_read_shared_frames_from_files(spark, tmp_path):
+    languages = article_languages(Site(spark, sf_dir("0.001"), DEFAULT_CONFIG, str(tmp_path)))
+    assert languages.inputFiles() and all("article_languages" in file for file in languages.inputFiles())
+
+
+def test_rows_are_derived_once_to_be_numbered(spark):
+    derived = spark.sparkContext.accumulator(0)
+
+    def noted(number):
+        derived.add(1)
+        return number
+
+    run = Run(Site(spark, sf_dir("0.001")), None, None)
+    rows = spark.createDataFrame([(7,), (3,), (5,)], "id long").withColumn("value", F.udf(noted, "long")("id"))
+    numbered = sorted((row.record, row.value, row.id) for row in run.numbered(rows, "none of these", "numbers").collect())
+    assert numbered == [(3, 3, 1), (5, 5, 2), (7, 7, 3)]
+    assert derived.value == 3
+
+
 @pytest.mark.parametrize("rows, parser, most", [(user_dispositions, "from_json", 8), (blog_contents, "embed=videolink", 4)])
 def test_settings_and_videos_are_read_in_a_step_of_their_own(spark, rows, parser, most):
     plan = rows(Site(spark, sf_dir("0.001")))._jdf.queryExecution().optimizedPlan().toString()
