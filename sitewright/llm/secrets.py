op2_secret_scans: search texts for words instead of splitting them

Symptom: Learning which strings look like words took almost half of the CPU time of the secret scan.
Evidence: The stage that counts words took 114 task seconds for 0.51 GB, nearly all of it JVM CPU; splitting a text by a pattern alone took most of that.
Fix: Words of four signs and more are extracted by a pattern. Shorter ones were dropped afterwards anyway, so the counts stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 788 -> 629 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 5456 -> 3991 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 74 -> 66 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 348 -> 321 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -60,7 +60,7 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     digest = F.sha2(F.concat(F.lit("random "), F.col("id").cast("string")), 256)
     random = F.array(digest, F.upper(F.conv(F.substring(digest, 1, 15), 16, 36)),
                      F.base64(F.unhex(digest)), F.translate(F.base64(F.unhex(F.sha2(digest, 256))), "+/=", ""))
-    words = (docs.select(F.explode(F.split("text", r"[^A-Za-z0-9_-]+")).alias("text"))
+    words = (docs.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9_-]{4,}"), F.lit(0))).alias("text"))
              .groupBy("text").agg(F.count("*").alias("uses")))
     return (docs.sparkSession.range(RANDOM_STRINGS).select(F.explode(random).alias("text"), F.lit(True).alias("random"), F.lit(1).cast("bigint").alias("uses"))
             .union(words.where(F.length("text").between(4, 60) & ~F.col("text").rlike("[0-9]{4}|AKIA"))

@@ -65,3 +65,17 @@ def test_random_strings_differ_from_words(spark):
     row = spark.range(1).select(randomness(F.lit("d4e5c3d4a1b2"), ratios).alias("random"),
                                 randomness(F.lit("then_the_thing"), ratios).alias("word")).first()
     assert row.random > 0 > row.word
+
+
+def test_words_of_odd_texts(spark):
+    # the texts and the key in them are made up for this test
+    texts = [None, "", "one two three", "three--x_y, Three;été three", "a1234 id-567 AKIAXY", "x" * 61 + " " + "y" * 60, "same text", "same text"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    words = {r.text: r.uses for r in labelled_strings(docs).where("not random").collect()}
+    assert words == {"three": 2, "three--x_y": 1, "Three": 1, "id-567": 1, "y" * 60: 1, "same": 2, "text": 2}
+
+
+def test_texts_are_searched_for_words_not_split(spark):
+    docs = spark.createDataFrame([("some text",)], "text string")
+    plan = labelled_strings(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all(text" in plan and "split(text" not in plan
