@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import json
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ FORMS = {
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
+# What every text with an "assign" form holds, in small letters.  Looking for these costs a fraction of
+# looking for the form, and most texts have none.
+ASSIGN_NAMES = ("passw", "secret", "token", "apikey", "api_key")
 # Strings that the models judge: 20 signs or more, at least one of them a letter.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 # Mean log-likelihood ratio a sign from which a string counts as random.
@@ -104,6 +109,8 @@ def find_secrets(docs: DataFrame, ratios: list[float], text_column: str = "text"
     text = F.coalesce(F.col(text_column), F.lit(""))
     known = [spans(text, pattern, kind, rank, group, lambda value, least=least: F.length(value) >= least)
              for rank, (kind, (pattern, group, least)) in enumerate(FORMS.items())]
+    named = reduce(or_, (F.lower(text).contains(name) for name in ASSIGN_NAMES))
+    known[0] = F.when(named, known[0]).otherwise(F.array().cast(f"array<{SPAN}>"))
     random = spans(text, CANDIDATE, "random", len(FORMS), 0,
                    lambda value: randomness(value, ratios) >= LEAST_RATIO)
     free = lambda span: ~F.exists("known_spans", lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))

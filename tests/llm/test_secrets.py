@@ -75,6 +75,14 @@ def test_words_of_odd_texts(spark):
     assert words == {"three": 2, "three--x_y": 1, "Three": 1, "id-567": 1, "y" * 60: 1, "same": 2, "text": 2}
 
 
+def test_names_of_assigned_secrets_in_any_case(spark):
+    # all credentials below are made up for this test
+    texts = ["PassWord=abcdef", "PASSWD: abcdef", "my_Secret='abcdef'", "ToKeN=abcdef", "ApiKey=abcdef", "API_KEY=abcdef", "passion=abcdef"]
+    rows = find_secrets(spark.createDataFrame([(t,) for t in texts], "text string"), [0.0] * 128 * 128).collect()
+    assert [",".join(f"{s.kind}:{s.start}:{s.end}" for s in r.known_spans) for r in rows] == [plain(t) for t in texts]
+    assert [len(r.known_spans) for r in rows] == [1] * 6 + [0]
+
+
 def test_texts_are_searched_for_words_not_split(spark):
     docs = spark.createDataFrame([("some text",)], "text string")
     plan = labelled_strings(docs)._jdf.queryExecution().optimizedPlan().toString()
