@@ -6,8 +6,7 @@ between them, the node itself at depth 0.  Walks that run into a cycle stop befo
 would be visited a second time, so every cycle member appears once per walk.
 
 Round *r* keeps every ancestor closer than 2^r and a jump table node → its 2^r-th ancestor;
-one round joins the jump table with the closure (doubling the covered distance) and the jump
-table with itself.  A jump that lands on an ancestor already known means the walk has cycled;
+one round joins the jump table with both (doubling the covered distance and the jumps).  A jump that lands on an ancestor already known means the walk has cycled;
 the node is complete and its jump is dropped.  The loop ends when no jump is left, after
 about log2(depth + cycle length) rounds, whatever the depth.  Each round's tables are written
 to the checkpoint folder so the plan of the next round starts from files.
@@ -80,20 +79,19 @@ def _double_pointers(tree: DataFrame, name: str, max_rounds: int) -> DataFrame:
                             F.col("target").alias("ancestor"), F.lit(1).alias("depth")))
     step = 1
     for rnd in range(1, max_rounds + 1):
-        pairs = state.where(F.col("kind") == "c").select("node", "ancestor", "depth")
         jump = state.where(F.col("kind") == "j").select(
             "node", F.col("ancestor").alias("target"))
-        reach = jump.join(pairs.withColumnRenamed("node", "target"), "target") \
-            .select("node", "ancestor", (F.col("depth") + F.lit(step)).alias("depth"))
-        grown = pairs.unionByName(reach).groupBy("node", "ancestor") \
-            .agg(F.min("depth").alias("depth"))
-        hop = jump.alias("a").join(jump.alias("b"), F.col("a.target") == F.col("b.node")) \
-            .select(F.col("a.node").alias("node"), F.col("b.target").alias("ancestor"))
+        # Whatever the target of a jump has is the node's too: its ancestors, and its jump, which
+        # then leads twice as far.
+        gained = jump.join(state.withColumnRenamed("node", "target"), "target") \
+            .select("kind", "node", "ancestor", (F.col("depth") + F.lit(step)).alias("depth"))
+        known = F.col("kind") == "c"
+        grown = state.where(known).unionByName(gained).groupBy("node", "ancestor") \
+            .agg(F.min(F.when(known, F.col("depth"))).alias("known"))
         # A jump landing on a known ancestor means the walk has cycled: the node is done.
-        hop = hop.join(grown.select("node", "ancestor"), ["node", "ancestor"], "left_anti")
-        nxt = grown.select(F.lit("c").alias("kind"), "node", "ancestor", "depth").unionByName(
-            hop.select(F.lit("j").alias("kind"), "node", "ancestor",
-                       F.lit(2 * step).alias("depth")))
+        nxt = grown.select(
+            F.when(F.col("known").isNull(), F.lit("j")).otherwise(F.lit("c")).alias("kind"),
+            "node", "ancestor", F.coalesce("known", F.lit(2 * step)).alias("depth"))
         watch = Observation(f"{name}-{rnd}")
         nxt = nxt.observe(watch, F.sum(F.when(F.col("kind") == "j", 1).otherwise(0))
                           .alias("jumps"))

@@ -130,6 +130,15 @@ def test_closure_of_a_deep_chain(spark):
     assert pairs.where("node = 300 and ancestor = 1").first().depth == 299
 
 
+def test_closure_of_repeated_rows(spark):
+    # Each row twice, and one without an id: repeats don't multiply from round to round.
+    n = 40
+    rows = [(i, i - 1) for i in range(1, n + 1)] * 2 + [(None, 2)]
+    pairs = ancestor_closure(spark.createDataFrame(rows, "node bigint, parent bigint"), "test-repeats").pairs
+    assert sorted((r.node or 0, r.ancestor or 0, r.depth) for r in pairs.collect()) == sorted(
+        [(i, j, i - j) for i in range(1, n + 1) for j in range(1, i + 1)] + [(0, 0, 0), (0, 2, 1), (0, 1, 2)])
+
+
 def test_closure_is_reused_for_the_same_rows_only(spark):
     # Made-up chains: the same rows in another order and partitioning reuse the written
     # closure; one changed parent gives a new walk.
